@@ -43,7 +43,9 @@ def business_count_by_city(businesses: DataFrame, strip_city: bool = True) -> Da
     return businesses.groupBy(city_column(strip_city).alias("city")).agg(F.count(F.lit(1)).alias("n"))
 
 
-CITY_REPORT_ORDER = (F.col("n").desc(), F.col("city").asc_nulls_last())
+def city_report_order() -> tuple[Column, ...]:
+    """Report order: count descending, then city by code point, null last."""
+    return (F.col("n").desc(), F.col("city").asc_nulls_last())
 
 
 def category_assignments(businesses: DataFrame, *cols: str) -> DataFrame:
@@ -56,7 +58,9 @@ def category_counts(businesses: DataFrame) -> DataFrame:
     return category_assignments(businesses).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
 
 
-CATEGORY_REPORT_ORDER = (F.col("n").desc(), F.col("category").asc())
+def category_report_order() -> tuple[Column, ...]:
+    """Report order: count descending, then category."""
+    return (F.col("n").desc(), F.col("category").asc())
 
 
 def category_counts_in_city(businesses: DataFrame, city: str) -> DataFrame:
@@ -93,7 +97,9 @@ def filter_businesses(businesses: DataFrame, category: str, city: str) -> DataFr
     )
 
 
-TOP_ORDER = (F.col("review_count").desc_nulls_last(), F.col("business_id").asc())
+def top_order() -> tuple[Column, ...]:
+    """Stored review count descending, then business id."""
+    return (F.col("review_count").desc_nulls_last(), F.col("business_id").asc())
 
 
 def _ranked(top: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def _ranked(top: DataFrame) -> DataFrame:
 
     The input holds at most ``n`` rows, so the global window is bounded.
     """
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*TOP_ORDER)).cast("int"))
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*top_order())).cast("int"))
 
 
 def top_businesses(businesses: DataFrame, n: int = 20, category: str | None = None) -> DataFrame:
@@ -113,14 +119,14 @@ def top_businesses(businesses: DataFrame, n: int = 20, category: str | None = No
     src = businesses.where(has_category(category)) if category is not None else businesses
     top = src.select(
         "business_id", "name", "city", F.get("categories", 0).alias("first_category"), "stars", "review_count"
-    ).orderBy(*TOP_ORDER).limit(n)
+    ).orderBy(*top_order()).limit(n)
     return _ranked(top).select("rank", "business_id", "name", "city", "first_category", "stars", "review_count")
 
 
 def top_business_cohort(businesses: DataFrame, n: int = 1000, category: str = "Restaurants", city: str = "") -> DataFrame:
     """``(rank, business_id, name, stars, review_count)``: the cohort of a category and city substring."""
     src = businesses.where(has_category(category) & city_matches(city, "substring"))
-    top = src.select("business_id", "name", "stars", "review_count").orderBy(*TOP_ORDER).limit(n)
+    top = src.select("business_id", "name", "stars", "review_count").orderBy(*top_order()).limit(n)
     return _ranked(top).select("rank", "business_id", "name", "stars", "review_count")
 
 
@@ -129,6 +135,6 @@ def report_head(city_report: DataFrame, n: int = 10) -> DataFrame:
 
     The fold is a Python function, applied only to the ``n`` rows after the limit.
     """
-    head = city_report.orderBy(*CITY_REPORT_ORDER).limit(n)
-    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*CITY_REPORT_ORDER)).cast("int"))
+    head = city_report.orderBy(*city_report_order()).limit(n)
+    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*city_report_order())).cast("int"))
     return ranked.select("rank", ascii_fold("city").alias("label"), F.col("n").cast("long").alias("n"))

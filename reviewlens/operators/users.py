@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.dates import month_of
@@ -35,7 +35,9 @@ def users_by_home_city(home: DataFrame) -> DataFrame:
     return home.groupBy("city").agg(F.count(F.lit(1)).alias("n_users"))
 
 
-HOME_CITY_REPORT_ORDER = (F.col("n_users").desc(), F.col("city").asc())
+def home_city_report_order() -> tuple[Column, ...]:
+    """Report order: users descending, then city."""
+    return (F.col("n_users").desc(), F.col("city").asc())
 
 
 def signups_by_month(reviewers: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def business_count_by_city_report(spark: SparkSession, data_dir: str) -> DataFra
     """Businesses per stripped city, largest first; writes the TSV report."""
     t, out = open_job(spark, data_dir, "business_count_by_city")
     result = materialize(B.business_count_by_city(t.businesses))
-    write_tsv_report(result, out, order_by=B.CITY_REPORT_ORDER)
+    write_tsv_report(result, out, order_by=B.city_report_order())
     return result
 
 
@@ -92,7 +92,7 @@ def category_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category assignments over all businesses, largest first; writes the TSV report."""
     t, out = open_job(spark, data_dir, "category_counts")
     result = materialize(B.category_counts(t.businesses))
-    write_tsv_report(result, out, order_by=B.CATEGORY_REPORT_ORDER)
+    write_tsv_report(result, out, order_by=B.category_report_order())
     return result
 
 
@@ -100,7 +100,7 @@ def category_counts_in_city_report(spark: SparkSession, data_dir: str, city: str
     """Category counts in one city; writes one report named after the city."""
     t, out = open_job(spark, data_dir, "category_counts_in_city")
     result = materialize(B.category_counts_in_city(t.businesses, city))
-    write_tsv_report(result, f"{out}/{file_label(city)}", order_by=B.CATEGORY_REPORT_ORDER)
+    write_tsv_report(result, f"{out}/{file_label(city)}", order_by=B.category_report_order())
     return result
 
 

@@ -85,7 +85,7 @@ def users_by_home_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per home city, largest first; writes the TSV report."""
     t, out = open_job(spark, data_dir, "users_by_home_city")
     result = materialize(U.users_by_home_city(U.user_home_city(t.reviews, t.businesses)))
-    write_tsv_report(result, out, order_by=U.HOME_CITY_REPORT_ORDER)
+    write_tsv_report(result, out, order_by=U.home_city_report_order())
     return result
 
 
