@@ -1,10 +1,14 @@
 """Star classifiers on lexicon features, with saving, reloading and evaluation.
 
 Models are ``pyspark.ml`` pipelines (feature assembly plus estimator), so a
-saved model scores a new table with one ``transform``. Training data is
-persisted because the estimators pass over it many times; tree ensembles also
-checkpoint their internal state into the session's checkpoint folder, so a lost
-executor costs a recomputation from the last checkpoint, not the whole fit.
+saved model scores a new table with one ``transform``. The three features are
+small counts, so many reviews share a feature vector: training rows are first
+folded to distinct ``(label, features)`` with a weight, which gives the same
+weighted loss as the repeated rows and shrinks every pass of the iterative
+fits. The folded data is persisted because the estimators pass over it many
+times; tree ensembles also checkpoint their internal state into the session's
+checkpoint folder, so a lost executor costs a recomputation from the last
+checkpoint, not the whole fit.
 """
 
 from __future__ import annotations
@@ -26,9 +30,17 @@ def _pipeline(estimator, features: Sequence[str] = FEATURES) -> Pipeline:
     return Pipeline(stages=[assembler, estimator])
 
 
-def _prepare(train: DataFrame, features: Sequence[str]) -> DataFrame:
+WEIGHT = "weight"
+
+
+def fold_training_rows(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Distinct ``(label, features)`` rows with ``weight``, the number of rows folded into each."""
     cols = [F.col("label").cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in features]]
-    return train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return train.select(*cols).groupBy("label", *features).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+
+
+def _prepare(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    return fold_training_rows(train, features).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train_random_forest(
@@ -37,7 +49,7 @@ def train_random_forest(
     """Random forest predicting the rating: Gini impurity, automatic feature subsets."""
     rf = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="gini",
-        featureSubsetStrategy="auto", seed=seed, labelCol="label", featuresCol="features",
+        featureSubsetStrategy="auto", seed=seed, labelCol="label", featuresCol="features", weightCol=WEIGHT,
     )
     data = _prepare(train, features)
     try:
@@ -53,7 +65,7 @@ def train_boosted_trees(
     """Gradient-boosted trees for a binary label."""
     gbt = GBTClassifier(
         maxIter=max_iter, stepSize=step_size, maxDepth=max_depth, maxBins=max_bins, seed=seed,
-        checkpointInterval=10, labelCol="label", featuresCol="features",
+        checkpointInterval=10, labelCol="label", featuresCol="features", weightCol=WEIGHT,
     )
     data = _prepare(train, features)
     try:
@@ -68,7 +80,7 @@ def train_linear_svm(
     """Linear SVM without intercept on unscaled features."""
     svm = LinearSVC(
         maxIter=max_iter, regParam=reg_param, fitIntercept=False, standardization=False,
-        labelCol="label", featuresCol="features",
+        labelCol="label", featuresCol="features", weightCol=WEIGHT,
     )
     data = _prepare(train, features)
     try:

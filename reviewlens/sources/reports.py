@@ -29,6 +29,9 @@ _TSV_OPTIONS = {
     "escape": '"',
 }
 
+# On reading, a quoted empty field is the empty string; only \N is null.
+_TSV_READ_OPTIONS = {**_TSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+
 
 def write_tsv_report(
     df: DataFrame,
@@ -63,9 +66,7 @@ def read_tsv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """Read a report written by ``write_tsv_report`` back with a declared schema."""
     df = (
         spark.read.schema(schema)
-        .options(**_TSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
+        .options(**_TSV_READ_OPTIONS)
         .option("recursiveFileLookup", "true")
         .csv(path)
     )
@@ -111,7 +112,7 @@ def write_lines(df: DataFrame, column: str, path: str, order_by: Sequence[Column
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
     """Read a headerless delimited table; ``sep=None`` splits on runs of whitespace."""
     if sep is not None:
-        return spark.read.schema(schema).options(**{**_TSV_OPTIONS, "sep": sep}).csv(path)
+        return spark.read.schema(schema).options(**{**_TSV_READ_OPTIONS, "sep": sep}).csv(path)
     parts = F.split(F.btrim(F.col("value")), r"\s+")
     cols = [parts.getItem(i).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     return spark.read.text(path).where(F.btrim(F.col("value")) != "").select(*cols)
