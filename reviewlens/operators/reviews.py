@@ -19,14 +19,19 @@ from reviewlens.functions.text import char_length, strip_ascii
 
 
 def distinct_reviews(reviews: DataFrame, cols: Sequence[str | Column] = ()) -> DataFrame:
-    """One row per ``review_id`` with ``cols``; copies are identical so any may be kept."""
-    projected = reviews.select("review_id", *cols)
-    return projected.dropDuplicates(["review_id"])
+    """One row per ``review_id`` with ``cols``.
+
+    Rows sharing a ``review_id`` are exact copies, so de-duplicating the whole
+    projected row gives one row per review. Grouping on every column keeps the
+    aggregation hash-based and lets filters on any of these columns run before
+    the shuffle, so only the rows and columns a job needs are moved.
+    """
+    return reviews.select("review_id", *cols).distinct()
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     """Every column of each review once."""
-    return reviews.dropDuplicates(["review_id"])
+    return reviews.distinct()
 
 
 def business_cities(businesses: DataFrame, strip_city: bool = True, drop_blank: bool = True) -> DataFrame:
