@@ -14,14 +14,17 @@ def user_home_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """``(user_id, city, n_reviews)``: the stripped city with most of the user's reviews.
 
     Reviews are folded to ``(user, business)`` counts before the join with the
-    business cities; ties go to the smallest city. The per-user window holds one
-    row per city the user wrote in, which is small even for prolific users.
+    business cities; ties go to the smallest city. The joined rows are
+    partitioned by user once, which serves both the per-city count and the
+    per-user ranking window. That window holds one row per city the user wrote
+    in, which is small even for prolific users.
     """
     pairs = distinct_reviews(reviews, ["user_id", "business_id"]).groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("n")
     )
     cities = businesses.select("business_id", strip_ascii("city").alias("city")).where(F.col("city").isNotNull())
-    per_city = pairs.join(cities, "business_id", "inner").groupBy("user_id", "city").agg(F.sum("n").alias("n_reviews"))
+    joined = pairs.join(cities, "business_id", "inner").repartition("user_id")
+    per_city = joined.groupBy("user_id", "city").agg(F.sum("n").alias("n_reviews"))
     best = Window.partitionBy("user_id").orderBy(F.col("n_reviews").desc(), F.col("city").asc())
     return (
         per_city.withColumn("_rank", F.row_number().over(best))
