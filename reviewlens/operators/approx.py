@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import char_length, ngrams, strip_ascii, tokens
 from reviewlens.operators.ngrams import polarity_texts, top_k_per_polarity
 from reviewlens.operators.reviews import distinct_reviews
+from reviewlens.sources.storage import ensure_checkpoint_dir
 
 HLL_LG_CONFIG_K = 14
 
@@ -111,4 +112,7 @@ def approx_top_ngrams_by_polarity(
     grams = tok.select("polarity", F.explode_outer(ngrams("_t", length)).alias("gram")).where(F.col("gram").isNotNull())
     summaries = grams.mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
     merged = summaries.groupBy("polarity", "gram").agg(F.sum("n").alias("n"))
-    return top_k_per_polarity(merged, k)
+    # At most 2 * capacity rows per partition; saved once so that both polarity
+    # branches of the top-k read it instead of re-running the summaries.
+    ensure_checkpoint_dir(reviews.sparkSession)
+    return top_k_per_polarity(merged.checkpoint(eager=True), k)

@@ -39,8 +39,20 @@ def fold_training_rows(train: DataFrame, features: Sequence[str] = FEATURES) ->
     return train.select(*cols).groupBy("label", *features).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
 
 
+# Folded rows per partition of the training data: three doubles and a weight
+# each, so a partition stays near 40 MB while every optimiser pass runs as few
+# tasks as the data allows.
+ROWS_PER_PARTITION = 1_000_000
+
+
 def _prepare(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    return fold_training_rows(train, features).persist(StorageLevel.MEMORY_AND_DISK)
+    """Folded, persisted training rows in partitions sized by their count."""
+    folded = fold_training_rows(train, features).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, -(-folded.count() // ROWS_PER_PARTITION))
+    data = folded.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
+    folded.unpersist()
+    return data
 
 
 def train_random_forest(

@@ -17,6 +17,7 @@ from reviewlens.functions.dates import month_of
 from reviewlens.functions.text import NEGATORS, tokens
 from reviewlens.operators.ngrams import polarity, top_k_per_polarity
 from reviewlens.operators.reviews import distinct_reviews
+from reviewlens.sources.storage import ensure_checkpoint_dir
 
 # Lexicons up to this many words are inlined as literal sets.
 MAX_INLINE_LEXICON = 20_000
@@ -139,7 +140,10 @@ def learned_vocabulary(texts: DataFrame, n_sample: int = 5000, n_words: int = 50
     """
     tok = texts.select("polarity", F.explode(tokens("text", mode)).alias("word")).where(F.col("word") != "")
     counts = tok.groupBy("polarity", "word").agg(F.count(F.lit(1)).alias("n"))
-    sample = top_k_per_polarity(counts, n_sample, key="word")
+    # The samples (at most 2 * n_sample rows) feed three steps below; saving them
+    # once keeps the text from being tokenized again for each.
+    ensure_checkpoint_dir(texts.sparkSession)
+    sample = top_k_per_polarity(counts, n_sample, key="word").checkpoint(eager=True)
     good = sample.where(F.col("polarity") == "good").select("word")
     bad = sample.where(F.col("polarity") == "bad").select("word")
     shared = good.join(bad, "word", "left_semi")
