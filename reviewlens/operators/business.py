@@ -130,11 +130,14 @@ def top_business_cohort(businesses: DataFrame, n: int = 1000, category: str = "R
     return _ranked(top).select("rank", "business_id", "name", "stars", "review_count")
 
 
-def report_head(city_report: DataFrame, n: int = 10) -> DataFrame:
-    """``(rank, label, n)``: the first ``n`` rows of a city report, labels folded to ASCII.
+def report_head(report: DataFrame, n: int = 10, label: str = "city", count: str = "n") -> DataFrame:
+    """``(rank, label, n)``: the first ``n`` rows of a count report, labels folded to ASCII.
 
-    The fold is a Python function, applied only to the ``n`` rows after the limit.
+    Works for any report of a label and a count (cities, categories, home
+    cities). Order: count descending, label ascending, null last. The fold is a
+    Python function, applied only to the ``n`` rows after the limit.
     """
-    head = city_report.orderBy(*city_report_order()).limit(n)
-    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*city_report_order())).cast("int"))
-    return ranked.select("rank", ascii_fold("city").alias("label"), F.col("n").cast("long").alias("n"))
+    order = (F.col(count).desc(), F.col(label).asc_nulls_last())
+    head = report.orderBy(*order).limit(n)
+    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", ascii_fold(label).alias("label"), F.col(count).cast("long").alias("n"))

@@ -76,8 +76,8 @@ def _length_sums(facts: DataFrame) -> DataFrame:
     )
 
 
-def _mean_length_by_city(sums: DataFrame, businesses: DataFrame) -> DataFrame:
-    joined = sums.join(business_cities(businesses), "business_id", "inner")
+def _mean_length_by_city(sums: DataFrame, businesses: DataFrame, strip_city: bool = True) -> DataFrame:
+    joined = sums.join(business_cities(businesses, strip_city=strip_city), "business_id", "inner")
     return (
         joined.groupBy("city")
         .agg(F.sum("chars").alias("chars"), F.sum("texts").alias("texts"))
@@ -107,9 +107,9 @@ def tip_length_sums(tips: DataFrame) -> DataFrame:
     return _length_sums(tips.select("business_id", char_length("text").alias("chars")))
 
 
-def review_length_by_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """``(city, avg_chars)``: true mean review length per stripped, non-blank city."""
-    return _mean_length_by_city(review_length_sums(reviews), businesses)
+def review_length_by_city(reviews: DataFrame, businesses: DataFrame, strip_city: bool = True) -> DataFrame:
+    """``(city, avg_chars)``: true mean review length per non-blank city, stripped by default."""
+    return _mean_length_by_city(review_length_sums(reviews), businesses, strip_city)
 
 
 def review_length_by_category(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -117,9 +117,9 @@ def review_length_by_category(reviews: DataFrame, businesses: DataFrame) -> Data
     return _mean_length_by_category(review_length_sums(reviews), businesses)
 
 
-def tip_length_by_city(tips: DataFrame, businesses: DataFrame) -> DataFrame:
+def tip_length_by_city(tips: DataFrame, businesses: DataFrame, strip_city: bool = True) -> DataFrame:
     """``(city, avg_chars)`` over tips."""
-    return _mean_length_by_city(tip_length_sums(tips), businesses)
+    return _mean_length_by_city(tip_length_sums(tips), businesses, strip_city)
 
 
 def tip_length_by_category(tips: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -58,8 +58,14 @@ def balance_classes(df: DataFrame, key: str = "review_id", seed: int = 42, label
     return zeros.unionByName(ones.drop("_h", "_rank"))
 
 
-def train_test_split(df: DataFrame, key: str = "review_id", test: float = 0.3, seed: int = 42) -> DataFrame:
-    """Adds ``split``: ``test`` when the seeded hash falls below ``test * 2**32``, else ``train``."""
+def train_test_split(df: DataFrame, key: str | None = "review_id", test: float = 0.3, seed: int = 42) -> DataFrame:
+    """Adds ``split``: ``test`` when the seeded hash falls below ``test * 2**32``, else ``train``.
+
+    Without a key the split falls back to Spark's seeded ``rand``, which is
+    repeatable only for the same partitioning of the input.
+    """
+    if key is None:
+        return df.withColumn("split", F.when(F.rand(seed) < test, "test").otherwise("train"))
     cut = int(test * HASH_RANGE)
     return df.withColumn("split", F.when(seeded_hash(key, seed, "split") < F.lit(cut), "test").otherwise("train"))
 

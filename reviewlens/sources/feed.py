@@ -146,3 +146,8 @@ def entity_rows(parsed: DataFrame, entity: str, keep: tuple[str, ...] = ()) -> D
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """Lines that cannot be routed, with their raw text."""
     return parsed.where(F.col("status") != "ok").select("line_id", "received_at", "status", "line")
+
+
+def split_by_type(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Entity tables of a parsed feed, keyed by type; other types are left out."""
+    return {entity: entity_rows(parsed, entity) for entity in ROUTED_TYPES}

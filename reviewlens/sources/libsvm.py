@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +34,13 @@ def libsvm_as_columns(points: DataFrame, num_features: int, prefix: str = "f") -
     """``(label, f1 .. fn)`` doubles from a LIBSVM frame."""
     arr = vector_to_array("features")
     return points.select("label", *[arr[i].alias(f"{prefix}{i + 1}") for i in range(num_features)])
+
+
+def read_dense_points(spark: SparkSession, path: str, sep: str = r"\s+") -> DataFrame:
+    """Read rows of a label followed by its feature values into ``(label, features)``."""
+    values = F.split(F.btrim(F.col("value")), sep)
+    numbers = F.transform(values, lambda v: v.cast("double"))
+    rows = spark.read.text(path).where(F.btrim(F.col("value")) != "").select(numbers.alias("_v"))
+    return rows.select(
+        F.get("_v", 0).alias("label"), array_to_vector(F.slice("_v", 2, F.size("_v") - 1)).alias("features")
+    )

@@ -39,8 +39,9 @@ def write_tsv_report(
     order_by: Sequence[Column | str] | None = None,
     partition_by: Column | None = None,
     columns: Sequence[str] | None = None,
+    sep: str = "\t",
 ) -> str:
-    """Write ``df`` as headerless tab-separated text in report order.
+    """Write ``df`` as headerless delimited text (tab by default) in report order.
 
     ``order_by`` sorts the rows globally (a range shuffle, so part files follow
     one another in report order). ``partition_by`` gives one folder per value,
@@ -58,15 +59,15 @@ def write_tsv_report(
         if order_by:
             out = out.orderBy(*order_by)
         writer = out.select(*keep).write
-    writer.mode("errorifexists").options(**_TSV_OPTIONS).csv(path)
+    writer.mode("errorifexists").options(**{**_TSV_OPTIONS, "sep": sep}).csv(path)
     return path
 
 
-def read_tsv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_tsv_report(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
     """Read a report written by ``write_tsv_report`` back with a declared schema."""
     df = (
         spark.read.schema(schema)
-        .options(**_TSV_READ_OPTIONS)
+        .options(**{**_TSV_READ_OPTIONS, "sep": sep})
         .option("recursiveFileLookup", "true")
         .csv(path)
     )

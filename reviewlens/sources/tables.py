@@ -110,6 +110,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+ENTITY_TABLES = {"business": "businesses", "review": "reviews", "user": "reviewers", "tip": "tips"}
+
+
+def read_entity(spark: SparkSession, path: str, entity: str, fmt: str = "json") -> DataFrame:
+    """Read one entity (``business``, ``review``, ``user`` or ``tip``) from JSON lines or Parquet.
+
+    JSON lines are read with the entity's declared schema in ``FAILFAST`` mode,
+    so a malformed line fails the job instead of becoming an empty row.
+    """
+    schema = SCHEMAS[ENTITY_TABLES[entity]]
+    if fmt == "json":
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    raise ValueError("format must be 'json' or 'parquet'")
+
+
 class Tables:
     """Lazy accessor for the entity tables of one data folder."""
 

@@ -84,3 +84,32 @@ def test_read_delimited_whitespace_runs(spark, scratch_dir):
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("month", T.StringType()), T.StructField("n", T.LongType())])
     got = sorted(tuple(r) for r in reports.read_delimited(spark, path, schema, sep=None).collect())
     assert got == [("b1", "2015-09", 3), ("b2", "2015-10", 4)]
+
+
+def test_entities_from_json_lines_and_split_by_type(spark, scratch_dir):
+    from reviewlens.sources import feed
+    from reviewlens.sources.tables import RAW_LINES, read_entity
+
+    path = f"{scratch_dir}/tips.json"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"user_id": "u1", "business_id": "b1", "text": "t", "likes": 2, "type": "tip"}\n')
+        f.write('{"user_id": "u2", "business_id": "b2", "type": "tip"}\n')
+    tips = read_entity(spark, path, "tip")
+    assert sorted((r.user_id, r.likes) for r in tips.collect()) == [("u1", 2), ("u2", None)]
+    raw = spark.createDataFrame([(1, None, '{"type": "tip", "user_id": "u1", "business_id": "b1"}'),
+                                 (2, None, '{"type": "checkin", "business_id": "b1"}')], RAW_LINES)
+    tables = feed.split_by_type(feed.parse_feed(raw))
+    assert set(tables) == {"business", "user", "review", "tip"}
+    assert tables["tip"].count() == 1 and tables["review"].count() == 0
+
+
+def test_dense_points_and_other_separators(spark, scratch_dir):
+    path = f"{scratch_dir}/dense.txt"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("1 2 0 5\n0  0 0 0\n\n")
+    rows = sorted((r.label, tuple(r.features.toArray())) for r in libsvm.read_dense_points(spark, path).collect())
+    assert rows == [(0.0, (0.0, 0.0, 0.0)), (1.0, (2.0, 0.0, 5.0))]
+    df = spark.createDataFrame([("a b", 1), ("c", 2)], "w string, n long")
+    out = reports.write_tsv_report(df, f"{scratch_dir}/colon", order_by=["n"], sep=":")
+    assert [r.value for r in spark.read.text(out).collect()] == ["a b:1", "c:2"]
+    assert rows_of(reports.read_tsv_report(spark, out, df.schema, sep=":")) == rows_of(df)
