@@ -248,3 +248,30 @@ def entity_quality_audit(reviews: DataFrame, tips: DataFrame, businesses: DataFr
         F.sum(F.when(F.col("check") == "review_rows", F.col("n")).otherwise(-F.col("n"))).cast("long").alias("n")
     ).select(F.lit("review_repeats").alias("check"), "n")
     return out.unionByName(review_repeats)
+
+
+def category_monthly_star_histogram(hist: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``(category, month, n_businesses, total, star5 .. star1)`` from the per-business histogram.
+
+    A business counts once in each distinct category of its array. The
+    histogram is already one row per business and month, so the join moves
+    no review rows.
+    """
+    cats = businesses.select(
+        "business_id", F.explode(F.array_distinct(F.filter("categories", lambda c: c.isNotNull()))).alias("category")
+    )
+    joined = hist.join(cats, "business_id", "inner")
+    return joined.groupBy("category", "month").agg(
+        F.count(F.lit(1)).alias("n_businesses"),
+        *[F.sum(c).cast("long").alias(c) for c in ("total", *STAR_COLUMNS)],
+    )
+
+
+def tip_monthly_counts(tips: DataFrame) -> DataFrame:
+    """``(business_id, month, n_tips, n_users, likes)`` over dated tips, repeated rows included."""
+    dated = tips.select("business_id", "user_id", "likes", month_of("date").alias("month")).where(F.col("month").isNotNull())
+    return dated.groupBy("business_id", "month").agg(
+        F.count(F.lit(1)).alias("n_tips"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.coalesce(F.sum("likes"), F.lit(0)).cast("long").alias("likes"),
+    )

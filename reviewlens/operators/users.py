@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.dates import month_of
+from reviewlens.functions.dates import month_of, valid_date
 from reviewlens.functions.text import strip_ascii
 from reviewlens.operators.reviews import distinct_reviews
 
@@ -116,3 +116,18 @@ def user_activity_profile(reviewers: DataFrame, reviews: DataFrame, tips: DataFr
         F.coalesce(F.col("n_elite_years"), F.lit(0)).cast("int").alias("n_elite_years"),
         "home_city",
     )
+
+
+def user_city_year_activity(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``(user_id, year, city, n_reviews)``: distinct dated reviews per user, year and stripped city.
+
+    Reviews of unknown businesses or of businesses with a null city are left
+    out. Reviews are folded to ``(user, business, year)`` counts before the
+    join, so a busy business adds one row per reviewer and year.
+    """
+    dated = distinct_reviews(reviews, ["user_id", "business_id", F.year(valid_date("date")).alias("year")])
+    counts = dated.where(F.col("year").isNotNull()).groupBy("user_id", "business_id", "year").agg(F.count(F.lit(1)).alias("n"))
+    cities = businesses.select("business_id", strip_ascii("city").alias("city")).where(F.col("city").isNotNull())
+    return counts.join(cities, "business_id", "inner").groupBy("user_id", "year", "city").agg(
+        F.sum("n").cast("long").alias("n_reviews")
+    )

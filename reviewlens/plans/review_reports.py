@@ -115,6 +115,26 @@ UNION ALL SELECT 'blank_city', (SELECT count(*) FROM businesses WHERE city IS NU
 UNION ALL SELECT 'no_category', (SELECT count(*) FROM businesses WHERE categories IS NULL OR len(categories) = 0)
 """
 
+CATEGORY_MONTHLY_STAR_HISTOGRAM_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, business_id, stars, {_MONTH} AS month FROM reviews),
+h AS (SELECT business_id, month, count(*) AS total,
+             count(*) FILTER (WHERE stars = 5) AS star5, count(*) FILTER (WHERE stars = 4) AS star4,
+             count(*) FILTER (WHERE stars = 3) AS star3, count(*) FILTER (WHERE stars = 2) AS star2,
+             count(*) FILTER (WHERE stars NOT IN (2, 3, 4, 5)) AS star1
+      FROM r WHERE stars IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT business_id, unnest(list_distinct(list_filter(categories, lambda x: x IS NOT NULL))) AS category FROM businesses)
+SELECT category, month, count(*) AS n_businesses, CAST(sum(total) AS BIGINT) AS total,
+       CAST(sum(star5) AS BIGINT) AS star5, CAST(sum(star4) AS BIGINT) AS star4, CAST(sum(star3) AS BIGINT) AS star3,
+       CAST(sum(star2) AS BIGINT) AS star2, CAST(sum(star1) AS BIGINT) AS star1
+FROM h JOIN c USING (business_id) GROUP BY 1, 2
+"""
+
+TIP_MONTHLY_COUNTS_SQL = f"""
+SELECT business_id, {_MONTH} AS month, count(*) AS n_tips, count(DISTINCT user_id) AS n_users,
+       CAST(coalesce(sum(likes), 0) AS BIGINT) AS likes
+FROM tips WHERE ({_MONTH}) IS NOT NULL GROUP BY 1, 2
+"""
+
 DEDUPE_REVIEWS_SQL = """
 SELECT DISTINCT ON (review_id) review_id, business_id, user_id, stars, date, text, votes, type FROM reviews
 """
@@ -206,3 +226,14 @@ def approx_review_length_quantiles_by_city_job(spark: SparkSession, data_dir: st
     """Median and 90th percentile of review length per city."""
     t = Tables(spark, data_dir)
     return A.review_length_quantiles_by_city(t.reviews, t.businesses)
+
+
+def category_monthly_star_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly star histogram rolled up to business categories."""
+    t = Tables(spark, data_dir)
+    return R.category_monthly_star_histogram(R.monthly_star_histogram(t.reviews), t.businesses)
+
+
+def tip_monthly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips, distinct tipping users and likes per business and month."""
+    return R.tip_monthly_counts(Tables(spark, data_dir).tips)

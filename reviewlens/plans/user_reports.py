@@ -75,6 +75,14 @@ FROM ids LEFT JOIN rs USING (user_id) LEFT JOIN ts USING (user_id) LEFT JOIN el
 """
 
 
+USER_CITY_YEAR_ACTIVITY_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, user_id, business_id, date FROM reviews
+           WHERE regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)
+SELECT r.user_id, CAST(substr(r.date, 1, 4) AS INTEGER) AS year, trim(b.city, {_STRIP}) AS city, count(*) AS n_reviews
+FROM r JOIN businesses b USING (business_id) WHERE b.city IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def user_home_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's home city: the stripped city of most of their reviews."""
     t = Tables(spark, data_dir)
@@ -125,3 +133,9 @@ def user_activity_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per user seen in reviewers, reviews or tips."""
     t = Tables(spark, data_dir)
     return U.user_activity_profile(t.reviewers, t.reviews, t.tips, t.businesses).where(F.col("user_id").isNotNull())
+
+
+def user_city_year_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per user, year and stripped city."""
+    t = Tables(spark, data_dir)
+    return U.user_city_year_activity(t.reviews, t.businesses)

@@ -51,6 +51,9 @@ CASES = {
     "fill_months": (forecast.fill_months_job, forecast.FILL_MONTHS_SQL),
     "forecast_design": (forecast.forecast_design_job, forecast.FORECAST_DESIGN_SQL),
     "trailing_star_counts": (forecast.trailing_star_counts_job, forecast.TRAILING_STAR_COUNTS_SQL),
+    "category_monthly_star_histogram": (reviews.category_monthly_star_histogram_job, reviews.CATEGORY_MONTHLY_STAR_HISTOGRAM_SQL),
+    "tip_monthly_counts": (reviews.tip_monthly_counts_job, reviews.TIP_MONTHLY_COUNTS_SQL),
+    "user_city_year_activity": (users.user_city_year_activity_job, users.USER_CITY_YEAR_ACTIVITY_SQL),
 }
 
 
