@@ -205,25 +205,28 @@ def city_category_rating_summary(businesses: DataFrame, reviews: DataFrame) -> D
 
 
 def entity_quality_audit(reviews: DataFrame, tips: DataFrame, businesses: DataFrame, reviewers: DataFrame) -> DataFrame:
-    """Ten ``(check, n)`` data-quality counters over the entity tables."""
-    business_ids = businesses.select("business_id").distinct().select("business_id", F.lit(True).alias("known_b"))
-    user_ids = reviewers.select("user_id").distinct().select("user_id", F.lit(True).alias("known_u"))
-    facts = (
-        distinct_reviews(reviews, ["business_id", "user_id", "stars", "date"])
-        .join(business_ids, "business_id", "left")
-        .join(user_ids, "user_id", "left")
-    )
-    review_checks = facts.agg(
+    """Ten ``(check, n)`` data-quality counters over the entity tables.
+
+    Orphan checks join per-business and per-user review counts, not review
+    rows, to the id lists, so a very busy business or user is one row there.
+    """
+    business_ids = businesses.select("business_id").distinct().select("business_id", F.lit(True).alias("known"))
+    user_ids = reviewers.select("user_id").distinct().select("user_id", F.lit(True).alias("known"))
+    facts = distinct_reviews(reviews, ["business_id", "user_id", "stars", "date"])
+    per_review = facts.agg(
         F.count(F.lit(1)).alias("review_ids"),
         F.count_if(~F.coalesce(F.col("stars").between(1, 5), F.lit(False))).alias("bad_stars"),
         F.count_if(month_of("date").isNull()).alias("bad_date"),
-        F.count_if(F.col("known_b").isNull()).alias("orphan_business"),
-        F.count_if(F.col("known_u").isNull()).alias("orphan_user"),
     )
+
+    def orphans(counts: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
+        joined = counts.join(ids, key, "left")
+        return joined.agg(F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias(name))
+
+    by_business = facts.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    by_user = facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    tip_counts = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     rows = reviews.agg(F.count(F.lit(1)).alias("review_rows"))
-    tip_checks = tips.join(business_ids, "business_id", "left").agg(
-        F.count_if(F.col("known_b").isNull()).alias("tip_orphan_business")
-    )
     stripped = strip_ascii("city")
     business_checks = businesses.agg(
         F.count_if(F.col("city").isNull() | (stripped == "")).alias("blank_city"),
@@ -231,12 +234,12 @@ def entity_quality_audit(reviews: DataFrame, tips: DataFrame, businesses: DataFr
     )
     checks = [
         ("review_rows", rows, "review_rows"),
-        ("review_ids", review_checks, "review_ids"),
-        ("bad_stars", review_checks, "bad_stars"),
-        ("bad_date", review_checks, "bad_date"),
-        ("orphan_business", review_checks, "orphan_business"),
-        ("orphan_user", review_checks, "orphan_user"),
-        ("tip_orphan_business", tip_checks, "tip_orphan_business"),
+        ("review_ids", per_review, "review_ids"),
+        ("bad_stars", per_review, "bad_stars"),
+        ("bad_date", per_review, "bad_date"),
+        ("orphan_business", orphans(by_business, business_ids, "business_id", "orphan_business"), "orphan_business"),
+        ("orphan_user", orphans(by_user, user_ids, "user_id", "orphan_user"), "orphan_user"),
+        ("tip_orphan_business", orphans(tip_counts, business_ids, "business_id", "tip_orphan_business"), "tip_orphan_business"),
         ("blank_city", business_checks, "blank_city"),
         ("no_category", business_checks, "no_category"),
     ]
