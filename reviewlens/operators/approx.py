@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +66,20 @@ def review_length_quantiles_by_city(reviews: DataFrame, businesses: DataFrame, q
 SUMMARY_SCHEMA = "polarity string, gram string, n bigint, delta bigint"
 
 
+def _truncate(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
+    """Keep the ``capacity`` largest counters, each reduced by the next largest count.
+
+    The cut is found by selection rather than a full sort. Which of several
+    counters tied at the cut survive does not affect the error bound.
+    """
+    values = counts.to_numpy()
+    pivot = len(values) - capacity - 1
+    order = np.argpartition(values, pivot)
+    cut = int(values[order[pivot]])
+    keep = order[pivot + 1:]
+    return pd.Series(values[keep] - cut, index=counts.index.to_numpy()[keep]), cut
+
+
 def _misra_gries(capacity: int):
     """Per-partition mergeable frequent-items summary over ``(polarity, gram)`` batches."""
 
@@ -79,11 +94,7 @@ def _misra_gries(capacity: int):
                 current = counts.get(side)
                 merged = batch if current is None else current.add(batch, fill_value=0)
                 if len(merged) > capacity:
-                    frame = pd.DataFrame({"gram": merged.index, "n": merged.to_numpy()})
-                    frame = frame.sort_values(["n", "gram"], ascending=[False, True], kind="mergesort")
-                    cut = int(frame["n"].iloc[capacity])
-                    kept = frame.iloc[:capacity]
-                    merged = pd.Series((kept["n"] - cut).to_numpy(), index=kept["gram"].to_numpy())
+                    merged, cut = _truncate(merged, capacity)
                     deltas[side] = deltas.get(side, 0) + cut
                 counts[side] = merged.astype("int64")
         for side, series in counts.items():
