@@ -46,14 +46,16 @@ def write_tsv_report(
     ``order_by`` sorts the rows globally (a range shuffle, so part files follow
     one another in report order). ``partition_by`` gives one folder per value,
     named by a copy of the expression; the original columns stay in the rows.
-    ``columns`` selects what is written, after sorting.
+    Rows are range-partitioned on the folder value and the report order, so a
+    large report spreads over several tasks whose part files, in name order,
+    keep the report order. ``columns`` selects what is written, after sorting.
     """
     out = df
     keep = list(columns) if columns is not None else list(df.columns)
     if partition_by is not None:
         out = out.withColumn(PARTITION_COLUMN, partition_by)
-        if order_by:
-            out = out.repartition(PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *order_by)
+        order = [F.col(PARTITION_COLUMN), *[F.col(c) if isinstance(c, str) else c for c in (order_by or [])]]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = out.select(PARTITION_COLUMN, *keep).write.partitionBy(PARTITION_COLUMN)
     else:
         if order_by:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import rows_of
@@ -113,3 +114,16 @@ def test_dense_points_and_other_separators(spark, scratch_dir):
     out = reports.write_tsv_report(df, f"{scratch_dir}/colon", order_by=["n"], sep=":")
     assert [r.value for r in spark.read.text(out).collect()] == ["a b:1", "c:2"]
     assert rows_of(reports.read_tsv_report(spark, out, df.schema, sep=":")) == rows_of(df)
+
+
+def test_partitioned_report_keeps_order_across_part_files(spark, scratch_dir):
+    import glob
+
+    rows = [("a" if i % 3 else "b", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "label string, n long").repartition(7)
+    path = reports.write_tsv_report(df, f"{scratch_dir}/ordered", order_by=[F.col("n").desc()],
+                                    partition_by=reports.partition_label("label", "label"))
+    for label in ("a", "b"):
+        files = sorted(glob.glob(f"{path}/report=label-{label}/part-*"))
+        values = [int(line.split("\t")[1]) for f in files for line in open(f, encoding="utf-8").read().splitlines()]
+        assert values == sorted((n for lab, n in rows if lab == label), reverse=True)
