@@ -70,6 +70,14 @@ FROM grid g LEFT JOIN hi ON hi.business_id = g.business_id AND hi.m BETWEEN g.m
 GROUP BY 1, 2
 """
 
+ASSIGN_FOLDS_SQL = f"""
+WITH d AS ({FORECAST_DESIGN_SQL}),
+r AS (SELECT business_id,
+             row_number() OVER (ORDER BY CAST(('0x' || substr(md5('fold:42:' || business_id), 1, 8)) AS BIGINT), business_id) AS rk
+      FROM d)
+SELECT business_id, CAST(least(10, (rk - 1) // ((SELECT count(*) FROM d) // 10) + 1) AS INTEGER) AS fold FROM r
+"""
+
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly star histogram of every distinct, dated, rated review."""

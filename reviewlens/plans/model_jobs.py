@@ -8,12 +8,48 @@ from pyspark.sql import functions as F
 from reviewlens.operators import classify as C
 from reviewlens.operators import sampling as P
 from reviewlens.plans.common import materialize, open_job
-from reviewlens.plans.text_reports import review_features
+from reviewlens.plans.text_reports import REVIEW_LEXICON_FEATURES_SQL, review_features
 from reviewlens.sources.libsvm import libsvm_as_columns, read_libsvm, write_libsvm
 from reviewlens.sources.reports import write_tsv_report
 from reviewlens.sources.storage import output_root
 
 
+_LABELLED_CTE = f"""
+feat AS ({REVIEW_LEXICON_FEATURES_SQL}),
+lp AS (SELECT review_id, CASE WHEN stars >= 4 THEN 1.0 ELSE 0.0 END AS label, pos, neg, total FROM feat WHERE stars IS NOT NULL)
+"""
+
+
+def _hash_sql(salt: str, key: str, seed: int = 42) -> str:
+    """The seeded hash of ``functions.hashing`` in DuckDB: md5 prefix as an unsigned 32-bit number."""
+    return f"CAST(('0x' || substr(md5('{salt}:{seed}:' || {key}), 1, 8)) AS BIGINT)"
+
+
+LABELLED_POINTS_EXPORT_SQL = f"WITH {_LABELLED_CTE} SELECT * FROM lp"
+
+CLASS_SHARES_SQL = f"WITH {_LABELLED_CTE} SELECT label, count(*) / (SELECT count(*) FROM lp) AS share FROM lp GROUP BY label"
+
+LIBSVM_ROUND_TRIP_SQL = f"""
+WITH {_LABELLED_CTE}
+SELECT label, CAST(pos AS DOUBLE) AS f1, CAST(neg AS DOUBLE) AS f2, CAST(total AS DOUBLE) AS f3 FROM lp
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH {_LABELLED_CTE}
+SELECT review_id, CASE WHEN {_hash_sql('split', 'review_id')} < floor(0.3 * 4294967296) THEN 'test' ELSE 'train' END AS split
+FROM lp
+"""
+
+BALANCE_CLASSES_SQL = f"""
+WITH {_LABELLED_CTE},
+ones AS (SELECT *, row_number() OVER (ORDER BY {_hash_sql('balance', 'review_id')}, review_id) AS rk FROM lp WHERE label = 1)
+SELECT review_id, label, pos, neg, total FROM lp WHERE label = 0
+UNION ALL
+SELECT review_id, label, pos, neg, total FROM ones
+WHERE rk <= least((SELECT count(*) FROM lp WHERE label = 0), (SELECT count(*) FROM lp WHERE label = 1))
+"""
+
+
 def labelled_points(spark: SparkSession, data_dir: str, threshold: int = 4) -> DataFrame:
     """``(review_id, label, pos, neg, total)`` for reviews with a rating."""
     features = review_features(spark, data_dir).where(F.col("stars").isNotNull())

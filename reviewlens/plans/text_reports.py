@@ -28,6 +28,15 @@ def _words(text: str) -> str:
     return _WORDS.format(t=text)
 
 
+# Tokenizer of the 'spaces' mode: delete all 32 ASCII punctuation characters,
+# lower-case, split at every single space.
+_SPACES = "string_split(lower(translate({t}, '!\"#$%&''()*+,-./:;<=>?@[\\]^_`{{|}}~', '')), ' ')"
+
+
+def _spaces(text: str) -> str:
+    return _SPACES.format(t=text)
+
+
 REVIEW_POLARITY_SQL = """
 SELECT review_id, CASE WHEN stars >= 4 THEN 'good' ELSE 'bad' END AS polarity
 FROM (SELECT DISTINCT ON (review_id) review_id, stars FROM reviews)
@@ -89,6 +98,72 @@ FROM f
 """
 
 
+_MONTH = (
+    "CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL "
+    "THEN substr(date, 1, 7) END"
+)
+
+TOKENIZE_REVIEWS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, text FROM reviews)
+SELECT review_id, {_words('text')} AS words, {_spaces('text')} AS spaces,
+       list_transform(string_split(text, ' '), lambda p: regexp_replace(p, '[^\\p{{L}}]', '', 'g')) AS alpha
+FROM r
+"""
+
+STAR_MIX_BY_POSITIVE_RATIO_SQL = f"""
+WITH feat AS ({REVIEW_LEXICON_FEATURES_SQL})
+SELECT CAST((200000 * CAST(pos AS BIGINT) + total) // (2 * CAST(total AS BIGINT)) AS DOUBLE) / 100000 AS ratio,
+       count(*) AS n,
+       count(*) FILTER (WHERE stars = 1) / count(*) AS share1, count(*) FILTER (WHERE stars = 2) / count(*) AS share2,
+       count(*) FILTER (WHERE stars = 3) / count(*) AS share3, count(*) FILTER (WHERE stars = 4) / count(*) AS share4,
+       count(*) FILTER (WHERE stars = 5) / count(*) AS share5
+FROM feat WHERE total > 0 AND stars BETWEEN 1 AND 5 GROUP BY 1
+"""
+
+BUSINESS_MONTHLY_SENTIMENT_SQL = f"""
+WITH feat AS ({REVIEW_LEXICON_FEATURES_SQL}),
+r AS (SELECT DISTINCT ON (review_id) review_id, business_id, {_MONTH} AS month FROM reviews)
+SELECT r.business_id, r.month, count(*) AS n_reviews, CAST(sum(pos) AS BIGINT) AS pos, CAST(sum(neg) AS BIGINT) AS neg,
+       CASE WHEN sum(pos) + sum(neg) = 0 THEN NULL ELSE (sum(pos) - sum(neg)) / (sum(pos) + sum(neg)) END AS net
+FROM feat JOIN r USING (review_id) WHERE r.month IS NOT NULL GROUP BY 1, 2
+"""
+
+CATEGORY_NGRAM_COUNTS_SQL = f"""
+WITH b AS (SELECT business_id FROM businesses WHERE coalesce(list_contains(categories, 'Restaurants'), false)),
+r AS (SELECT DISTINCT ON (review_id) review_id, stars, text FROM reviews WHERE business_id IN (SELECT business_id FROM b)),
+p AS (SELECT CASE WHEN stars >= 4 THEN 'good' WHEN stars <= 2 THEN 'bad' END AS polarity, {_words('text')} AS t
+      FROM r WHERE text IS NOT NULL),
+c AS (SELECT polarity, gram, count(*) AS n FROM (SELECT polarity, unnest(t) AS gram FROM p WHERE polarity IS NOT NULL) GROUP BY 1, 2)
+SELECT polarity, gram, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY polarity ORDER BY n DESC, gram ASC) AS rank FROM c)
+WHERE rank <= 1000
+"""
+
+_SPACES_TOP_CTE = f"""
+r AS (SELECT DISTINCT ON (review_id) review_id, stars, text FROM reviews),
+p AS (SELECT CASE WHEN stars >= 4 THEN 'good' WHEN stars <= 2 THEN 'bad' END AS polarity, {_spaces('text')} AS t
+      FROM r WHERE text IS NOT NULL)
+"""
+
+EXCLUSIVE_NGRAM_COUNTS_SQL = f"""
+WITH {_SPACES_TOP_CTE},
+c AS (SELECT polarity, gram, count(*) AS n FROM (SELECT polarity, unnest(t) AS gram FROM p WHERE polarity IS NOT NULL) GROUP BY 1, 2),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY polarity ORDER BY n DESC, gram ASC) AS rk FROM c) WHERE rk <= 1000)
+SELECT t1.polarity, t1.gram, t1.n FROM top t1
+WHERE NOT EXISTS (SELECT 1 FROM top t2 WHERE t2.polarity <> t1.polarity AND t2.gram = t1.gram)
+"""
+
+TSV_REPORT_ROUND_TRIP_SQL = f"""
+WITH {_SPACES_TOP_CTE},
+g AS (SELECT polarity, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS gram
+      FROM p WHERE polarity IS NOT NULL AND len(t) >= 2),
+c AS (SELECT polarity, gram, count(*) AS n FROM g GROUP BY 1, 2)
+SELECT polarity, gram, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY polarity ORDER BY n DESC, gram ASC) AS rank FROM c)
+WHERE rank <= 1000
+"""
+
+
 def review_polarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and bad labels of distinct reviews; 3-star and unrated reviews absent."""
     return N.review_polarity(Tables(spark, data_dir).reviews)

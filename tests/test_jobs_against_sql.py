@@ -7,6 +7,7 @@ import pytest
 from helpers import duckdb_rows, rows_of
 from reviewlens.plans import business_reports as business
 from reviewlens.plans import forecast_jobs as forecast
+from reviewlens.plans import model_jobs as models
 from reviewlens.plans import review_reports as reviews
 from reviewlens.plans import text_reports as text
 from reviewlens.plans import user_reports as users
@@ -54,6 +55,18 @@ CASES = {
     "category_monthly_star_histogram": (reviews.category_monthly_star_histogram_job, reviews.CATEGORY_MONTHLY_STAR_HISTOGRAM_SQL),
     "tip_monthly_counts": (reviews.tip_monthly_counts_job, reviews.TIP_MONTHLY_COUNTS_SQL),
     "user_city_year_activity": (users.user_city_year_activity_job, users.USER_CITY_YEAR_ACTIVITY_SQL),
+    "tokenize_reviews": (text.tokenize_reviews_job, text.TOKENIZE_REVIEWS_SQL),
+    "star_mix_by_positive_ratio": (text.star_mix_by_positive_ratio_job, text.STAR_MIX_BY_POSITIVE_RATIO_SQL),
+    "business_monthly_sentiment": (text.business_monthly_sentiment_job, text.BUSINESS_MONTHLY_SENTIMENT_SQL),
+    "category_ngram_counts": (text.category_ngram_counts_report, text.CATEGORY_NGRAM_COUNTS_SQL),
+    "exclusive_ngram_counts": (text.exclusive_ngram_counts_report, text.EXCLUSIVE_NGRAM_COUNTS_SQL),
+    "tsv_report_round_trip": (text.tsv_report_round_trip_job, text.TSV_REPORT_ROUND_TRIP_SQL),
+    "labelled_points_export": (models.labelled_points_export_job, models.LABELLED_POINTS_EXPORT_SQL),
+    "class_shares": (models.class_shares_job, models.CLASS_SHARES_SQL),
+    "libsvm_round_trip": (models.libsvm_round_trip_job, models.LIBSVM_ROUND_TRIP_SQL),
+    "train_test_split": (models.train_test_split_job, models.TRAIN_TEST_SPLIT_SQL),
+    "balance_classes": (models.balance_classes_job, models.BALANCE_CLASSES_SQL),
+    "assign_folds": (forecast.assign_folds_job, forecast.ASSIGN_FOLDS_SQL),
 }
 
 
