@@ -10,6 +10,25 @@ from reviewlens.sources.tables import table_path
 from reviewlens.streaming import feed_stream as FS
 
 
+# Status of each raw line in DuckDB: a line is read when it is one JSON object;
+# type and entity id count only when they are JSON strings.
+INGEST_RAW_FEED_SQL = """
+WITH l AS (SELECT line_id, CASE WHEN json_valid(line) AND starts_with(trim(line), '{') AND ends_with(trim(line), '}')
+                                THEN CAST(line AS JSON) END AS j
+           FROM raw_lines),
+o AS (SELECT line_id, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM l),
+t AS (SELECT line_id, j, CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN j ->> '$.type' END AS type FROM o),
+k AS (SELECT *, CASE type WHEN 'review' THEN '$.review_id' WHEN 'business' THEN '$.business_id'
+                          WHEN 'checkin' THEN '$.business_id' WHEN 'user' THEN '$.user_id' WHEN 'tip' THEN '$.user_id' END AS key
+      FROM t)
+SELECT line_id, type,
+       CASE WHEN key IS NOT NULL AND json_type(j, key) = 'VARCHAR' THEN json_extract_string(j, key) END AS entity_id,
+       CASE WHEN j IS NULL OR type IS NULL THEN 'malformed'
+            WHEN type IN ('business', 'user', 'review', 'tip') THEN 'ok' ELSE 'unknown_type' END AS status
+FROM k
+"""
+
+
 def ingest_raw_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses the feed once, writes the four entity tables and the quarantine; returns line statuses."""
     t, out = open_job(spark, data_dir, "ingest_raw_feed")

@@ -135,6 +135,16 @@ SELECT business_id, {_MONTH} AS month, count(*) AS n_tips, count(DISTINCT user_i
 FROM tips WHERE ({_MONTH}) IS NOT NULL GROUP BY 1, 2
 """
 
+REVIEW_LENGTH_QUANTILES_BY_CITY_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, business_id, text FROM reviews),
+j AS (SELECT trim(b.city, {_STRIP}) AS city, length(r.text) AS len FROM r JOIN businesses b USING (business_id)
+      WHERE r.text IS NOT NULL AND b.city IS NOT NULL AND trim(b.city, {_STRIP}) <> ''),
+k AS (SELECT city, len, row_number() OVER (PARTITION BY city ORDER BY len) AS rk, count(*) OVER (PARTITION BY city) AS n FROM j)
+SELECT city, CAST(min(len) FILTER (WHERE rk >= ceil(0.5 * n)) AS DOUBLE) AS p50,
+       CAST(min(len) FILTER (WHERE rk >= ceil(0.9 * n)) AS DOUBLE) AS p90
+FROM k GROUP BY 1
+"""
+
 DEDUPE_REVIEWS_SQL = """
 SELECT DISTINCT ON (review_id) review_id, business_id, user_id, stars, date, text, votes, type FROM reviews
 """

@@ -139,6 +139,22 @@ SELECT polarity, gram, n, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 1000
 """
 
+COHORT_VOCABULARY_SQL = """
+WITH b AS (SELECT business_id FROM businesses WHERE coalesce(list_contains(categories, 'Restaurants'), false)
+           ORDER BY review_count DESC, business_id ASC LIMIT 1000),
+r AS (SELECT DISTINCT ON (review_id) review_id, stars, text FROM reviews
+      WHERE business_id IN (SELECT business_id FROM b) AND text IS NOT NULL),
+p AS (SELECT CASE WHEN stars >= 4 THEN 'good' WHEN stars <= 2 THEN 'bad' END AS polarity,
+             list_transform(string_split(text, ' '), lambda x: regexp_replace(x, '[^\\p{L}]', '', 'g')) AS t FROM r),
+c AS (SELECT polarity, word, count(*) AS n FROM (SELECT polarity, unnest(t) AS word FROM p WHERE polarity IS NOT NULL)
+      WHERE word <> '' GROUP BY 1, 2),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY polarity ORDER BY n DESC, word ASC) AS rk FROM c) WHERE rk <= 5000),
+x AS (SELECT * FROM s WHERE word NOT IN (SELECT a.word FROM s a JOIN s b2 ON a.word = b2.word AND a.polarity <> b2.polarity))
+SELECT polarity, word, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT polarity, word, n, row_number() OVER (PARTITION BY polarity ORDER BY n DESC, word ASC) AS rank FROM x)
+WHERE rank <= 500
+"""
+
 _SPACES_TOP_CTE = f"""
 r AS (SELECT DISTINCT ON (review_id) review_id, stars, text FROM reviews),
 p AS (SELECT CASE WHEN stars >= 4 THEN 'good' WHEN stars <= 2 THEN 'bad' END AS polarity, {_spaces('text')} AS t

@@ -6,6 +6,7 @@ import pytest
 
 from helpers import duckdb_rows, rows_of
 from reviewlens.plans import business_reports as business
+from reviewlens.plans import feed_jobs as feed
 from reviewlens.plans import forecast_jobs as forecast
 from reviewlens.plans import model_jobs as models
 from reviewlens.plans import review_reports as reviews
@@ -67,6 +68,11 @@ CASES = {
     "train_test_split": (models.train_test_split_job, models.TRAIN_TEST_SPLIT_SQL),
     "balance_classes": (models.balance_classes_job, models.BALANCE_CLASSES_SQL),
     "assign_folds": (forecast.assign_folds_job, forecast.ASSIGN_FOLDS_SQL),
+    "ingest_raw_feed": (feed.ingest_raw_feed_job, feed.INGEST_RAW_FEED_SQL),
+    "stream_ingest_raw_feed": (feed.stream_ingest_raw_feed_job, feed.INGEST_RAW_FEED_SQL),
+    "approx_review_length_quantiles_by_city": (
+        reviews.approx_review_length_quantiles_by_city_job, reviews.REVIEW_LENGTH_QUANTILES_BY_CITY_SQL),
+    "cohort_vocabulary": (text.cohort_vocabulary_job, text.COHORT_VOCABULARY_SQL),
 }
 
 
