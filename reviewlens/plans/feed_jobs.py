@@ -29,6 +29,43 @@ FROM k
 """
 
 
+# Routed review lines with string business and review ids, in DuckDB.
+_REVIEW_LINES_CTE = f"""
+s AS ({INGEST_RAW_FEED_SQL}),
+rv AS (SELECT s.line_id, CAST(r.received_at AS TIMESTAMP) AS received_at, CAST(r.line AS JSON) AS j
+       FROM s JOIN raw_lines r USING (line_id) WHERE s.status = 'ok' AND s.type = 'review'),
+ids AS (SELECT *, CASE WHEN json_type(j, '$.business_id') = 'VARCHAR' THEN j ->> '$.business_id' END AS business_id,
+               CASE WHEN json_type(j, '$.review_id') = 'VARCHAR' THEN j ->> '$.review_id' END AS review_id FROM rv)
+"""
+
+STREAM_BUSINESS_REVIEW_COUNTS_SQL = f"""
+WITH {_REVIEW_LINES_CTE}
+SELECT business_id, count(DISTINCT review_id) AS n_reviews, max(received_at) AS last_received
+FROM ids WHERE business_id IS NOT NULL AND review_id IS NOT NULL GROUP BY 1
+"""
+
+STREAM_MONTHLY_STAR_HISTOGRAM_SQL = f"""
+WITH {_REVIEW_LINES_CTE},
+v AS (SELECT line_id, business_id, review_id,
+             CASE WHEN json_type(j, '$.stars') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                       AND CAST(j -> '$.stars' AS DOUBLE) = floor(CAST(j -> '$.stars' AS DOUBLE))
+                  THEN CAST(CAST(j -> '$.stars' AS DOUBLE) AS INTEGER) END AS stars,
+             CASE WHEN json_type(j, '$.date') = 'VARCHAR' THEN j ->> '$.date' END AS date
+      FROM ids WHERE business_id IS NOT NULL AND review_id IS NOT NULL),
+d AS (SELECT DISTINCT ON (review_id) business_id, review_id, stars,
+             CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+                  THEN substr(date, 1, 7) END AS month
+      FROM v WHERE stars IS NOT NULL
+        AND regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+      ORDER BY review_id, line_id)
+SELECT business_id, month, count(*) AS total,
+       count(*) FILTER (WHERE stars = 5) AS star5, count(*) FILTER (WHERE stars = 4) AS star4,
+       count(*) FILTER (WHERE stars = 3) AS star3, count(*) FILTER (WHERE stars = 2) AS star2,
+       count(*) FILTER (WHERE stars NOT IN (2, 3, 4, 5)) AS star1
+FROM d GROUP BY 1, 2
+"""
+
+
 def ingest_raw_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses the feed once, writes the four entity tables and the quarantine; returns line statuses."""
     t, out = open_job(spark, data_dir, "ingest_raw_feed")

@@ -155,6 +155,31 @@ SELECT polarity, word, n, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 500
 """
 
+LEARNED_LEXICON_FEATURES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, stars, text FROM reviews),
+p AS (SELECT CASE WHEN stars >= 4 THEN 'good' WHEN stars <= 2 THEN 'bad' END AS polarity, {_words('text')} AS t
+      FROM r WHERE text IS NOT NULL),
+c AS (SELECT polarity, word, count(*) AS n FROM (SELECT polarity, unnest(t) AS word FROM p WHERE polarity IS NOT NULL)
+      GROUP BY 1, 2),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY polarity ORDER BY n DESC, word ASC) AS rk FROM c) WHERE rk <= 5000),
+x AS (SELECT * FROM s WHERE word NOT IN (SELECT a.word FROM s a JOIN s b2 ON a.word = b2.word AND a.polarity <> b2.polarity)),
+v AS (SELECT polarity, word FROM (
+        SELECT polarity, word, row_number() OVER (PARTITION BY polarity ORDER BY n DESC, word ASC) AS rank FROM x)
+      WHERE rank <= 500),
+words AS (SELECT list(word) FILTER (WHERE polarity = 'good') AS pw, list(word) FILTER (WHERE polarity = 'bad') AS nw FROM v),
+tk AS (SELECT review_id, stars, coalesce({_words('text')}, []) AS t FROM r),
+f AS (SELECT review_id, stars, t, pw, nw,
+        list_transform(range(1, len(t) + 1), lambda i: i >= 4 AND (list_contains({_NEGATORS_SQL}, t[i - 1])
+            OR list_contains({_NEGATORS_SQL}, t[i - 2]) OR list_contains({_NEGATORS_SQL}, t[i - 3]))) AS negated
+      FROM tk CROSS JOIN words)
+SELECT review_id, stars,
+  CAST(len(list_filter(range(1, len(t) + 1), lambda i: coalesce(list_contains(pw, t[i]), false) AND NOT negated[i])) AS INTEGER) AS pos,
+  CAST(len(list_filter(range(1, len(t) + 1), lambda i: coalesce(list_contains(pw, t[i]), false) AND negated[i]))
+     + len(list_filter(t, lambda x: coalesce(list_contains(nw, x), false))) AS INTEGER) AS neg,
+  CAST(len(t) AS INTEGER) AS total
+FROM f
+"""
+
 _SPACES_TOP_CTE = f"""
 r AS (SELECT DISTINCT ON (review_id) review_id, stars, text FROM reviews),
 p AS (SELECT CASE WHEN stars >= 4 THEN 'good' WHEN stars <= 2 THEN 'bad' END AS polarity, {_spaces('text')} AS t

@@ -73,6 +73,9 @@ CASES = {
     "approx_review_length_quantiles_by_city": (
         reviews.approx_review_length_quantiles_by_city_job, reviews.REVIEW_LENGTH_QUANTILES_BY_CITY_SQL),
     "cohort_vocabulary": (text.cohort_vocabulary_job, text.COHORT_VOCABULARY_SQL),
+    "learned_lexicon_features": (text.learned_lexicon_features_job, text.LEARNED_LEXICON_FEATURES_SQL),
+    "stream_business_review_counts": (feed.stream_business_review_counts_job, feed.STREAM_BUSINESS_REVIEW_COUNTS_SQL),
+    "stream_monthly_star_histogram": (feed.stream_monthly_star_histogram_job, feed.STREAM_MONTHLY_STAR_HISTOGRAM_SQL),
 }
 
 
