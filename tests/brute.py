@@ -1,4 +1,4 @@
-"""Plain-Python versions of the text rules, used as brute-force references in tests."""
+"""Plain-Python versions of the text rules, used as brute-force checks in tests."""
 
 from __future__ import annotations
 

@@ -39,7 +39,7 @@ def _raw(spark, lines, start=1):
     )
 
 
-def test_status_matches_reference(spark):
+def test_status_match_plain_python(spark):
     got = {r.line_id: (r.status, r.type, r.entity_id) for r in feed.feed_status(feed.parse_feed(_raw(spark, LINES))).collect()}
     assert got == {i + 1: brute.parse_line(line) for i, line in enumerate(LINES)}
 
@@ -58,13 +58,13 @@ def test_field_kinds_and_review_stars(spark):
     assert feed.quarantine_rows(parsed).count() == sum(1 for line in LINES if brute.parse_line(line)[0] != "ok")
 
 
-def test_real_feed_status_matches_reference(spark, odd_dir):
+def test_real_feed_status_match_plain_python(spark, odd_dir):
     lines = duckdb.sql(f"SELECT line_id, line FROM '{odd_dir}/raw_lines.parquet'").fetchall()
     got = {r.line_id: (r.status, r.type, r.entity_id) for r in feed.feed_status(feed.parse_feed(read_table(spark, odd_dir, "raw_lines"))).collect()}
     assert got == {i: brute.parse_line(line) for i, line in lines}
 
 
-def test_real_review_stars_match_reference(spark, odd_dir):
+def test_real_review_stars_match_plain_python(spark, odd_dir):
     lines = duckdb.sql(f"SELECT line FROM '{odd_dir}/raw_lines.parquet'").fetchall()
     want = {}
     for (line,) in lines:

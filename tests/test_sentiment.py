@@ -1,4 +1,4 @@
-"""Lexicon features, learned vocabularies and sentiment summaries against references."""
+"""Lexicon features, learned vocabularies and sentiment summaries against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ def test_hand_features_both_plans(spark, max_inline):
 
 
 @pytest.mark.parametrize("max_inline", [S.MAX_INLINE_LEXICON, 0])
-def test_features_match_reference(spark, odd_dir, max_inline):
+def test_features_match_plain_python(spark, odd_dir, max_inline):
     pos, neg = _lexicon(odd_dir)
     lexicon = load_lexicon(read_table(spark, odd_dir, "sentiment_words"))
     got = {r.review_id: (r.stars, r.pos, r.neg, r.total)
@@ -105,7 +105,7 @@ def _vocabulary(texts_by_side, mode, n_sample, n_words):
     return out
 
 
-def test_cohort_vocabulary_matches_reference(spark, sf001):
+def test_cohort_vocabulary_match_plain_python(spark, sf001):
     from reviewlens.plans.text_reports import cohort_vocabulary_job
 
     biz = duckdb.sql(
@@ -120,7 +120,7 @@ def test_cohort_vocabulary_matches_reference(spark, sf001):
     assert got == want
 
 
-def test_learned_lexicon_features_match_reference(spark, odd_dir):
+def test_learned_lexicon_features_match_plain_python(spark, odd_dir):
     from reviewlens.plans.text_reports import learned_lexicon_features_job
 
     rows = _reviews(odd_dir)

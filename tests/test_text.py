@@ -1,4 +1,4 @@
-"""Tokenizers, n-grams and n-gram reports against plain-Python references."""
+"""Tokenizers, n-grams and n-gram reports against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def odd_texts(spark):
 
 
 @pytest.mark.parametrize("mode", ["words", "spaces", "alpha"])
-def test_tokens_match_reference_on_odd_texts(odd_texts, mode):
+def test_tokens_match_plain_python_on_odd_texts(odd_texts, mode):
     got = {r.review_id: r.t for r in odd_texts.select("review_id", tokens("text", mode).alias("t")).collect()}
     for i, text in enumerate(ODD_TEXTS):
         assert got[f"r{i}"] == brute.tokens(text, mode), (mode, text)
@@ -69,7 +69,7 @@ def _clean(v):
     return None if v is None or (isinstance(v, float) and v != v) else v
 
 
-def test_tokenize_reviews_matches_reference(spark, odd_dir):
+def test_tokenize_reviews_match_plain_python(spark, odd_dir):
     from reviewlens.plans.text_reports import tokenize_reviews_job
 
     got = {r.review_id: r for r in tokenize_reviews_job(spark, odd_dir).collect()}
@@ -92,7 +92,7 @@ def _polarity_counts(data_dir, length, mode, keep=None):
     return counts
 
 
-def test_category_ngram_counts_match_reference(spark, sf001):
+def test_category_ngram_counts_match_plain_python(spark, sf001):
     from reviewlens.plans.text_reports import category_ngram_counts_report
 
     biz = duckdb.sql(f"SELECT business_id, categories FROM '{sf001}/businesses.parquet'").fetchall()
@@ -103,7 +103,7 @@ def test_category_ngram_counts_match_reference(spark, sf001):
     assert got == want
 
 
-def test_exclusive_ngram_counts_match_reference(spark, odd_dir):
+def test_exclusive_ngram_counts_match_plain_python(spark, odd_dir):
     from reviewlens.plans.text_reports import exclusive_ngram_counts_report
 
     counts = _polarity_counts(odd_dir, 1, "spaces")
