@@ -31,6 +31,8 @@ MENTION = (
     rf"|(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
     r")"
 )
+#: Stands in for a secret key of one's own, without which surrogates can be recomputed by anyone.
+DEFAULT_KEY = "change this key in production"
 #: Tries to find a free replacement. They run out only where a form has hardly any free values left.
 MOST_TRIES = 20
 
@@ -195,6 +197,6 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     return found.filter(F.coalesce(F.array_size("found"), F.lit(0)) == 0).select("doc.*").unionByName(marked)
 
 
-def private_data_replaced(spark: SparkSession, data_dir: str, key: str = "change this key in production") -> DataFrame:
+def private_data_replaced(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """All documents with personal data and secrets replaced."""
     return replace_private(spark.read.parquet(f"{data_dir}/documents.parquet"), key)
