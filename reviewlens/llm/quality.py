@@ -23,12 +23,12 @@ MOST_REPEATED = 0.5
 
 #: name: (share by which the rule votes, range that is good, range outside which it is bad); it abstains between.
 RULES = {
-    "word_length": (F.col("word_chars") / F.col("n_words"), (3.5, 7.0), (3.0, 10.0)),
-    "symbols": (F.col("n_symbols") / F.col("n_words"), (0.0, 0.02), (0.0, 0.1)),
-    "repeated_lines": (F.col("n_dup_lines") / F.col("n_lines"), (0.0, 0.1), (0.0, 0.35)),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), (0.0, 0.15), (0.0, 0.3)),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), (0.0, 0.15), (0.0, 0.4)),
-    "sentence_marks": (F.col("n_marks") / F.col("n_words"), (0.01, 0.4), (0.0, 0.8)),
+    "word_length": (F.try_divide(F.col("word_chars"), F.col("n_words")), (3.5, 7.0), (3.0, 10.0)),
+    "symbols": (F.try_divide(F.col("n_symbols"), F.col("n_words")), (0.0, 0.02), (0.0, 0.1)),
+    "repeated_lines": (F.try_divide(F.col("n_dup_lines"), F.col("n_lines")), (0.0, 0.1), (0.0, 0.35)),
+    "repeated_words": (F.try_divide(F.col("n_repeat_words"), F.col("n_words")), (0.0, 0.15), (0.0, 0.3)),
+    "capitals": (F.try_divide(F.col("n_capitals"), F.col("word_chars")), (0.0, 0.15), (0.0, 0.4)),
+    "sentence_marks": (F.try_divide(F.col("n_marks"), F.col("n_words")), (0.01, 0.4), (0.0, 0.8)),
 }
 
 

@@ -115,7 +115,7 @@ def classify(addresses: DataFrame) -> DataFrame:
     terms = spark.createDataFrame([([w], 1.0) for w in UNSAFE] + [(["home"], 0.0)], "words array<string>, label double")
     examples = addresses.select("words", F.coalesce(unsafe, F.lit(False)).cast("double").alias("label")).unionByName(terms)
     features = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="features")
-    model = NaiveBayes(predictionCol="blocked", rawPredictionCol="", probabilityCol="").fit(features.transform(examples))
+    model = NaiveBayes(smoothing=0.01, predictionCol="blocked", rawPredictionCol="", probabilityCol="").fit(features.transform(examples))
     scored = model.transform(features.transform(addresses))
     return scored.withColumn("blocked", (F.col("blocked") == 1.0) & (F.array_size("words") > 0)).drop("features")
 
