@@ -63,8 +63,9 @@ def common_buckets(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, total = WordHashes(), np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, (shingle_set(text, known) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
+            buckets = [(shingle_set(text, known) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for text in batch["text"]]
+            if buckets:
+                total += np.bincount(np.concatenate(buckets), minlength=total.size)
         full = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": full, "n": total[full]})
 
@@ -145,47 +146,43 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     text) and ``text``. A document without words has no links. A row without an id
     stands for no document: it gets the component of its equals, or null.
     """
-    described = saved(with_prefixes(docs, common_buckets(docs)))
-    classes = described.filter("n > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("prefix").alias("prefix")
-    )
-    classes = saved(classes.filter("rep is not null"))
-    member = classes.select("rep", "n", F.xxhash64("n", "prefix").alias("key"), "prefix")
-    groups = member.groupBy("key").agg(F.min("rep").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    places = groups.select("key", "head", "n", F.posexplode("prefix").alias("at", "element"))
-    meeting = places.groupBy("element").agg(F.min(F.struct("head", "n", "at")).alias("first"), F.max("head").alias("last"))
-    meeting = meeting.filter("first.head != last").select("element", "first")
-    met = saved(places.join(meeting, "element"))
+    described = saved(with_prefixes(docs, common_buckets(docs)).withColumn("key", F.xxhash64("n", "prefix")))
+    full = described.filter("n > 0 and doc_id is not null")
+    classes = full.groupBy("digest", "key").agg(F.min("doc_id").alias("rep"))
+    groups = full.groupBy("key", "n").agg(F.min("doc_id").alias("head"), F.first("prefix").alias("prefix"))
+    member = saved(classes.join(groups.select("key", "head"), "key").select("digest", "rep", "head"))
+    places = groups.select("head", "n", F.posexplode("prefix").alias("at", "element"))
+    meeting = places.groupBy("element").agg(F.min("head").alias("first"), F.max("head").alias("last")).filter("first < last")
+    met = saved(places.join(meeting.drop("last"), "element"))
 
     # One comparison for each element: with the first group that has it; and with the head of the own group.
-    to_first = met.select(
-        F.col("head").alias("a"), F.col("n").alias("a_n"), F.col("at").alias("a_at"),
-        F.col("first.head").alias("b"), F.col("first.n").alias("b_n"), F.col("first.at").alias("b_at"),
-    )
-    to_head = member.join(groups.select("key", "head"), "key").filter("rep != head").select(F.col("rep").alias("a"), F.col("head").alias("b"))
+    first = met.filter("head = first").select("element", F.col("n").alias("b_n"), F.col("at").alias("b_at"))
+    to_first = met.filter("head != first").join(first, "element").select(
+        F.col("head").alias("a"), F.col("n").alias("a_n"), F.col("at").alias("a_at"), F.col("first").alias("b"), "b_n", "b_at"
+    )
+    to_head = member.filter("rep != head").select(F.col("rep").alias("a"), F.col("head").alias("b"))
     links = saved(similar(enough_shared(to_first).unionByName(to_head), docs))
     joined = components(links)
 
     # The rest: members of groups that meet and are not connected yet. In each element's row of classes, those of
     # the most frequent component need no comparison among themselves.
-    labelled = member.select("rep", "key").join(joined.withColumnRenamed("id", "rep"), "rep", "left")
-    labelled = saved(labelled.select("rep", "key", F.coalesce("component", "rep").alias("component")))
-    rows = met.select("key", "element", "n", "at").join(labelled, "key")
+    labelled = member.join(joined.withColumnRenamed("id", "rep"), "rep", "left")
+    labelled = saved(labelled.select("rep", "head", F.coalesce("component", "rep").alias("component")))
+    rows = met.select("head", "element", "n", "at").join(labelled, "head")
     per = rows.groupBy("element", "component").agg(F.count("*").alias("size"))
-    most = per.groupBy("element").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("kinds"))
-    rows = saved(rows.join(most.filter("kinds > 1"), "element"))
+    most = per.groupBy("element").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("kinds"))
+    rows = saved(rows.join(most.filter("kinds > 1").drop("kinds"), "element"))
     a, b = (rows.select("element", "main", *[F.col(c).alias(f"{x}_{c}") for c in ("rep", "n", "at", "component")]) for x in "ab")
     pairs = a.filter("a_component != main").join(b.drop("main"), "element")
     pairs = pairs.filter("a_component != b_component and (b_component = main or a_rep < b_rep)")
     # Groups are equal in prefix, not in their members' other elements, so members are compared one by one.
     rest = enough_shared(pairs.select(F.col("a_rep").alias("a"), F.col("b_rep").alias("b"), "a_n", "b_n", "a_at", "b_at"))
-    within = labelled.join(groups.select("key", "head"), "key").join(
-        labelled.select("key", F.col("rep").alias("other"), F.col("component").alias("other_component")), "key"
-    ).filter("rep != head and rep < other and component != other_component")
+    others = labelled.select("head", F.col("rep").alias("other"), F.col("component").alias("other_component"))
+    within = labelled.join(others, "head").filter("rep != head and rep < other and component != other_component")
     more = similar(rest.unionByName(within.select(F.col("rep").alias("a"), F.col("other").alias("b"))).distinct(), docs)
     final = components(links.unionByName(more))
 
-    of_class = classes.select("digest", "rep").join(final.withColumnRenamed("id", "rep"), "rep", "left")
+    of_class = member.select("digest", "rep").join(final.withColumnRenamed("id", "rep"), "rep", "left")
     of_class = saved(of_class.select("digest", F.coalesce("component", "rep").alias("component")))
     return described.join(of_class, "digest", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
