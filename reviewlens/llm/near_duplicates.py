@@ -77,10 +77,14 @@ def common_buckets(texts: DataFrame) -> np.ndarray:
 
 
 def with_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``doc_id`` with ``n`` (set size), ``digest`` (of the set) and ``prefix`` (its first elements) of each text."""
+    """``doc_id`` with ``n`` (set size), ``digest``, ``prefix`` (first elements) and ``short`` of each text's set.
+
+    ``short`` has the first 16 bits of each element. Equal elements have equal bits, so two
+    sets have no more in common than these, at a quarter of the size.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
-    @F.pandas_udf("n int, digest binary, prefix array<long>")
+    @F.pandas_udf("n int, digest binary, prefix array<long>, short binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
@@ -89,37 +93,59 @@ def with_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 s = shingle_set(text, known)
                 late = shared.value[(s >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
                 length = s.size - -(-PERCENT * s.size // 100) + 1 if s.size else 0
-                rows.append((s.size, xxhash.xxh3_128_digest(s.tobytes()), np.concatenate([s[~late], s[late]])[:length].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "digest", "prefix"])
+                prefix = np.concatenate([s[~late], s[late]])[:length].view(np.int64)
+                rows.append((s.size, xxhash.xxh3_128_digest(s.tobytes()), prefix, (s >> np.uint64(48)).astype(np.uint16).tobytes()))
+            yield pd.DataFrame(rows, columns=["n", "digest", "prefix", "short"])
 
-    return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.n", "s.digest", "s.prefix")
+    return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*")
 
 
-def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (document ids ``a`` and ``b``) whose whole shingle sets are similar enough."""
-    pairs = saved(pairs)
+def common_values(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two sorted arrays have in common, repeated ones as often as both have them."""
+    (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    return int(np.minimum(n[i], m[j]).sum())
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = WordHashes()
-        for batch in batches:
-            yield pd.Series([shingle_set(text, known).tobytes() for text in batch], dtype=object)
+
+def overlapping(pairs: DataFrame, sets: DataFrame, kind: type) -> DataFrame:
+    """Those of ``pairs`` (``a`` and ``b``) for which the values in column ``set`` of their ``doc_id`` overlap enough."""
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         def check(x: bytes, y: bytes) -> bool:
-            a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.intersect1d(a, b, assume_unique=True).size
+            a, b = np.frombuffer(x, kind), np.frombuffer(y, kind)
+            both = common_values(a, b)
             return 100 * both >= PERCENT * (a.size + b.size - both)
 
         return pd.Series([check(x, y) for x, y in zip(left, right)], dtype=bool)
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", packed("text").alias("set")))
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("set").alias(f"{c}_set")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").filter(alike("a_set", "b_set")).select("a", "b")
 
 
+def similar(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (document ids ``a`` and ``b``) whose whole shingle sets are similar enough.
+
+    The short sets rule most others out, so that few texts are read again.
+    """
+
+    @F.pandas_udf("binary")
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordHashes()
+        for batch in batches:
+            yield pd.Series([shingle_set(text, known).tobytes() for text in batch], dtype=object)
+
+    def of_pairs(some: DataFrame, rows: DataFrame) -> DataFrame:
+        ids = saved(some.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        return rows.join(ids, "doc_id").dropDuplicates(["doc_id"])
+
+    pairs = saved(pairs)
+    short = saved(of_pairs(pairs, described.select("doc_id", F.col("short").alias("set"))))
+    likely = saved(overlapping(pairs, short, np.uint16))
+    texts = of_pairs(likely, docs.select("doc_id", "text"))
+    return overlapping(likely, saved(texts.select("doc_id", packed("text").alias("set"))), np.uint64)
+
+
 def enough_shared(pairs: DataFrame) -> DataFrame:
     """Drops pairs that cannot be similar by their sizes and by what their prefixes share.
 
@@ -161,7 +187,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         F.col("head").alias("a"), F.col("n").alias("a_n"), F.col("at").alias("a_at"), F.col("first").alias("b"), "b_n", "b_at"
     )
     to_head = member.filter("rep != head").select(F.col("rep").alias("a"), F.col("head").alias("b"))
-    links = saved(similar(enough_shared(to_first).unionByName(to_head), docs))
+    links = saved(similar(enough_shared(to_first).unionByName(to_head), described, docs))
     joined = components(links)
 
     # The rest: members of groups that meet and are not connected yet. In each element's row of classes, those of
@@ -179,7 +205,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     rest = enough_shared(pairs.select(F.col("a_rep").alias("a"), F.col("b_rep").alias("b"), "a_n", "b_n", "a_at", "b_at"))
     others = labelled.select("head", F.col("rep").alias("other"), F.col("component").alias("other_component"))
     within = labelled.join(others, "head").filter("rep != head and rep < other and component != other_component")
-    more = similar(rest.unionByName(within.select(F.col("rep").alias("a"), F.col("other").alias("b"))).distinct(), docs)
+    more = similar(rest.unionByName(within.select(F.col("rep").alias("a"), F.col("other").alias("b"))).distinct(), described, docs)
     final = components(links.unionByName(more))
 
     of_class = member.select("digest", "rep").join(final.withColumnRenamed("id", "rep"), "rep", "left")
