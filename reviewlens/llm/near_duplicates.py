@@ -136,8 +136,11 @@ def similar(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFram
             yield pd.Series([shingle_set(text, known).tobytes() for text in batch], dtype=object)
 
     def of_pairs(some: DataFrame, rows: DataFrame) -> DataFrame:
+        # At most a million buckets of ids are broadcast, so that most other rows are dropped before any is moved.
+        bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)).alias("bucket")
         ids = saved(some.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        return rows.join(ids, "doc_id").dropDuplicates(["doc_id"])
+        near = rows.withColumn("bucket", bucket).join(F.broadcast(ids.select(bucket).distinct()), "bucket", "left_semi")
+        return near.drop("bucket").join(ids, "doc_id").dropDuplicates(["doc_id"])
 
     pairs = saved(pairs)
     short = saved(of_pairs(pairs, described.select("doc_id", F.col("short").alias("set"))))

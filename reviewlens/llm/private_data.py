@@ -34,7 +34,7 @@ MENTION = (
 #: Stands in for a secret key of one's own, without which surrogates can be recomputed by anyone.
 DEFAULT_KEY = "change this key in production"
 #: Tries to find a free replacement. They run out only where a form has hardly any free values left.
-MOST_TRIES = 20
+MOST_TRIES = 50
 
 
 def kind_of(mention: Column) -> Column:

@@ -21,14 +21,15 @@ LEAST_WORDS = 50
 #: A text fails when more than this share of its words lies in repeated 3-word windows.
 MOST_REPEATED = 0.5
 
-#: name: (share by which the rule votes, range that is good, range outside which it is bad); it abstains between.
+#: name: two counts whose quotient the rule looks at, the range that is good and that outside which it is bad;
+#: between them it abstains.
 RULES = {
-    "word_length": (F.try_divide(F.col("word_chars"), F.col("n_words")), (3.5, 7.0), (3.0, 10.0)),
-    "symbols": (F.try_divide(F.col("n_symbols"), F.col("n_words")), (0.0, 0.02), (0.0, 0.1)),
-    "repeated_lines": (F.try_divide(F.col("n_dup_lines"), F.col("n_lines")), (0.0, 0.1), (0.0, 0.35)),
-    "repeated_words": (F.try_divide(F.col("n_repeat_words"), F.col("n_words")), (0.0, 0.15), (0.0, 0.3)),
-    "capitals": (F.try_divide(F.col("n_capitals"), F.col("word_chars")), (0.0, 0.15), (0.0, 0.4)),
-    "sentence_marks": (F.try_divide(F.col("n_marks"), F.col("n_words")), (0.01, 0.4), (0.0, 0.8)),
+    "word_length": ("word_chars", "n_words", (3.5, 7.0), (3.0, 10.0)),
+    "symbols": ("n_symbols", "n_words", (0.0, 0.02), (0.0, 0.1)),
+    "repeated_lines": ("n_dup_lines", "n_lines", (0.0, 0.1), (0.0, 0.35)),
+    "repeated_words": ("n_repeat_words", "n_words", (0.0, 0.15), (0.0, 0.3)),
+    "capitals": ("n_capitals", "word_chars", (0.0, 0.15), (0.0, 0.4)),
+    "sentence_marks": ("n_marks", "n_words", (0.01, 0.4), (0.0, 0.8)),
 }
 
 
@@ -115,7 +116,8 @@ def signals(docs: DataFrame) -> DataFrame:
 
 def vote(rule: str) -> Column:
     """1 for good, -1 for bad, 0 for an abstention; a text without words gets no vote."""
-    share, good, fair = RULES[rule]
+    part, whole, good, fair = RULES[rule]
+    share = F.try_divide(part, whole)
     return F.when(share.between(*good), 1).when(~share.between(*fair), -1).otherwise(0)
 
 
