@@ -76,7 +76,7 @@ def ngrams(tok: Column | str, length: int) -> Column:
     t = _col(tok)
     if length == 1:
         return t
-    n_grams = F.size(t) - F.lit(length - 1)
+    n_grams = F.array_size(t) - F.lit(length - 1)
     return F.when(
         n_grams >= 1,
         F.transform(F.sequence(F.lit(1), n_grams), lambda i: F.array_join(F.slice(t, i, length), " ")),
@@ -86,7 +86,7 @@ def ngrams(tok: Column | str, length: int) -> Column:
 def ngram_count(tok: Column | str, length: int) -> Column:
     """Number of n-grams in a token array: ``max(0, size - length + 1)``; 0 for null."""
     t = _col(tok)
-    return F.greatest(F.coalesce(F.size(t), F.lit(0)) - F.lit(length - 1), F.lit(0)).cast("long")
+    return F.greatest(F.coalesce(F.array_size(t), F.lit(0)) - F.lit(length - 1), F.lit(0)).cast("long")
 
 
 def char_length(c: Column | str) -> Column:

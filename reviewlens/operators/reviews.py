@@ -186,7 +186,7 @@ def city_category_rating_summary(businesses: DataFrame, reviews: DataFrame) -> D
     located = businesses.select(
         "business_id", strip_ascii("city").alias("city"), "stars",
         F.array_distinct(F.filter("categories", lambda c: c.isNotNull())).alias("cats"),
-    ).where(F.col("city").isNotNull() & (F.col("city") != "") & (F.size("cats") > 0))
+    ).where(F.col("city").isNotNull() & (F.col("city") != "") & (F.array_size("cats") > 0))
     rated = (
         distinct_reviews(reviews, ["business_id", "stars"])
         .where(F.col("stars").between(1, 5))
@@ -231,7 +231,7 @@ def entity_quality_audit(reviews: DataFrame, tips: DataFrame, businesses: DataFr
     stripped = strip_ascii("city")
     business_checks = businesses.agg(
         F.count_if(F.col("city").isNull() | (stripped == "")).alias("blank_city"),
-        F.count_if(F.coalesce(F.size("categories"), F.lit(0)) == 0).alias("no_category"),
+        F.count_if(F.coalesce(F.array_size("categories"), F.lit(0)) == 0).alias("no_category"),
     )
     checks = [
         ("review_rows", rows, "review_rows"),

@@ -38,10 +38,10 @@ def score_tokens_inline(t: Column, positive: list[str], negative: list[str]) ->
     def is_neg(w: Column) -> Column:
         return w.isin(*negative) if negative else F.lit(False)
 
-    pos = F.size(F.filter(t, lambda w, i: is_pos(w) & ~_negated(t, i)))
-    flipped = F.size(F.filter(t, lambda w, i: is_pos(w) & _negated(t, i)))
-    neg = flipped + F.size(F.filter(t, lambda w: is_neg(w)))
-    total = F.size(t)
+    pos = F.array_size(F.filter(t, lambda w, i: is_pos(w) & ~_negated(t, i)))
+    flipped = F.array_size(F.filter(t, lambda w, i: is_pos(w) & _negated(t, i)))
+    neg = flipped + F.array_size(F.filter(t, lambda w: is_neg(w)))
+    total = F.array_size(t)
     zero = F.lit(0)
     return (
         F.coalesce(pos, zero).cast("int"),

@@ -98,7 +98,7 @@ def user_activity_profile(reviewers: DataFrame, reviews: DataFrame, tips: DataFr
     tip_stats = tips.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_tips"))
     elite = reviewers.select(
         "user_id",
-        F.coalesce(F.size(F.array_distinct(F.filter("elite", lambda y: y.isNotNull()))), F.lit(0)).alias("n_elite_years"),
+        F.coalesce(F.array_size(F.array_distinct(F.filter("elite", lambda y: y.isNotNull()))), F.lit(0)).alias("n_elite_years"),
     )
     home = user_home_city(reviews, businesses).select("user_id", F.col("city").alias("home_city"))
     joined = (
