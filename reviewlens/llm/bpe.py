@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -94,35 +95,38 @@ class Fragments(dict):
         return packed
 
 
-def _encoder(shared) -> Callable:
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        boundaries, known = Boundaries(token_bytes(shared.value)), Fragments(shared.value)
+def text_to_ids(tokenizer_json: str) -> Callable[[str | None], bytes]:
+    """A function from a text to its packed ids."""
+    boundaries, known = Boundaries(token_bytes(tokenizer_json)), Fragments(tokenizer_json)
 
-        def ids(text: str | None) -> bytes:
-            data = (text or "").encode()
-            cuts = boundaries.cuts(data)
-            return b"".join([known[data[a:b]] for a, b in zip(cuts, cuts[1:]) if a < b])
+    def ids(text: str | None) -> bytes:
+        data = (text or "").encode()
+        cuts = boundaries.cuts(data)
+        return b"".join([known[data[a:b]] for a, b in zip(cuts, cuts[1:]) if a < b])
 
-        for texts in batches:
-            yield pd.Series([ids(t) for t in texts], dtype=object)
+    return ids
 
-    return encode
 
+def ids_to_text(tokenizer_json: str) -> Callable[[bytes | None], str]:
+    """A function from packed ids to their text."""
+    table = token_bytes(tokenizer_json)
 
-def _decoder(shared) -> Callable:
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = token_bytes(shared.value)
+    def text(packed: bytes | None) -> str:
+        ids = np.frombuffer(packed or b"", "<u4").tolist()
+        return b"".join([table.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
-        def text(packed: bytes | None) -> str:
-            ids = np.frombuffer(packed or b"", "<u4").tolist()
-            return b"".join([table.get(i, b"") for i in ids]).decode("utf-8", "replace")
+    return text
 
+
+def _mapped(shared, make: Callable, kind: str) -> Callable:
+    """A column function that applies what ``make`` returns for the shared tokenizer to each value."""
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        convert = make(shared.value)
         for batch in batches:
-            yield pd.Series([text(p) for p in batch], dtype=object)
+            yield pd.Series([convert(value) for value in batch], dtype=object)
 
-    return decode
+    return F.pandas_udf(run, kind)
 
 
 def read_tokenizer(path: str) -> str:
@@ -139,13 +143,13 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
     already called ``ids`` is replaced; all others are kept as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    return docs.withColumn(ids, _encoder(shared)(F.col(text)))
+    return docs.withColumn(ids, _mapped(shared, text_to_ids, "binary")(F.col(text)))
 
 
 def decode(encoded: DataFrame, tokenizer_json: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``encoded`` with the text of the packed ids in column ``text``; ids outside the vocabulary give nothing."""
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
-    return encoded.withColumn(text, _decoder(shared)(F.col(ids)))
+    return encoded.withColumn(text, _mapped(shared, ids_to_text, "string")(F.col(ids)))
 
 
 def default_tokenizer(path: str | None = None) -> str:
@@ -155,11 +159,17 @@ def default_tokenizer(path: str | None = None) -> str:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's token count with digests of its ids and of the text decoded from them."""
-    tokenizer = default_tokenizer(tokenizer_path)
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, tokenizer), tokenizer).select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    shared = spark.sparkContext.broadcast(default_tokenizer(tokenizer_path))
+
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode_one, decode_one = text_to_ids(shared.value), ids_to_text(shared.value)
+        for batch in batches:
+            rows = []
+            for text in batch:  # one text at a time, so that neither ids nor decoded texts pile up
+                ids = encode_one(text)
+                rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decode_one(ids).encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    digest = F.pandas_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return docs.select("doc_id", digest("text").alias("d")).select("doc_id", "d.*")
