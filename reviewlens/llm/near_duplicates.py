@@ -12,7 +12,7 @@ cluster of near copies there are hardly any.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ WORDS = 5
 #: Two documents are linked when the intersection is at least this many hundredths of the union.
 PERCENT = 80
 #: Bits of a shingle's hash by which shingles are counted to find the common ones.
-BUCKET_BITS = 18
+BUCKET_BITS = 22
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -53,11 +53,12 @@ def shingle_set(text: str | None, known: WordHashes) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
-def common_buckets(texts: DataFrame) -> np.ndarray:
-    """For each bucket of hashes whether it holds over twice the mean number of shingles of all texts.
+def commonness(texts: DataFrame) -> np.ndarray:
+    """A level from 0 for each bucket of hashes, higher for shingles that many documents share.
 
-    The result has a fixed size. It only serves to put shingles that many documents
-    share at the end of the common order, and any order gives right results.
+    The result has a fixed size. A task reports only the buckets that stand out among its
+    own texts. The levels only serve to put common shingles at the end of the common
+    order, and any order gives right results.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,74 +67,86 @@ def common_buckets(texts: DataFrame) -> np.ndarray:
             buckets = [(shingle_set(text, known) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for text in batch["text"]]
             if buckets:
                 total += np.bincount(np.concatenate(buckets), minlength=total.size)
-        full = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": full, "n": total[full]})
+        high = np.flatnonzero(total > 2 * total.mean() + 8)
+        yield pd.DataFrame({"bucket": high, "n": total[high]})
 
-    counts = saved(texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")))
-    mean = (counts.agg(F.sum("n")).first()[0] or 0) / (1 << BUCKET_BITS)
-    common = np.zeros(1 << BUCKET_BITS, bool)
-    common[[r.bucket for r in counts.filter(F.col("n") > 2 * mean + 8).select("bucket").collect()]] = True
-    return common
+    found = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(1 << BUCKET_BITS, np.uint8)
+    levels[found["bucket"].to_numpy()] = np.log2(found["n"].to_numpy()).astype(np.uint8)
+    return levels
 
 
-def with_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``doc_id`` with ``n`` (set size), ``digest``, ``prefix`` (first elements) and ``short`` of each text's set.
+def parity_marks(s: np.ndarray) -> bytes:
+    """A bit for each value of the elements' low bits: whether an odd number of them has it.
 
-    ``short`` has the first 16 bits of each element. Equal elements have equal bits, so two
-    sets have no more in common than these, at a quarter of the size.
+    There are about as many bits as elements. Each bit in which two sets differ stands for at
+    least one element that only one of them has.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    n_bits = max(64, 1 << int(s.size - 1).bit_length()) if s.size else 64
+    counts = np.bincount((s & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
-    @F.pandas_udf("n int, digest binary, prefix array<long>, short binary")
+
+def differing_marks(x: bytes, y: bytes) -> int:
+    """In how many bits two sets' marks differ, the longer marks folded to the shorter ones' length."""
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, a.size))).sum())
+
+
+def may_be_similar(x: bytes, y: bytes, x_size: int, y_size: int) -> bool:
+    """False only if the marks prove that the sets have too many elements that the other lacks."""
+    return (100 + PERCENT) * differing_marks(x, y) <= (100 - PERCENT) * (x_size + y_size)
+
+
+def are_similar(x: bytes, y: bytes, x_size: int, y_size: int) -> bool:
+    """Whether two sets of 64-bit elements overlap enough."""
+    both = np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True).size
+    return 100 * both >= PERCENT * (x_size + y_size - both)
+
+
+def with_prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``doc_id`` with ``n`` (set size), ``digest``, ``prefix`` (first elements) and ``marks`` of each text's set."""
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
+
+    @F.pandas_udf("n int, digest binary, prefix array<long>, marks binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
             rows = []
             for text in batch:
                 s = shingle_set(text, known)
-                late = shared.value[(s >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
+                order = np.argsort(shared.value[(s >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)], kind="stable")
                 length = s.size - -(-PERCENT * s.size // 100) + 1 if s.size else 0
-                prefix = np.concatenate([s[~late], s[late]])[:length].view(np.int64)
-                rows.append((s.size, xxhash.xxh3_128_digest(s.tobytes()), prefix, (s >> np.uint64(48)).astype(np.uint16).tobytes()))
-            yield pd.DataFrame(rows, columns=["n", "digest", "prefix", "short"])
+                prefix = s[order[:length]].view(np.int64)
+                rows.append((s.size, xxhash.xxh3_128_digest(s.tobytes()), prefix, parity_marks(s)))
+            yield pd.DataFrame(rows, columns=["n", "digest", "prefix", "marks"])
 
     return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*")
 
 
-def common_values(a: np.ndarray, b: np.ndarray) -> int:
-    """How many values two sorted arrays have in common, repeated ones as often as both have them."""
-    (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    return int(np.minimum(n[i], m[j]).sum())
-
-
-def overlapping(pairs: DataFrame, sets: DataFrame, kind: type) -> DataFrame:
-    """Those of ``pairs`` (``a`` and ``b``) for which the values in column ``set`` of their ``doc_id`` overlap enough."""
+def passing(pairs: DataFrame, sets: DataFrame, test: Callable[[bytes, bytes, int, int], bool]) -> DataFrame:
+    """Those of ``pairs`` (``a`` and ``b``) whose ``set`` and ``n`` in ``sets``, by ``doc_id``, pass the test."""
 
     @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        def check(x: bytes, y: bytes) -> bool:
-            a, b = np.frombuffer(x, kind), np.frombuffer(y, kind)
-            both = common_values(a, b)
-            return 100 * both >= PERCENT * (a.size + b.size - both)
+    def passes(x: pd.Series, y: pd.Series, x_size: pd.Series, y_size: pd.Series) -> pd.Series:
+        return pd.Series([test(*row) for row in zip(x, y, x_size, y_size)], dtype=bool)
 
-        return pd.Series([check(x, y) for x, y in zip(left, right)], dtype=bool)
-
-    left, right = (sets.select(F.col("doc_id").alias(c), F.col("set").alias(f"{c}_set")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").filter(alike("a_set", "b_set")).select("a", "b")
+    left, right = (sets.select(F.col("doc_id").alias(c), F.col("set").alias(f"{c}_set"), F.col("n").alias(f"{c}_n")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").filter(passes("a_set", "b_set", "a_n", "b_n")).select("a", "b")
 
 
 def similar(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (document ids ``a`` and ``b``) whose whole shingle sets are similar enough.
 
-    The short sets rule most others out, so that few texts are read again.
+    The marks rule most others out, so that few texts are read again.
     """
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("n int, set binary")
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            yield pd.Series([shingle_set(text, known).tobytes() for text in batch], dtype=object)
+            sets = [shingle_set(text, known) for text in batch]
+            yield pd.DataFrame([(s.size, s.tobytes()) for s in sets], columns=["n", "set"])
 
     def of_pairs(some: DataFrame, rows: DataFrame) -> DataFrame:
         # At most a million buckets of ids are broadcast, so that most other rows are dropped before any is moved.
@@ -143,10 +156,10 @@ def similar(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFram
         return near.drop("bucket").join(ids, "doc_id").dropDuplicates(["doc_id"])
 
     pairs = saved(pairs)
-    short = saved(of_pairs(pairs, described.select("doc_id", F.col("short").alias("set"))))
-    likely = saved(overlapping(pairs, short, np.uint16))
+    marks = of_pairs(pairs, described.select("doc_id", "n", F.col("marks").alias("set")))
+    likely = saved(passing(pairs, saved(marks), may_be_similar))
     texts = of_pairs(likely, docs.select("doc_id", "text"))
-    return overlapping(likely, saved(texts.select("doc_id", packed("text").alias("set"))), np.uint64)
+    return passing(likely, saved(texts.select("doc_id", whole("text").alias("s")).select("doc_id", "s.*")), are_similar)
 
 
 def enough_shared(pairs: DataFrame) -> DataFrame:
@@ -168,6 +181,20 @@ def enough_shared(pairs: DataFrame) -> DataFrame:
     )
 
 
+def unconnected(rows: DataFrame, by: str) -> DataFrame:
+    """Pairs of ``rows`` with equal ``by`` that lie in different components, each column as ``a_`` and ``b_``.
+
+    ``rows`` has ``rep`` and ``component``. Those of the most frequent component need no
+    comparison among themselves, so they are only paired with the others.
+    """
+    sizes = rows.groupBy(by, "component").agg(F.count("*").alias("size"))
+    most = sizes.groupBy(by).agg(F.max_by("component", "size").alias("main"), F.count("*").alias("kinds"))
+    rows = saved(rows.join(most.filter("kinds > 1").drop("kinds"), by))
+    a, b = (rows.select(by, "main", *[F.col(c).alias(f"{x}_{c}") for c in rows.columns if c not in (by, "main")]) for x in "ab")
+    pairs = a.filter("a_component != main").join(b.drop("main"), by)
+    return pairs.filter("a_component != b_component and (b_component = main or a_rep < b_rep)")
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id it is linked with, directly or not) of each row.
 
@@ -175,7 +202,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     text) and ``text``. A document without words has no links. A row without an id
     stands for no document: it gets the component of its equals, or null.
     """
-    described = saved(with_prefixes(docs, common_buckets(docs)).withColumn("key", F.xxhash64("n", "prefix")))
+    described = saved(with_prefixes(docs, commonness(docs)).withColumn("key", F.xxhash64("n", "prefix")))
     full = described.filter("n > 0 and doc_id is not null")
     classes = full.groupBy("digest", "key").agg(F.min("doc_id").alias("rep"))
     groups = full.groupBy("key", "n").agg(F.min("doc_id").alias("head"), F.first("prefix").alias("prefix"))
@@ -193,22 +220,15 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     links = saved(similar(enough_shared(to_first).unionByName(to_head), described, docs))
     joined = components(links)
 
-    # The rest: members of groups that meet and are not connected yet. In each element's row of classes, those of
-    # the most frequent component need no comparison among themselves.
+    # The rest: classes that share an element or a group and are not connected yet. Groups are
+    # equal in prefix, not in their members' other elements, so members are compared one by one.
     labelled = member.join(joined.withColumnRenamed("id", "rep"), "rep", "left")
     labelled = saved(labelled.select("rep", "head", F.coalesce("component", "rep").alias("component")))
-    rows = met.select("head", "element", "n", "at").join(labelled, "head")
-    per = rows.groupBy("element", "component").agg(F.count("*").alias("size"))
-    most = per.groupBy("element").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("kinds"))
-    rows = saved(rows.join(most.filter("kinds > 1").drop("kinds"), "element"))
-    a, b = (rows.select("element", "main", *[F.col(c).alias(f"{x}_{c}") for c in ("rep", "n", "at", "component")]) for x in "ab")
-    pairs = a.filter("a_component != main").join(b.drop("main"), "element")
-    pairs = pairs.filter("a_component != b_component and (b_component = main or a_rep < b_rep)")
-    # Groups are equal in prefix, not in their members' other elements, so members are compared one by one.
-    rest = enough_shared(pairs.select(F.col("a_rep").alias("a"), F.col("b_rep").alias("b"), "a_n", "b_n", "a_at", "b_at"))
-    others = labelled.select("head", F.col("rep").alias("other"), F.col("component").alias("other_component"))
-    within = labelled.join(others, "head").filter("rep != head and rep < other and component != other_component")
-    more = similar(rest.unionByName(within.select(F.col("rep").alias("a"), F.col("other").alias("b"))).distinct(), described, docs)
+    ends = [F.col("a_rep").alias("a"), F.col("b_rep").alias("b")]
+    between = unconnected(met.select("head", "element", "n", "at").join(labelled, "head").drop("head"), "element")
+    rest = enough_shared(between.select(*ends, "a_n", "b_n", "a_at", "b_at"))
+    within = unconnected(labelled, "head").select(*ends)
+    more = similar(rest.unionByName(within).distinct(), described, docs)
     final = components(links.unionByName(more))
 
     of_class = member.select("digest", "rep").join(final.withColumnRenamed("id", "rep"), "rep", "left")
