@@ -61,7 +61,7 @@ def tokens(c: Column | str, mode: str = "words") -> Column:
         cleaned = F.lower(F.translate(text, ALL_PUNCTUATION, ""))
         return F.split(cleaned, " ", -1)
     if mode == "alpha":
-        return F.transform(F.split(text, " ", -1), lambda p: F.regexp_replace(p, r"\P{L}", ""))
+        return F.split(F.regexp_replace(text, r"[^\p{L} ]+", ""), " ", -1)
     raise ValueError(f"unknown token mode {mode!r}; expected one of {TOKEN_MODES}")
 
 

@@ -2,13 +2,14 @@
 
 Models are ``pyspark.ml`` pipelines (feature assembly plus estimator), so a
 saved model scores a new table with one ``transform``. The three features are
-small counts, so many reviews share a feature vector: training rows are first
-folded to distinct ``(label, features)`` with a weight, which gives the same
-weighted loss as the repeated rows and shrinks every pass of the iterative
-fits. The folded data is persisted because the estimators pass over it many
-times; tree ensembles also checkpoint their internal state into the session's
-checkpoint folder, so a lost executor costs a recomputation from the last
-checkpoint, not the whole fit.
+small counts, so many reviews share a feature vector: for boosted trees and the
+linear SVM, training rows are first folded to distinct ``(label, features)`` with
+a weight, which gives the same weighted loss as the repeated rows and shrinks
+every pass of the iterative fits. A random forest draws its rows at random for
+each tree, so it is trained on the reviews themselves. The training data is
+persisted because the estimators pass over it many times; boosted trees also
+checkpoint their internal state into the session's checkpoint folder, so a lost
+executor costs a recomputation from the last checkpoint, not the whole fit.
 """
 
 from __future__ import annotations
@@ -33,26 +34,23 @@ def _pipeline(estimator, features: Sequence[str] = FEATURES) -> Pipeline:
 WEIGHT = "weight"
 
 
-def fold_training_rows(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Distinct ``(label, features)`` rows with ``weight``, the number of rows folded into each."""
-    cols = [F.col("label").cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in features]]
-    return train.select(*cols).groupBy("label", *features).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+def training_rows(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """``label`` and features of each row as doubles."""
+    return train.select(*[F.col(c).cast("double").alias(c) for c in ("label", *features)])
 
 
-# Folded rows per partition of the training data: three doubles and a weight
-# each, so a partition stays near 40 MB while every optimiser pass runs as few
-# tasks as the data allows.
-ROWS_PER_PARTITION = 1_000_000
+def fold_training_rows(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Distinct ``(label, features)`` rows with ``weight``, the number of rows folded into each."""
+    return training_rows(train, features).groupBy("label", *features).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
 
 
-def _prepare(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Folded, persisted training rows in partitions sized by their count."""
-    folded = fold_training_rows(train, features).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = max(1, -(-folded.count() // ROWS_PER_PARTITION))
-    data = folded.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
-    folded.unpersist()
-    return data
+def _fit(estimator, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Fits on ``rows``, kept for the many passes and spread over all of the cluster's cores."""
+    data = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _pipeline(estimator, features).fit(data)
+    finally:
+        data.unpersist()
 
 
 def train_random_forest(
@@ -61,13 +59,9 @@ def train_random_forest(
     """Random forest predicting the rating: Gini impurity, automatic feature subsets."""
     rf = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="gini",
-        featureSubsetStrategy="auto", seed=seed, labelCol="label", featuresCol="features", weightCol=WEIGHT,
+        featureSubsetStrategy="auto", seed=seed, labelCol="label", featuresCol="features",
     )
-    data = _prepare(train, features)
-    try:
-        return _pipeline(rf, features).fit(data)
-    finally:
-        data.unpersist()
+    return _fit(rf, training_rows(train, features), features)
 
 
 def train_boosted_trees(
@@ -79,11 +73,7 @@ def train_boosted_trees(
         maxIter=max_iter, stepSize=step_size, maxDepth=max_depth, maxBins=max_bins, seed=seed,
         checkpointInterval=10, labelCol="label", featuresCol="features", weightCol=WEIGHT,
     )
-    data = _prepare(train, features)
-    try:
-        return _pipeline(gbt, features).fit(data)
-    finally:
-        data.unpersist()
+    return _fit(gbt, fold_training_rows(train, features), features)
 
 
 def train_linear_svm(
@@ -94,11 +84,7 @@ def train_linear_svm(
         maxIter=max_iter, regParam=reg_param, fitIntercept=False, standardization=False,
         labelCol="label", featuresCol="features", weightCol=WEIGHT,
     )
-    data = _prepare(train, features)
-    try:
-        return _pipeline(svm, features).fit(data)
-    finally:
-        data.unpersist()
+    return _fit(svm, fold_training_rows(train, features), features)
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

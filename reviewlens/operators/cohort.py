@@ -1,29 +1,16 @@
 """Cohort extraction: the rows of the chosen businesses, their reviews, tips and authors.
 
-A cohort is a top-``n`` list. Its size is checked before it is broadcast to the
-semi-joins, so fact rows do not shuffle for the subset; a list above the bound
-is joined by the planner's own choice instead.
+A cohort is a top-``n`` list; the planner chooses how it is joined from its size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest id list that is broadcast to a join.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows (checked with a bounded count)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def cohort_subset(table: DataFrame, cohort: DataFrame, key: str = "business_id") -> DataFrame:
     """Rows of ``table`` whose ``key`` is in the cohort, copied as they are (repeats kept)."""
-    return table.join(broadcast_if_small(cohort.select(key).distinct()), key, "left_semi")
+    return table.join(cohort.select(key).distinct(), key, "left_semi")
 
 
 def cohort_users(reviewers: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.dates import month_of
 from reviewlens.functions.text import char_length, strip_ascii
-from reviewlens.operators.cohort import broadcast_if_small
 
 
 def distinct_reviews(reviews: DataFrame, cols: Sequence[str | Column] = ()) -> DataFrame:
@@ -137,12 +136,11 @@ def dated_reviews(reviews: DataFrame, cols: Sequence[str | Column] = ()) -> Data
 def monthly_review_trend(reviews: DataFrame, business_ids: DataFrame | None = None) -> DataFrame:
     """``(business_id, month, total, good, bad, avg_stars)``; good is above 3 stars.
 
-    ``business_ids`` (one column) restricts the businesses; a list within the
-    broadcast bound, such as a top-k, is broadcast to the semi-join.
+    ``business_ids`` restricts the businesses.
     """
     src = reviews
     if business_ids is not None:
-        src = reviews.join(broadcast_if_small(business_ids.select("business_id")), "business_id", "left_semi")
+        src = reviews.join(business_ids.select("business_id"), "business_id", "left_semi")
     facts = dated_reviews(src)
     return facts.groupBy("business_id", "month").agg(
         F.count(F.lit(1)).alias("total"),

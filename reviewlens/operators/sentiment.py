@@ -1,11 +1,8 @@
 """Lexicon features of reviews, learned lexicons and sentiment summaries.
 
 Scoring needs, per token, whether it is a lexicon word and whether one of the
-three tokens before it is a negator. A lexicon with a proven small size is
-turned into literal sets inside a higher-order function: no shuffle at all, one
-pass over each review's tokens. Lexicons beyond that size are scored by a
-distributed plan instead: tokens exploded with their positions, joined to the
-lexicon, and the negation read from a window over each review's own tokens.
+three tokens before it is a negator. The second is decided inside each review's
+token array; the tokens are then joined to the lexicon and summed per review.
 """
 
 from __future__ import annotations
@@ -19,79 +16,15 @@ from reviewlens.operators.ngrams import polarity, top_k_per_polarity
 from reviewlens.operators.reviews import distinct_reviews
 from reviewlens.sources.storage import ensure_checkpoint_dir
 
-# Lexicons up to this many words are inlined as literal sets.
-MAX_INLINE_LEXICON = 20_000
-
 FEATURE_COLUMNS = ("pos", "neg", "total")
 
 
 def _negated(t: Column, i: Column) -> Column:
     """True when token ``i`` (0-based) is at least the fourth and a negator precedes it within three."""
-    return (i >= 3) & F.exists(F.slice(t, i - 2, 3), lambda w: w.isin(*NEGATORS))
-
-
-def score_tokens_inline(t: Column, positive: list[str], negative: list[str]) -> tuple[Column, Column, Column]:
-    """``(pos, neg, total)`` expressions for a token array and literal word lists."""
-    def is_pos(w: Column) -> Column:
-        return w.isin(*positive) if positive else F.lit(False)
-
-    def is_neg(w: Column) -> Column:
-        return w.isin(*negative) if negative else F.lit(False)
-
-    pos = F.array_size(F.filter(t, lambda w, i: is_pos(w) & ~_negated(t, i)))
-    flipped = F.array_size(F.filter(t, lambda w, i: is_pos(w) & _negated(t, i)))
-    neg = flipped + F.array_size(F.filter(t, lambda w: is_neg(w)))
-    total = F.array_size(t)
-    zero = F.lit(0)
-    return (
-        F.coalesce(pos, zero).cast("int"),
-        F.coalesce(neg, zero).cast("int"),
-        F.coalesce(total, zero).cast("int"),
-    )
-
-
-def _lexicon_lists(lexicon: DataFrame, limit: int) -> tuple[list[str], list[str]] | None:
-    """Word lists of a lexicon with at most ``limit`` rows, or None when larger."""
-    rows = lexicon.select("word", "polarity").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    positive = sorted({r.word for r in rows if r.polarity == "positive"})
-    negative = sorted({r.word for r in rows if r.polarity == "negative"})
-    return positive, negative
+    return (i >= 3) & (F.get(t, i - 1).isin(*NEGATORS) | F.get(t, i - 2).isin(*NEGATORS) | F.get(t, i - 3).isin(*NEGATORS))
 
 
-def _features_by_join(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Distributed scoring for large lexicons: explode, join, window, aggregate."""
-    words = lexicon.groupBy("word").agg(
-        F.max((F.col("polarity") == "positive").cast("int")).alias("is_pos"),
-        F.max((F.col("polarity") == "negative").cast("int")).alias("is_neg"),
-    )
-    tok = facts.select("review_id", tokens("text", "words").alias("_t"))
-    exploded = tok.select("review_id", F.posexplode("_t").alias("i", "word"))
-    marked = exploded.join(words, "word", "left").withColumn("is_negator", F.col("word").isin(*NEGATORS).cast("int"))
-    before = Window.partitionBy("review_id").orderBy("i").rowsBetween(-3, -1)
-    flagged = marked.withColumn("negated", (F.col("i") >= 3) & (F.max("is_negator").over(before) == 1))
-    per_review = flagged.groupBy("review_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if((F.col("is_pos") == 1) & ~F.col("negated")).alias("pos"),
-        F.sum(
-            F.when((F.col("is_pos") == 1) & F.col("negated"), 1).otherwise(0)
-            + F.when(F.col("is_neg") == 1, 1).otherwise(0)
-        ).alias("neg"),
-    )
-    joined = facts.drop("text").join(per_review, "review_id", "left")
-    zero = F.lit(0)
-    return joined.select(
-        *[c for c in facts.columns if c != "text"],
-        F.coalesce("pos", zero).cast("int").alias("pos"),
-        F.coalesce("neg", zero).cast("int").alias("neg"),
-        F.coalesce("total", zero).cast("int").alias("total"),
-    )
-
-
-def lexicon_features(
-    reviews: DataFrame, lexicon: DataFrame, extra: tuple[str | Column, ...] = (), max_inline: int = MAX_INLINE_LEXICON
-) -> DataFrame:
+def lexicon_features(reviews: DataFrame, lexicon: DataFrame, extra: tuple[str | Column, ...] = ()) -> DataFrame:
     """``(review_id, stars, *extra, pos, neg, total)`` per distinct review.
 
     A null text has no tokens. The negation rule: a positive word counts as
@@ -99,15 +32,19 @@ def lexicon_features(
     before it is a negator; a negative word always counts as negative; a word
     on both lists is counted under both rules.
     """
+    words = lexicon.groupBy("word").agg(
+        F.bool_or(F.col("polarity") == "positive").alias("is_pos"), F.bool_or(F.col("polarity") == "negative").alias("is_neg")
+    )
     facts = distinct_reviews(reviews, ["stars", *extra, "text"])
-    lists = _lexicon_lists(lexicon, max_inline)
-    if lists is None:
-        return _features_by_join(facts, lexicon)
-    positive, negative = lists
-    tok = facts.select(*[c for c in facts.columns if c != "text"], tokens("text", "words").alias("_t"))
-    pos, neg, total = score_tokens_inline(F.col("_t"), positive, negative)
     keep = [c for c in facts.columns if c != "text"]
-    return tok.select(*keep, pos.alias("pos"), neg.alias("neg"), total.alias("total"))
+    split = facts.select(*keep, tokens("text", "words").alias("_t"))
+    marked = F.transform("_t", lambda w, i: F.struct(w.alias("word"), _negated(F.col("_t"), i).alias("negated")))
+    each = split.select(*keep, F.explode_outer(marked).alias("_w")).select(*keep, "_w.word", "_w.negated")
+    return each.join(words, "word", "left").groupBy(*keep).agg(
+        F.count_if(F.col("is_pos") & ~F.col("negated")).cast("int").alias("pos"),
+        (F.count_if(F.col("is_pos") & F.col("negated")) + F.count_if("is_neg")).cast("int").alias("neg"),
+        F.count("word").cast("int").alias("total"),
+    )
 
 
 def positive_ratio(pos: Column, total: Column) -> Column:

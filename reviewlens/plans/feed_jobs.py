@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans.common import materialize, open_job
+from reviewlens.plans.common import open_job
 from reviewlens.sources import feed
 from reviewlens.sources.tables import table_path
 from reviewlens.streaming import feed_stream as FS
@@ -13,8 +13,7 @@ from reviewlens.streaming import feed_stream as FS
 # Status of each raw line in DuckDB: a line is read when it is one JSON object;
 # type and entity id count only when they are JSON strings.
 INGEST_RAW_FEED_SQL = """
-WITH l AS (SELECT line_id, CASE WHEN json_valid(line) AND starts_with(trim(line), '{') AND ends_with(trim(line), '}')
-                                THEN CAST(line AS JSON) END AS j
+WITH l AS (SELECT line_id, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
            FROM raw_lines),
 o AS (SELECT line_id, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM l),
 t AS (SELECT line_id, j, CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN j ->> '$.type' END AS type FROM o),
@@ -67,15 +66,10 @@ FROM d GROUP BY 1, 2
 
 
 def ingest_raw_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parses the feed once, writes the four entity tables and the quarantine; returns line statuses."""
+    """Parses the feed once, writes each line to its entity's folder or the quarantine; returns line statuses."""
     t, out = open_job(spark, data_dir, "ingest_raw_feed")
-    parsed = materialize(feed.parse_feed(t.raw_lines))
-    for entity in feed.ROUTED_TYPES:
-        feed.entity_rows(parsed, entity).write.mode("errorifexists").parquet(f"{out}/{entity}")
-    feed.quarantine_rows(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    status = feed.feed_status(parsed)
-    status.write.mode("errorifexists").parquet(f"{out}/status")
-    return spark.read.parquet(f"{out}/status")
+    feed.routed_lines(feed.parse_feed(t.raw_lines)).write.partitionBy("route").parquet(f"{out}/lines")
+    return feed.routed_table(feed.read_routed(spark, f"{out}/lines"), "status")
 
 
 def stream_ingest_raw_feed_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -110,6 +110,7 @@ def train_random_forest_job(spark: SparkSession, data_dir: str, seed: int = 42)
     model = C.train_random_forest(train, seed=seed)
     C.save_model(model, f"{out}/model")
     reloaded = C.load_model(f"{out}/model")
+    print(C.describe_trees(reloaded))
     spark.createDataFrame([(C.describe_trees(reloaded),)], "value string").write.text(f"{out}/trees")
     predictions = materialize(C.predict(reloaded, test, keep=("review_id",)))
     return _summary(spark, train, predictions, with_share=False)

@@ -10,7 +10,7 @@ types go to a quarantine with their raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,13 +105,17 @@ def parse_feed(raw: DataFrame) -> DataFrame:
 
     ``raw`` needs ``line_id``, ``received_at`` and ``line``. Each input line gives
     exactly one output row; repeated lines are not merged here.
+
+    The JSON parser ignores what follows a complete value. So each line is parsed as the
+    first of two array elements, the second being the line's own hash: only if both come
+    back and nothing else, the line is one value. A line that repeats a key within an
+    object counts as malformed, as its value would be ambiguous.
     """
-    trimmed = F.btrim(F.col("line"))
-    doc = F.try_parse_json(F.col("line"))
-    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed = raw.withColumn(
-        "doc", F.when(whole_object & _kind(doc).startswith("OBJECT"), doc)
-    )
+    line_hash = F.xxhash64("line")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(","), line_hash.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(pair, "$[1]", "bigint") == line_hash) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    doc = F.try_variant_get(pair, "$[0]", "variant")
+    parsed = raw.withColumn("doc", F.when(whole & _kind(doc).startswith("OBJECT"), doc))
     type_value = F.try_variant_get(F.col("doc"), "$.type", "variant")
     with_type = parsed.withColumn("type", F.when(_kind(type_value) == "STRING", F.try_variant_get(type_value, "$", "string")))
     entity_id = F.lit(None).cast("string")
@@ -151,3 +155,34 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
 def split_by_type(parsed: DataFrame) -> dict[str, DataFrame]:
     """Entity tables of a parsed feed, keyed by type; other types are left out."""
     return {entity: entity_rows(parsed, entity) for entity in ROUTED_TYPES}
+
+
+def routed_lines(parsed: DataFrame) -> DataFrame:
+    """One row per line with its ``route``: an entity type, or ``quarantine``.
+
+    An ``ok`` line has its typed record in the column named after its type; a
+    quarantined one keeps its raw text. Written partitioned by ``route``, this is the
+    whole result of an ingest; ``routed_table`` reads a single table from it.
+    """
+    ok = F.col("status") == "ok"
+    records = [
+        F.when(ok & (F.col("type") == entity), F.struct(*[_field(F.col("doc"), entity, f) for f in ENTITY_SCHEMAS[entity].fields])).alias(entity)
+        for entity in ROUTED_TYPES
+    ]
+    route = F.when(ok, F.col("type")).otherwise("quarantine").alias("route")
+    line = F.when(~ok, F.col("line")).alias("line")
+    return parsed.select("line_id", "received_at", "type", "entity_id", "status", line, *records, route)
+
+
+def routed_table(lines: DataFrame, name: str) -> DataFrame:
+    """``status``, ``quarantine`` or an entity's table from ``routed_lines``."""
+    if name == "status":
+        return feed_status(lines)
+    rows = lines.where(F.col("route") == name)
+    return quarantine_rows(rows) if name == "quarantine" else rows.select(f"{name}.*")
+
+
+def read_routed(spark: SparkSession, path: str) -> DataFrame:
+    """The written ``routed_lines``; works for an empty feed too."""
+    schema = routed_lines(parse_feed(spark.createDataFrame([], tables.RAW_LINES))).schema
+    return spark.read.schema(schema).parquet(path)

@@ -3,8 +3,9 @@
 Sources are Structured Streaming file sources over the feed's Parquet files.
 Sinks are restartable without loss or duplication:
 
-* Routed entity tables, the quarantine and the per-line status table use the
-  file sink, whose commit log makes each micro-batch appear exactly once.
+* The ingest parses each line once and appends it to the folder of its route with
+  the file sink, whose commit log makes each micro-batch appear exactly once. The
+  entity tables, the quarantine and the per-line status are read from there.
 * Running aggregates (update mode) go through ``foreachBatch``: every batch
   writes its changed rows into a folder named by batch id and a fresh attempt
   id. A batch replayed after a restart writes a second, identical attempt;
@@ -29,8 +30,6 @@ from reviewlens.operators.reviews import star_bucket_counts
 from reviewlens.sources import feed
 from reviewlens.sources.tables import RAW_LINES
 
-FEED_OUTPUTS = ("status", "business", "user", "review", "tip", "quarantine")
-
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the streaming file source accepts: folders as they are, a single file as a glob."""
@@ -51,25 +50,15 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(stream_source_path(spark, path))
 
 
-def _feed_outputs(parsed: DataFrame) -> dict[str, DataFrame]:
-    outputs = {"status": feed.feed_status(parsed), "quarantine": feed.quarantine_rows(parsed)}
-    for entity in feed.ROUTED_TYPES:
-        outputs[entity] = feed.entity_rows(parsed, entity)
-    return outputs
-
-
 def start_feed_ingest(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start one file-sink query per output table of the parsed feed."""
-    parsed = feed.parse_feed(read_feed_stream(spark, source, max_files_per_trigger))
-    queries = []
-    for name, rows in _feed_outputs(parsed).items():
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-        queries.append(writer.start(f"{out}/{name}"))
-    return queries
+) -> StreamingQuery:
+    """Start the query that parses each line once and appends it to its route's folder."""
+    lines = feed.routed_lines(feed.parse_feed(read_feed_stream(spark, source, max_files_per_trigger)))
+    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").partitionBy("route")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start(out)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -79,13 +68,13 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def read_feed_output(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """A committed output table of the feed ingest."""
-    return spark.read.parquet(f"{out}/{name}")
+    """A committed output table of the feed ingest: ``status``, ``quarantine`` or an entity type."""
+    return feed.routed_table(feed.read_routed(spark, out), name)
 
 
 def ingest_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest until the feed is consumed; returns the per-line status table."""
-    await_all(start_feed_ingest(spark, source, out, checkpoint, max_files_per_trigger))
+    start_feed_ingest(spark, source, out, checkpoint, max_files_per_trigger).awaitTermination()
     return read_feed_output(spark, out, "status")
 
 

@@ -45,6 +45,12 @@ def test_folded_rows_keep_weights(spark, separable):
     assert folded.count() == separable.select("label", "pos", "neg", "total").distinct().count()
 
 
+def test_each_tree_sees_both_of_two_common_vectors(spark):
+    rows = spark.range(2000).selectExpr("cast(id % 2 as double) as label", "id % 2 as pos", "id % 2 as neg", "id % 2 as total")
+    model = C.train_random_forest(rows, num_trees=30)
+    assert {tree.numNodes for tree in model.stages[-1].trees} == {3}
+
+
 def test_classification_error_on_fixed_predictions(spark):
     preds = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0), (1.0, 1.0), (0.0, 0.0)], "label double, prediction double")
     assert C.classification_error(preds).first()[0] == 0.25

@@ -44,6 +44,21 @@ def test_status_match_plain_python(spark):
     assert got == {i + 1: brute.parse_line(line) for i, line in enumerate(LINES)}
 
 
+def test_a_line_is_exactly_one_object(spark):
+    tip = '{"type": "tip", "user_id": "U1"}'
+    # Made-up line ends and trailing content.
+    lines = {tip + "\r": "ok", "\t" + tip + "\t\n": "ok", tip + ' {"x": 1}': "malformed", tip + "}": "malformed",
+             tip + ", 1": "malformed", tip + "] [": "malformed", tip + ", 1] ": "malformed", "": "malformed", "5": "malformed"}
+    got = {r.line_id: r.status for r in feed.parse_feed(_raw(spark, [*lines, None])).collect()}
+    assert [got[i + 1] for i in range(len(got))] == [*lines.values(), "malformed"]
+
+
+def test_an_empty_feed_gives_empty_tables(spark, scratch_dir):
+    feed.routed_lines(feed.parse_feed(_raw(spark, []))).write.partitionBy("route").parquet(f"{scratch_dir}/lines")
+    lines = feed.read_routed(spark, f"{scratch_dir}/lines")
+    assert all(feed.routed_table(lines, name).count() == 0 for name in ("status", "quarantine", *feed.ROUTED_TYPES))
+
+
 def test_field_kinds_and_review_stars(spark):
     parsed = feed.parse_feed(_raw(spark, LINES))
     reviews = {r.review_id: r for r in feed.entity_rows(parsed, "review").collect()}
@@ -109,7 +124,7 @@ def test_stream_restart_gives_batch_results(spark, sf001, scratch_dir):
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
 
     def run():
-        FS.await_all(FS.start_feed_ingest(spark, source, f"{out}/tables", f"{ckpt}/ingest", max_files_per_trigger=1))
+        FS.start_feed_ingest(spark, source, f"{out}/tables", f"{ckpt}/ingest", max_files_per_trigger=1).awaitTermination()
         FS.await_all(FS.start_business_review_counts(spark, source, f"{out}/counts", f"{ckpt}/counts", max_files_per_trigger=1))
         FS.start_monthly_star_histogram(spark, source, f"{out}/hist", f"{ckpt}/hist", max_files_per_trigger=1).awaitTermination()
 

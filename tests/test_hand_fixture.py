@@ -142,10 +142,3 @@ def test_lexicon_features_and_star_mix(t):
     assert mix[0.5] == pytest.approx((2, 0, 0, 0.5, 0.5, 0))
     assert mix[0.66667] == pytest.approx((1, 0, 0, 0, 0, 1))
     assert mix[1.0] == pytest.approx((1, 0, 0, 0, 1, 0))
-
-
-def test_broadcast_only_within_bound(spark):
-    small = spark.range(10)
-    big = spark.range(50)
-    assert "broadcast" in K.broadcast_if_small(small, 10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in K.broadcast_if_small(big, 10)._jdf.queryExecution().logical().toString().lower()

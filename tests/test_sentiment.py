@@ -45,23 +45,24 @@ HAND_LEXICON = [("great", "positive"), ("good", "positive"), ("top-notch", "posi
                 ("bad", "negative"), ("mixed", "positive"), ("mixed", "negative"), ("Good", "positive")]
 
 
-@pytest.mark.parametrize("max_inline", [S.MAX_INLINE_LEXICON, 0])
-def test_hand_features_both_plans(spark, max_inline):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_hand_features_in_both_ansi_modes(spark, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
     reviews = spark.createDataFrame(HAND, "review_id string, stars int, text string")
     lexicon = spark.createDataFrame(HAND_LEXICON, "word string, polarity string")
-    got = {r.review_id: (r.pos, r.neg, r.total) for r in S.lexicon_features(reviews, lexicon, max_inline=max_inline).collect()}
+    got = {r.review_id: (r.pos, r.neg, r.total) for r in S.lexicon_features(reviews, lexicon).collect()}
+    spark.conf.unset("spark.sql.ansi.enabled")
     assert got == {
         "r1": (2, 0, 3), "r2": (0, 1, 5), "r3": (1, 0, 2), "r4": (1, 0, 2), "r5": (0, 1, 5),
         "r6": (0, 0, 2), "r7": (0, 0, 0), "r8": (0, 0, 0), "r9": (2, 3, 7),
     }
 
 
-@pytest.mark.parametrize("max_inline", [S.MAX_INLINE_LEXICON, 0])
-def test_features_match_plain_python(spark, odd_dir, max_inline):
+def test_features_match_plain_python(spark, odd_dir):
     pos, neg = _lexicon(odd_dir)
     lexicon = load_lexicon(read_table(spark, odd_dir, "sentiment_words"))
     got = {r.review_id: (r.stars, r.pos, r.neg, r.total)
-           for r in S.lexicon_features(read_table(spark, odd_dir, "reviews"), lexicon, max_inline=max_inline).collect()}
+           for r in S.lexicon_features(read_table(spark, odd_dir, "reviews"), lexicon).collect()}
     want = {}
     for r in _reviews(odd_dir):
         want[r["review_id"]] = (_clean(r["stars"]), *brute.features(_clean(r["text"]), pos, neg))
