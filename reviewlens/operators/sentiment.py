@@ -35,7 +35,8 @@ def lexicon_features(reviews: DataFrame, lexicon: DataFrame, extra: tuple[str |
     words = lexicon.groupBy("word").agg(
         F.bool_or(F.col("polarity") == "positive").alias("is_pos"), F.bool_or(F.col("polarity") == "negative").alias("is_neg")
     )
-    facts = distinct_reviews(reviews, ["stars", *extra, "text"])
+    # Dealt out by review once, the rows need no second shuffle for the sums per review.
+    facts = distinct_reviews(reviews.repartition("review_id"), ["stars", *extra, "text"])
     keep = [c for c in facts.columns if c != "text"]
     split = facts.select(*keep, tokens("text", "words").alias("_t"))
     marked = F.transform("_t", lambda w, i: F.struct(w.alias("word"), _negated(F.col("_t"), i).alias("negated")))

@@ -61,7 +61,8 @@ def test_lexicon_scoring_tokenizes_once_and_stays_in_the_jvm(tables):
     executed = _executed(features)
     assert _optimized(features).count("regexp_extract_all") == 1
     assert "EvalPython" not in executed
-    assert executed.count("Exchange") == 1
+    # The reviews are moved once; the other shuffle merges the lexicon's repeated words.
+    assert re.findall(r" Exchange (\w+\(\w+)", executed) == ["hashpartitioning(review_id", "hashpartitioning(word"]
 
 
 @pytest.mark.parametrize(
