@@ -141,3 +141,10 @@ def report_head(report: DataFrame, n: int = 10, label: str = "city", count: str
     head = report.orderBy(*order).limit(n)
     ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", ascii_fold(label).alias("label"), F.col(count).cast("long").alias("n"))
+
+
+def report_heads(reports: DataFrame, by: str, n: int = 10, label: str = "category", count: str = "n") -> DataFrame:
+    """``(by, rank, label, n)``: as ``report_head``, for each value of ``by``."""
+    order = Window.partitionBy(by).orderBy(F.col(count).desc(), F.col(label).asc_nulls_last())
+    head = reports.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    return head.select(by, "rank", ascii_fold(label).alias("label"), F.col(count).cast("long").alias("n"))

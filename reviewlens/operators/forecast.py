@@ -11,9 +11,10 @@ folds: each fold's training statistics are the totals minus the fold's own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,3 +214,54 @@ def regression_diagnostics(spark: SparkSession, designs: DataFrame) -> DataFrame
         rows.append((r["month"], q["n"], *ratios, *[float(b) for b in beta[1:]]))
     schema = "month string, n bigint, r2 double, adj_r2 double, f_stat double, b1 double, b2 double, b3 double, b4 double, b5 double"
     return spark.createDataFrame(rows, schema)
+
+
+def fold_diagnostics(designs: DataFrame) -> DataFrame:
+    """Per ``month`` and ``fold`` of ``designs``: errors on the fold of a fit on the month's other folds, and that fit.
+
+    The driver gets one row of sums for each month and fold and solves as many small systems.
+    """
+    sums = {(r["month"], r["fold"]): _matrices(r) for r in sufficient_statistics(designs, by=("month", "fold")).collect()}
+    rows = []
+    for (month, fold), own in sums.items():
+        xtx, xty, yy = (sum(s[i] for (m, f), s in sums.items() if m == month and f != fold) for i in range(3))
+        beta = solve_least_squares(xtx, xty)
+        q = fit_quality(xtx, xty, yy, beta)
+        rows.append((month, fold, *[None if q[k] is None else float(q[k]) for k in ("adj_r2", "f_stat")], *[float(b) for b in beta]))
+    slopes = [f"b{i}" for i in range(1, len(TERMS))]
+    columns = ", ".join(f"{c} double" for c in ("adj_r2", "f_stat", "b0", *slopes))
+    fits = designs.sparkSession.createDataFrame(rows, f"month string, fold int, {columns}")
+    predicted = sum((F.col(b) * F.col(x) for b, x in zip(slopes, X_COLUMNS)), F.col("b0"))
+    errors = (
+        designs.join(F.broadcast(fits), ["month", "fold"])
+        .groupBy("month", "fold")
+        .agg(F.count("*").alias("n_test"), F.avg(F.pow(F.col("y") - predicted, 2)).alias("mse"), F.avg("y").alias("mean_y"))
+    )
+    relative = F.try_divide(F.sqrt("mse"), F.col("mean_y")).alias("rel_rmse")
+    return errors.join(F.broadcast(fits), ["month", "fold"]).select("month", "fold", "n_test", "mse", relative, "adj_r2", "f_stat", *slopes)
+
+
+def _solve_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for r in batch.to_dict("records"):
+            xtx, xty, _ = _matrices(r)
+            beta = solve_least_squares(xtx, xty)
+            coming = np.array([r["xx_0_0"], *[r[f"next{i}"] for i in range(1, 6)]], float)
+            rows.append((r["category"], int(r["xx_0_0"]), *beta.tolist(), float(beta @ coming)))
+        yield pd.DataFrame(rows, columns=["category", "n", "intercept", "b1", "b2", "b3", "b4", "b5", "predicted"])
+
+
+def category_volume_forecast(hist: DataFrame, categories: DataFrame, fit_target: str, next_month: str) -> DataFrame:
+    """A volume regression per category, with the category's predicted reviews in ``next_month``.
+
+    ``categories`` has a row for each ``business_id`` and ``category``. Sums of a category are
+    made by Spark; its small system is solved in the task that holds them.
+    """
+    wide = hist.groupBy("business_id").agg(*_design_aggs(fit_target, 3), *_design_aggs(next_month, 3, "_next"))
+    rows = wide.join(categories, "business_id")
+    coming = rows.groupBy("category").agg(*[F.sum(f"x{i}_next").alias(f"next{i}") for i in range(1, 6)])
+    sums = sufficient_statistics(rows, by=("category",)).join(coming, "category")
+    return sums.mapInPandas(
+        _solve_each, "category string, n long, intercept double, b1 double, b2 double, b3 double, b4 double, b5 double, predicted double"
+    )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import business as B
-from reviewlens.operators.cohort import cohort_extract
+from reviewlens.operators import users as U
+from reviewlens.operators.cohort import cohort_extract, cohort_summary
 from reviewlens.plans.common import file_label, materialize, open_job
 from reviewlens.sources.reports import partition_label, write_json_lines, write_tsv_report
-from reviewlens.sources.tables import Tables
+from reviewlens.sources.tables import Tables, read_entity
 
 BUSINESS_COUNT_BY_CITY_SQL = """
 SELECT trim(city, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS city, count(*) AS n
@@ -137,6 +138,19 @@ def report_head_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return B.report_head(B.business_count_by_city(t.businesses), n)
 
 
+def chart_report_heads_job(spark: SparkSession, data_dir: str, n: int = 10, n_cities: int = 5) -> DataFrame:
+    """The first ``n`` rows of the category, home-city and largest cities' category reports, labels folded to ASCII."""
+    t = Tables(spark, data_dir)
+    categories = B.report_head(B.category_counts(t.businesses), n, "category")
+    homes = B.report_head(U.users_by_home_city(U.user_home_city(t.reviews, t.businesses)), n, "city", "n_users")
+    cities = B.report_heads(B.category_counts_top_cities(t.businesses, n_cities), "city", n, "category", "n_assignments")
+    return (
+        categories.select(F.lit("categories").alias("report"), "*")
+        .unionByName(homes.select(F.lit("home_cities").alias("report"), "*"))
+        .unionByName(cities.select(F.concat(F.lit("city_"), "city").alias("report"), "rank", "label", "n"))
+    )
+
+
 def filter_businesses_job(spark: SparkSession, data_dir: str, category: str = "Restaurants", city: str = "Port Averly") -> DataFrame:
     """Businesses of a category with substring and exact city flags."""
     return B.filter_businesses(Tables(spark, data_dir).businesses, category, city)
@@ -169,3 +183,14 @@ def restaurant_cohort_extract_job(
         path = write_json_lines(rows, f"{out}/{entity}")
         counts.append((entity, spark.read.text(path).count()))
     return spark.createDataFrame(counts, "entity string, n bigint")
+
+
+def cohort_report_from_dumps_job(
+    spark: SparkSession, data_dir: str, n: int = 1000, category: str = "Restaurants", city: str = "Port Averly"
+) -> DataFrame:
+    """Dumps the cohort's businesses, reviews, tips and users as JSON lines and reports on the dumps alone."""
+    t, out = open_job(spark, data_dir, "cohort_report_from_dumps")
+    cohort = materialize(B.top_business_cohort(t.businesses, n, category, city))
+    for entity, rows in cohort_extract(cohort, t.businesses, t.reviews, t.tips, t.reviewers).items():
+        write_json_lines(rows, f"{out}/{entity}")
+    return cohort_summary(*[read_entity(spark, f"{out}/{entity}", entity) for entity in ("business", "review", "tip", "user")])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans.common import open_job
 from reviewlens.sources import feed
-from reviewlens.sources.tables import table_path
+from reviewlens.sources.tables import Tables, table_path
 from reviewlens.streaming import feed_stream as FS
 
 
@@ -94,3 +94,8 @@ def stream_monthly_star_histogram_job(spark: SparkSession, data_dir: str, max_fi
         spark, table_path(data_dir, "raw_lines"), f"{out}/state", f"{out}/checkpoint", max_files_per_trigger
     ).awaitTermination()
     return FS.monthly_star_histogram_result(spark, f"{out}/state")
+
+
+def checkins_by_weekday_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins per business, weekday and hour, from the feed's check-in records."""
+    return feed.checkin_counts(feed.parse_feed(Tables(spark, data_dir).raw_lines))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.dates import month_range, shift_month
+from reviewlens.functions.dates import month_of, month_range, shift_month
 from reviewlens.operators import business as B
 from reviewlens.operators import forecast as FC
 from reviewlens.operators import sampling as P
@@ -151,3 +151,30 @@ def forecast_next_month_volume_job(spark: SparkSession, data_dir: str, fit_targe
     beta = FC.fit_volume_regression(FC.forecast_design(hist, fit_target))
     scoring = FC.forecast_design(hist, shift_month(fit_target, 1))
     return scoring.select("business_id", *FC.X_COLUMNS, FC.predict_volume(scoring, beta).alias("predicted"))
+
+
+def regression_diagnostics_by_fold_job(spark: SparkSession, data_dir: str, year: int = 2015, k: int = 10, seed: int = 42) -> DataFrame:
+    """Cross-validates the volume model for each target month of a year; writes each month's mean errors."""
+    t, out = open_job(spark, data_dir, "regression_diagnostics_by_fold")
+    hist = materialize(monthly_star_histogram(t.reviews))
+    folds = P.assign_folds(materialize(hist.select("business_id").distinct()), "business_id", k, seed)
+    designs = FC.forecast_designs(hist, month_range(f"{year:04d}-01", f"{year:04d}-12"))
+    result = materialize(FC.fold_diagnostics(materialize(designs.join(folds.select("business_id", "fold"), "business_id"))))
+    spread = [f(c).alias(f"{name}_{c}") for c in ("mse", "rel_rmse") for name, f in (("mean", F.avg), ("sd", F.stddev_samp))]
+    write_tsv_report(result.groupBy("month").agg(*spread), f"{out}/months", order_by=["month"])
+    return result
+
+
+def last_full_month(reviews: DataFrame) -> str | None:
+    """The month of the latest dated, rated review if that is its last day, else the month before."""
+    counted = reviews.where(F.col("stars").isNotNull() & month_of("date").isNotNull())
+    latest = F.to_date(F.max("date"))
+    return counted.agg(F.date_format(F.add_months(F.date_add(latest, 1), -1), "yyyy-MM")).first()[0]
+
+
+def category_rating_trend_forecast_job(spark: SparkSession, data_dir: str, fit_target: str = "2015-12") -> DataFrame:
+    """A volume regression per business category and the category's forecast for the month after the last full one."""
+    t = Tables(spark, data_dir)
+    last = last_full_month(t.reviews) or fit_target
+    categories = B.category_assignments(t.businesses, "business_id").distinct()
+    return FC.category_volume_forecast(monthly_star_histogram(t.reviews), categories, fit_target, shift_month(last, 1))

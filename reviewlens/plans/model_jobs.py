@@ -9,7 +9,7 @@ from reviewlens.operators import classify as C
 from reviewlens.operators import sampling as P
 from reviewlens.plans.common import materialize, open_job
 from reviewlens.plans.text_reports import REVIEW_LEXICON_FEATURES_SQL, review_features
-from reviewlens.sources.libsvm import libsvm_as_columns, read_libsvm, write_libsvm
+from reviewlens.sources.libsvm import libsvm_as_columns, read_dense_points, read_libsvm, write_libsvm
 from reviewlens.sources.reports import write_tsv_report
 from reviewlens.sources.storage import output_root
 
@@ -76,6 +76,15 @@ def libsvm_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return libsvm_as_columns(read_libsvm(spark, out, len(C.FEATURES)), len(C.FEATURES))
 
 
+def dense_points_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes star-labelled features as dense text, converts those files to LIBSVM and returns what they hold."""
+    _, out = open_job(spark, data_dir, "dense_points_conversion")
+    rated = review_features(spark, data_dir).where(F.col("stars").isNotNull())
+    rated.select(F.concat_ws(" ", *[F.col(c).cast("string") for c in ("stars", *C.FEATURES)]).alias("value")).write.text(f"{out}/dense")
+    read_dense_points(spark, f"{out}/dense").write.format("libsvm").save(f"{out}/libsvm")
+    return libsvm_as_columns(read_libsvm(spark, f"{out}/libsvm", len(C.FEATURES)), len(C.FEATURES))
+
+
 def balance_classes_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every label-0 review and an equal-sized seeded sample of label-1 reviews."""
     return P.balance_classes(materialize(labelled_points(spark, data_dir)), "review_id", seed)
@@ -146,10 +155,9 @@ def train_linear_svm_job(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 
 _SOURCE_MARKER = "source"
-_MODEL_JOBS = ("train_boosted_trees", "score_with_saved_model")
 
 
-def find_saved_model(spark: SparkSession, data_dir: str, jobs: tuple[str, ...] = _MODEL_JOBS) -> str | None:
+def find_saved_model(spark: SparkSession, data_dir: str) -> str | None:
     """The newest complete boosted-tree model trained on ``data_dir``, or None.
 
     A training run writes its source marker only after the model is saved, so a
@@ -157,11 +165,9 @@ def find_saved_model(spark: SparkSession, data_dir: str, jobs: tuple[str, ...] =
     """
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    runs = []
-    for job in jobs:
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{output_root(spark)}/{job}/*/{_SOURCE_MARKER}/_SUCCESS")
-        statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-        runs.extend(str(st.getPath().getParent().getParent().toString()) for st in statuses)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{output_root(spark)}/train_boosted_trees/*/{_SOURCE_MARKER}/_SUCCESS")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    runs = [str(st.getPath().getParent().getParent().toString()) for st in statuses]
     for run in sorted(runs, key=lambda r: r.rsplit("/", 1)[-1], reverse=True):
         marker = spark.read.text(f"{run}/{_SOURCE_MARKER}").first()
         if marker is not None and marker["value"] == data_dir:
@@ -174,13 +180,13 @@ def score_with_saved_model(spark: SparkSession, model_path: str, points: DataFra
     return C.predict(C.load_model(model_path), points, keep=("review_id",))
 
 
-def score_with_saved_model_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Loads the newest boosted-tree model saved for ``data_dir`` and scores every labelled review.
+def score_with_saved_model_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Scores every labelled review with the boosted-tree model at ``model_path``.
 
-    When no such model has been saved yet, it is trained and saved first.
+    Without a path, the newest model that ``train_boosted_trees_job`` saved for ``data_dir``
+    is loaded. Nothing is trained here: if there is no model, FileNotFoundError is raised.
     """
-    path = find_saved_model(spark, data_dir)
+    path = model_path or find_saved_model(spark, data_dir)
     if path is None:
-        _, out = open_job(spark, data_dir, "score_with_saved_model")
-        path, _ = boosted_trees_run(spark, data_dir, out, seed)
+        raise FileNotFoundError(f"no boosted-tree model has been saved for {data_dir} below {output_root(spark)}")
     return score_with_saved_model(spark, path, labelled_points(spark, data_dir))

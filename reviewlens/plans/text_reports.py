@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,9 +239,9 @@ def top_ngrams_by_polarity_report(
 ) -> DataFrame:
     """Top grams of good and bad reviews; one report per polarity headed by the ``Total`` line."""
     t, out = open_job(spark, data_dir, "top_ngrams_by_polarity")
-    top = materialize(N.top_ngrams_by_polarity(t.reviews, k, length, mode))
-    totals = materialize(N.ngram_totals(t.reviews, length, mode))
-    _write_polarity_reports(top, totals, out)
+    counts = materialize(N.polarity_ngram_counts(t.reviews, length, mode))
+    top = materialize(N.top_k_per_polarity(counts, k))
+    _write_polarity_reports(top, counts.groupBy("polarity").agg(F.sum("n").alias("total")), out)
     return top
 
 
@@ -250,7 +250,8 @@ def category_ngram_counts_report(
 ) -> DataFrame:
     """Top words of good and bad reviews of one category; one file per polarity."""
     t, out = open_job(spark, data_dir, "category_ngram_counts")
-    top = materialize(N.category_ngram_counts(t.reviews, t.businesses, category, k, length, mode))
+    members = N.reviews_in_category(t.reviews, t.businesses, category)
+    top = materialize(N.top_k_per_polarity(materialize(N.polarity_ngram_counts(members, length, mode)), k))
     _write_polarity_reports(top, None, f"{out}/{file_label(category)}_{length}")
     return top
 
@@ -260,7 +261,8 @@ def exclusive_ngram_counts_report(
 ) -> DataFrame:
     """Grams on only one of the good and bad top lists; one filtered file per polarity."""
     t, out = open_job(spark, data_dir, "exclusive_ngram_counts")
-    result = materialize(N.exclusive_ngram_counts(N.top_ngrams_by_polarity(t.reviews, k, length, mode)))
+    counts = materialize(N.polarity_ngram_counts(t.reviews, length, mode))
+    result = materialize(N.exclusive_ngram_counts(materialize(N.top_k_per_polarity(counts, k))))
     write_tsv_report(
         result, out, order_by=[F.col("n").desc(), F.col("gram").asc()],
         partition_by=partition_label("polarity", "polarity"), columns=["gram", "n"],
@@ -268,6 +270,32 @@ def exclusive_ngram_counts_report(
     return result
 
 
+def exclusive_phrases_by_length_report(
+    spark: SparkSession, data_dir: str, k: int = 2000, good_limit: int | None = 1000, bad_limit: int | None = None,
+    lengths: tuple[int, ...] = (1, 2, 3, 4), mode: str = "words",
+) -> DataFrame:
+    """Phrases that only good or only bad reviews use often, per phrase length.
+
+    For each length the ``k`` most frequent phrases of either side are listed and cut to
+    that side's limit; phrases on both lists drop out. Writes a file of ``phrase:count``
+    lines for each length and side.
+    """
+    t, out = open_job(spark, data_dir, "exclusive_phrases_by_length")
+    counts = materialize(N.polarity_phrase_counts(t.reviews, lengths, mode))
+    limit = F.when(F.col("polarity") == "good", F.lit(k if good_limit is None else good_limit)).otherwise(k if bad_limit is None else bad_limit)
+    found = None
+    for length in lengths:
+        top = materialize(N.top_k_per_polarity(counts.where(F.col("length") == length), k).where(F.col("rank") <= limit))
+        only = N.exclusive_ngram_counts(top).select(F.lit(length).alias("length"), "*")
+        found = only if found is None else found.unionByName(only)
+    order = Window.partitionBy("length", "polarity").orderBy(F.col("n").desc(), F.col("gram").asc())
+    result = materialize(found.withColumn("rank", F.row_number().over(order).cast("int")))
+    report = F.concat_ws("-", "polarity", F.col("length").cast("string")).alias("report")
+    lines = result.select(report, "rank", F.concat("gram", F.lit(":"), F.col("n").cast("string")).alias("value"))
+    lines.repartition("report").sortWithinPartitions("report", "rank").select("report", "value").write.partitionBy("report").text(out)
+    return result
+
+
 def cohort_vocabulary_job(
     spark: SparkSession, data_dir: str, n: int = 1000, category: str = "Restaurants", city: str = "",
     n_sample: int = 5000, n_words: int = 500,
@@ -342,6 +370,6 @@ TOP_NGRAMS_SCHEMA = T.StructType(
 def tsv_report_round_trip_job(spark: SparkSession, data_dir: str, k: int = 1000, length: int = 2, mode: str = "spaces") -> DataFrame:
     """Writes the spaces-mode bigram report per polarity as TSV and returns it as read back."""
     t, out = open_job(spark, data_dir, "tsv_report_round_trip")
-    top = N.top_ngrams_by_polarity(t.reviews, k, length, mode)
+    top = N.top_k_per_polarity(materialize(N.polarity_ngram_counts(t.reviews, length, mode)), k)
     write_tsv_report(top, out, order_by=["rank"], partition_by=partition_label("polarity", "polarity"))
     return read_tsv_report(spark, out, TOP_NGRAMS_SCHEMA)

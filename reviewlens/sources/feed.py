@@ -186,3 +186,23 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """The written ``routed_lines``; works for an empty feed too."""
     schema = routed_lines(parse_feed(spark.createDataFrame([], tables.RAW_LINES))).schema
     return spark.read.schema(schema).parquet(path)
+
+
+def checkin_counts(parsed: DataFrame) -> DataFrame:
+    """``(business_id, weekday, hour, n)``: check-ins summed over the distinct check-in lines of a parsed feed.
+
+    A record holds its counts by ``hour-weekday``. Entries with another key, or a value
+    that is no whole number from 1 to a million, are left out.
+    """
+    info = F.try_variant_get("doc", "$.checkin_info", "variant")
+    records = parsed.where((F.col("type") == "checkin") & F.col("entity_id").isNotNull() & _kind(info).startswith("OBJECT"))
+    records = records.select("line", F.col("entity_id").alias("business_id"), F.try_variant_get(info, "$", "map<string,variant>").alias("info"))
+    entries = records.dropDuplicates(["line"]).select("business_id", F.explode("info").alias("slot", "value"))
+    amount = F.when(_is_number_kind(_kind(F.col("value"))), F.try_variant_get("value", "$", "double"))
+    parts = F.split("slot", "-")
+    return (
+        entries.select("business_id", "slot", amount.alias("amount"))
+        .where(F.col("slot").rlike(r"\A(1?[0-9]|2[0-3])-[0-6]\z") & F.col("amount").between(1, 1_000_000) & (F.col("amount") == F.floor("amount")))
+        .groupBy("business_id", F.get(parts, 1).try_cast("int").alias("weekday"), F.get(parts, 0).try_cast("int").alias("hour"))
+        .agg(F.sum(F.col("amount").cast("long")).alias("n"))
+    )

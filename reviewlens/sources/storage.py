@@ -46,7 +46,9 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/reviewlens-output"
+    # The session's own checkpoint folder has a new name each time; later sessions look for saved models here.
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return shared.rstrip("/") + "/reviewlens-output"
 
 
 def run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
