@@ -207,9 +207,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     classes = full.groupBy("digest", "key").agg(F.min("doc_id").alias("rep"))
     groups = full.groupBy("key", "n").agg(F.min("doc_id").alias("head"), F.first("prefix").alias("prefix"))
     member = saved(classes.join(groups.select("key", "head"), "key").select("digest", "rep", "head"))
-    places = groups.select("head", "n", F.posexplode("prefix").alias("at", "element"))
-    meeting = places.groupBy("element").agg(F.min("head").alias("first"), F.max("head").alias("last")).filter("first < last")
-    met = saved(places.join(meeting.drop("last"), "element"))
+    # A group has an element once, so two rows of an element are two groups. What differs from row to
+    # row is kept side by side and constants apart, which makes the shuffled rows compress better.
+    places = groups.select("head", "n", F.posexplode("prefix").alias("at", "element")).select("head", "n", "element", "at")
+    meeting = places.groupBy("element").agg(F.min("head").alias("first"), F.count("*").alias("groups")).filter("groups > 1")
+    met = saved(places.join(meeting.drop("groups"), "element"))
 
     # One comparison for each element: with the first group that has it; and with the head of the own group.
     first = met.filter("head = first").select("element", F.col("n").alias("b_n"), F.col("at").alias("b_at"))
