@@ -185,14 +185,18 @@ def unconnected(rows: DataFrame, by: str) -> DataFrame:
     """Pairs of ``rows`` with equal ``by`` that lie in different components, each column as ``a_`` and ``b_``.
 
     ``rows`` has ``rep`` and ``component``. Those of the most frequent component need no
-    comparison among themselves, so they are only paired with the others.
+    comparison among themselves, so they are only paired with the others. The smaller
+    ``rep`` is always ``a``, so a pair is the same for everything that its two have in common.
     """
     sizes = rows.groupBy(by, "component").agg(F.count("*").alias("size"))
     most = sizes.groupBy(by).agg(F.max_by("component", "size").alias("main"), F.count("*").alias("kinds"))
     rows = saved(rows.join(most.filter("kinds > 1").drop("kinds"), by))
     a, b = (rows.select(by, "main", *[F.col(c).alias(f"{x}_{c}") for c in rows.columns if c not in (by, "main")]) for x in "ab")
     pairs = a.filter("a_component != main").join(b.drop("main"), by)
-    return pairs.filter("a_component != b_component and (b_component = main or a_rep < b_rep)")
+    pairs = pairs.filter("a_component != b_component and (b_component = main or a_rep < b_rep)")
+    ordered, columns = F.col("a_rep") < F.col("b_rep"), [c for c in rows.columns if c not in (by, "main")]
+    ends = [F.when(ordered, F.col(f"{x}_{c}")).otherwise(F.col(f"{y}_{c}")).alias(f"{x}_{c}") for x, y in ("ab", "ba") for c in columns]
+    return pairs.select(by, *ends)
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:

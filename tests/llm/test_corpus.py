@@ -94,6 +94,33 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_components(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_are_linked_beside_a_text_with_the_same_passages(spark):
+    """Of three texts that share passages, the later two are near copies and the first is less similar to both."""
+    texts, linked = [], set()
+    for group in range(300):
+        rng = random.Random(group)
+        w = sentences(7, group).split()[:54]
+
+        def changed(places: list[int]) -> str:
+            return " ".join(f"{x}{rng.random()}" if i in places else x for i, x in enumerate(w))
+
+        texts += [changed([0, 1, 25, 53]), changed([]), changed([40])]
+        linked.add((3 * group + 1, 3 * group + 2))
+    found = near_duplicates.near_duplicate_components(docs_of(spark, texts)).collect()
+    component = {r.doc_id: r.component_id for r in found}
+    assert [pair for pair in sorted(linked) if component[pair[0]] != component[pair[1]]] == []
+
+
+def test_a_pair_is_named_alike_for_all_shared_elements(spark):
+    rows = []
+    for element in range(8):  # beside texts 1 and 2, each element is in another text that is linked with one of them
+        other = (3, 1) if element % 2 else (4, 2)
+        rows += [(element, rep, component, 50, element + 3) for rep, component in ((1, 1), (2, 2), other)]
+    pairs = near_duplicates.unconnected(spark.createDataFrame(rows, "element long, rep long, component long, n int, at int"), "element")
+    pairs = pairs.withColumnsRenamed({"a_rep": "a", "b_rep": "b"})
+    assert (1, 2) in {(r.a, r.b) for r in near_duplicates.enough_shared(pairs).collect()}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in components.components(links).collect()}
