@@ -1,7 +1,9 @@
 """Replaces personal data and secrets in text by surrogates.
 
 Email and network addresses, telephone and card numbers, access keys and titled
-names get a replacement of the same kind and form. A replacement depends on a
+names get a replacement of the same kind and form. A name found behind a title is
+replaced wherever else it stands in the text, word by word, so a surname or given name
+alone gets what it gets in the full name. A replacement depends on a
 secret key and the thing that is named, so all mentions of one person, number or
 address stay alike throughout the corpus, however they are written. Replacements
 are checked against each other and against all real values, so different things
@@ -10,6 +12,8 @@ stay different and nobody else's data appears by accident.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +21,20 @@ from reviewlens.llm.common import saved
 
 MALE = "Mr|Herr|Señor|Monsieur|Г-н|господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Г-жа|госпожа"
+#: Letters that belong together, as in O'Neill; an 's, 'd, 'll or 've behind a name is none of it.
+LETTERS = r"[\p{L}\p{M}]++(?:['’](?!(?i:s|d|ll|ve)(?!\p{L}))[\p{L}\p{M}]++)*+"
+#: What may stand before a word of a name: initials and particles as in van der Berg.
+BEFORE = r"(?:\p{Lu}(?:\. ?| )|(?:v[ao]n(?: de[nmr]?)?|de(?: l[ao]s?)?|de[ls]|d[aiu]|dos|bin|ibn|al|el|te[nr]) |[dl]['’])*"
+NAME = rf"{BEFORE}(?=\p{{Lu}}[\p{{L}}\p{{M}}'’-])(?![JS]r(?!\p{{L}})){LETTERS}(?:-{LETTERS})*+"
+#: The words of a name that are replaced: not its initials and particles.
+NAME_WORD = (
+    r"(?:(?<=-)|(?<![\p{L}\p{M}])(?=\p{Lu}))(?!(?i:v[ao]n|de[lmnrs]?|d[aiu]|dos|l[ae]s?|los|[ae]l|bin|ibn|te[nr])[ -])"
+    rf"(?=[\p{{L}}\p{{M}}'’]{{2}}){LETTERS}"
+)
+EDGE = r"(?<![\p{L}\p{N}])"
 #: One alternative for each kind. All start at the edge of a word, which is looked for once, and those
 #: for long runs don't go back, so that text without mentions costs little.
-MENTION = (
-    r"(?<![\p{L}\p{N}])(?:"
+NUMBERS_AND_ADDRESSES = (
     r"[\p{L}\p{N}_.+%-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
     r"|(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
     r"|(?=[A-Za-z]*+\d)(?=\d*+[A-Za-z])[A-Za-z0-9]{20,}+"
@@ -28,22 +42,44 @@ MENTION = (
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
     r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
     r"|\d{3}-\d{2}-\d{4}(?![\d-])"
-    rf"|(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-    r")"
 )
+MENTION = rf"{EDGE}(?:{NUMBERS_AND_ADDRESSES}|(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME})*)"
+#: An initial: behind a title, with a full stop, or a letter that is no word.
+INITIAL = rf"(?:(?<=(?:{MALE}|{FEMALE})\.? )\p{{Lu}}|\p{{Lu}}(?=\.)|[B-HJ-Z])(?=[. ] ?{BEFORE}"
+#: Capital letters by alphabet; an initial is replaced by another one of its own.
+CAPITALS = [[c for c in map(chr, range(*ends)) if c.isupper()] for ends in ((65, 91), (0xC0, 0x180), (0x370, 0x400), (0x400, 0x530))]
 #: Stands in for a secret key of one's own, without which surrogates can be recomputed by anyone.
 DEFAULT_KEY = "change this key in production"
 #: Tries to find a free replacement. They run out only where a form has hardly any free values left.
 MOST_TRIES = 50
 
 
+def name_words(mention: Column) -> Column:
+    """The words of a titled name, in lower case."""
+    return F.transform(F.regexp_extract_all(F.regexp_replace(mention, r"^\S+ ", ""), F.lit(NAME_WORD), F.lit(0)), F.lower)
+
+
+def mention_pattern(names: Column) -> Column:
+    """Finds all that is replaced in a text with those ``names`` (words in lower case)."""
+    some = F.concat(F.lit("(?iu:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    named = F.concat(F.lit(f"|{INITIAL}"), some, F.lit(r")|(?:(?=\p{Lu})|(?<=-))"), some)
+    return F.concat(F.lit(f"{EDGE}(?:{NUMBERS_AND_ADDRESSES}"), F.when(F.array_size(names) > 0, named).otherwise(""), F.lit(")"))
+
+
+def other_initial(letter: Column, key: str) -> Column:
+    """Another capital letter for each, different ones for different letters."""
+    by = int(hashlib.sha256(key.encode()).hexdigest(), 16)
+    turned = [c[(i + 1 + by % (len(c) - 1)) % len(c)] for c in CAPITALS for i in range(len(c))]
+    return F.translate(letter, "".join(x for c in CAPITALS for x in c), "".join(turned))
+
+
 def kind_of(mention: Column) -> Column:
-    """email, ip, man, woman, key, card (13 digits or more) or phone (other numbers)."""
+    """email, ip, initial, name (a word of one), key, card (13 digits or more) or phone (other numbers)."""
     return (
         F.when(mention.contains("@"), "email")
         .when(mention.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "ip")
-        .when(mention.rlike(rf"^({FEMALE})\.? "), "woman")
-        .when(mention.rlike(rf"^({MALE})\.? "), "man")
+        .when(mention.rlike(r"^\p{Lu}$"), "initial")
+        .when(~mention.rlike(r"\d"), "name")
         .when(mention.rlike("[A-Za-z]"), "key")
         .when(F.length(F.regexp_replace(mention, r"\D", "")) >= 13, "card")
         .otherwise("phone")
@@ -51,10 +87,9 @@ def kind_of(mention: Column) -> Column:
 
 
 def value_of(kind: Column, mention: Column) -> Column:
-    """What is named, without the way it is written: digits of a number, a name without its title."""
+    """What is named, without the way it is written: digits of a number, a name in lower case."""
     return (
-        F.when(kind == "email", F.lower(mention))
-        .when(kind.isin("man", "woman"), F.regexp_replace(mention, r"^\S+ ", ""))
+        F.when(kind.isin("email", "name"), F.lower(mention))
         .when(kind.isin("card", "phone"), F.regexp_replace(mention, r"\D", ""))
         .otherwise(mention)
     )
@@ -64,8 +99,8 @@ def surrogate(kind: Column, value: Column, tries: Column, key: str) -> Column:
     """The replacement of ``value`` at the given try, in the form of ``value``.
 
     Numbers keep their length and first digit, card numbers also whether their check
-    digit is right. Names are invented in the alphabet of the original, and given
-    names end as is usual for the gender.
+    digit is right. Names are invented in the alphabet of the original, and women's given
+    names (kind ``woman``) end in a.
     """
     noise = F.sha2(F.concat_ws("|", F.lit(key), kind, value, tries.cast("string")), 512)
     digits = F.translate(noise, "abcdef", "172839")
@@ -90,25 +125,21 @@ def surrogate(kind: Column, value: Column, tries: Column, key: str) -> Column:
 
         return F.array_join(F.transform(F.split(text, ""), swap), "")
 
-    def number(i: int, most: int, source: Column = noise) -> Column:
-        return F.conv(F.substr(source, F.lit(i), F.lit(4)), 16, 10).cast("long") % most
+    def number(i: int, most: int) -> Column:
+        return F.conv(F.substr(noise, F.lit(i), F.lit(4)), 16, 10).cast("long") % most
 
-    def name(source: Column, syllables: int, end: Column) -> Column:
+    def name(syllables: int, end: Column) -> Column:
         cyrillic = value.rlike(r"\p{IsCyrillic}")
         consonants = F.when(cyrillic, "бвгдзклмнпрстф").otherwise("bvgdzklmnprstf")
         vowels = F.when(cyrillic, "аеиоу").otherwise("aeiou")
         parts = []
         for i in range(syllables):
             at = 1 + 8 * i
-            parts += [F.substr(consonants, number(at, 14, source) + 1, F.lit(1))]
-            parts += [F.substr(vowels, number(at + 4, 5, source) + 1, F.lit(1))]
+            parts += [F.substr(consonants, number(at, 14) + 1, F.lit(1))]
+            parts += [F.substr(vowels, number(at + 4, 5) + 1, F.lit(1))]
         ending = F.when(cyrillic, F.translate(end, "an", "ан")).otherwise(end)
-        return F.initcap(F.concat(*parts, ending))
+        return F.concat(*parts, ending)
 
-    # A surname depends on itself alone, so it stays alike with and without a given name.
-    family = F.concat_ws("|", F.lit(key), F.regexp_extract(value, r"\S+$", 0), F.when(~value.contains(" "), tries.cast("string")).otherwise("0"))
-    surname = name(F.sha2(family, 512), 4, F.lit("n"))
-    given = name(noise, 2, F.when(kind == "woman", "a").otherwise("n"))
     long_number = F.concat(F.left(value, F.lit(1)), F.substr(digits, F.lit(2), F.length(value) - 2))
     fitting = F.filter(
         F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: valid(F.concat(long_number, d)) == valid(value)
@@ -118,7 +149,7 @@ def surrogate(kind: Column, value: Column, tries: Column, key: str) -> Column:
     return (
         F.when(kind == "email", F.concat(shaped(F.substring_index(value, "@", 1)), F.lit("@"), F.rtrim(host, F.lit("."))))
         .when(kind == "ip", F.concat_ws(".", number(1, 223) + 1, number(5, 256), number(9, 256), number(13, 256)))
-        .when(kind.isin("man", "woman"), F.when(value.contains(" "), F.concat_ws(" ", given, surname)).otherwise(surname))
+        .when(kind.isin("name", "woman"), name(4, F.when(kind == "woman", "a").otherwise("n")))
         .when(kind == "key", shaped(value))
         .when(kind == "card", F.concat(long_number, last))
         .otherwise(F.concat(F.left(value, F.lit(1)), F.substr(digits, F.lit(2), F.length(value) - 1)))
@@ -126,7 +157,7 @@ def surrogate(kind: Column, value: Column, tries: Column, key: str) -> Column:
 
 
 def written(kind: Column, mention: Column, replacement: Column) -> Column:
-    """``replacement`` written the way ``mention`` is: with its title, capitals, or spaces and signs between digits."""
+    """``replacement`` written the way ``mention`` is: with its capitals, or spaces and signs between digits."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
     filled = F.aggregate(
         F.split(mention, ""),
@@ -138,9 +169,9 @@ def written(kind: Column, mention: Column, replacement: Column) -> Column:
         lambda done: done["text"],
     )
     return (
-        F.when(kind.isin("man", "woman"), F.concat(F.regexp_extract(mention, r"^\S+ ", 0), replacement))
-        .when(kind.isin("card", "phone"), filled)
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper(replacement))
+        F.when(kind.isin("card", "phone"), filled)
+        .when(kind.isin("email", "name", "woman") & (mention == F.upper(mention)), F.upper(replacement))
+        .when(kind.isin("name", "woman") & (mention != F.lower(mention)), F.initcap(replacement))
         .otherwise(replacement)
     )
 
@@ -171,25 +202,36 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     too) stay as they are. Only texts with mentions are moved, to meet their list of
     replacements; equal lists are made once.
     """
+    titled = F.filter("found", lambda m: m.rlike(rf"^(?:{MALE}|{FEMALE})\.? "))
     found = docs.select(F.struct(*docs.columns).alias("doc"), F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)).alias("found"))
-    marked = saved(found.filter(F.array_size("found") > 0))
+    marked = found.filter(F.array_size("found") > 0).withColumn("titled", titled)
+    marked = marked.withColumn("pattern", mention_pattern(F.array_distinct(F.flatten(F.transform("titled", name_words)))))
+    again = F.when(F.array_size("titled") > 0, F.regexp_extract_all("doc.text", F.col("pattern"), F.lit(0))).otherwise(F.col("found"))
+    marked = saved(marked.withColumn("found", again))
+    people = marked.select(F.explode("titled").alias("name")).distinct()
+    given = people.select(F.col("name").rlike(rf"^(?:{FEMALE})\.? ").alias("her"), name_words(F.col("name")).alias("words"))
+    given = given.filter(F.array_size("words") > 1).select("her", F.explode(F.slice("words", 1, F.array_size("words") - 1)).alias("value"))
+    women = given.groupBy("value").agg(F.min("her").alias("her")).filter("her").select("value", F.lit("name").alias("kind"), "her")
     lists = marked.select("found").distinct()
     each = lists.select("found", F.posexplode("found").alias("at", "mention"))
     mentions = each.select("mention").distinct().withColumn("kind", kind_of(F.col("mention")))
-    mentions = saved(mentions.withColumn("value", value_of(F.col("kind"), F.col("mention"))))
-    replaced = mentions.join(assign(mentions.select("kind", "value").distinct(), key), ["kind", "value"]).select(
-        "mention", written(F.col("kind"), F.col("mention"), F.col("replacement")).alias("replacement")
+    mentions = mentions.withColumn("value", value_of(F.col("kind"), F.col("mention"))).join(women, ["kind", "value"], "left")
+    mentions = saved(mentions.withColumn("kind", F.when(F.col("her"), "woman").otherwise(F.col("kind"))).drop("her"))
+    values = mentions.filter("kind != 'initial'").select("kind", "value").distinct()
+    new = F.when(F.col("kind") == "initial", other_initial(F.col("mention"), key)).otherwise(
+        written(F.col("kind"), F.col("mention"), F.col("replacement"))
     )
+    replaced = mentions.join(assign(values, key), ["kind", "value"], "left").select("mention", new.alias("replacement"))
     answers = saved(
         each.join(replaced, "mention")
         .groupBy("found")
         .agg(F.sort_array(F.collect_list(F.struct("at", "replacement")))["replacement"].alias("replacements"))
     )
-    between = F.split("doc.text", MENTION, -1)
+    between = F.split("doc.text", F.col("pattern"), -1)
     text = F.array_join(
         F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("replacements", i), F.lit("")))), ""
     )
-    marked = marked.join(answers, "found").select("doc", text.alias("new"))
+    marked = marked.join(answers, "found", "left").select("doc", text.alias("new"))
     new = {"text": F.col("new")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("new").cast(docs.schema["n_chars"].dataType)

@@ -147,6 +147,27 @@ def test_private_data_is_replaced_alike_and_in_form(spark):
     assert lower.upper() == upper
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # Made-up people.
+    texts = [
+        "Mr John Miller came. John Miller's car; MILLER, J. Miller and John. A miller.",
+        "Mr Jean-Luc Picard, Mr McDonald, Mr O'Neill's dog, Mr J. R. Abel, Mrs Eva van der Berg. Picard and O'Neill met Berg. I saw Mr McDonald I think.",
+        "John Miller has no title here.",
+    ]
+    rows = [r.text for r in private_data.replace_private(docs_of(spark, texts), "key").orderBy("doc_id").collect()]
+    john, miller = re.match(r"Mr (\w+) (\w+) came", rows[0]).groups()
+    initial = re.search(r"(\w)\. " + miller, rows[0])[1]
+    assert initial != "J"
+    assert rows[0] == f"Mr {john} {miller} came. {john} {miller}'s car; {miller.upper()}, {initial}. {miller} and {john}. A miller."
+    form = (
+        r"Mr \w+-\w+ (\w+), Mr (\w+), Mr (\w+)'s dog, Mr [^J]\. [^R]\. \w+, Mrs \w+a van der (\w+)\."
+        r" \1 and \3 met \4\. I saw Mr \2 I think\."
+    )
+    assert re.fullmatch(form, rows[1])
+    assert not re.search("Jean|Luc|Picard|Donald|Neill|Abel|Eva|Berg", rows[1])
+    assert rows[2] == texts[2]
+
+
 def test_surrogates_are_distinct_even_in_small_ranges(spark):
     numbers = spark.createDataFrame([("phone", f"1{i:02d}") for i in range(40)], "kind string, value string")
     found = private_data.assign(numbers, "key").collect()
