@@ -184,7 +184,8 @@ def assign(values: DataFrame, key: str) -> DataFrame:
     """
     real = values.select("kind", "value", F.col("value").alias("replacement"), F.lit(-1).alias("tries"))
     tried = values.withColumn("tries", F.lit(0))
-    order = Window.partitionBy("kind", "replacement").orderBy("tries", "value")
+    among = F.when(F.col("kind") == "woman", "name").otherwise(F.col("kind"))  # a given name can be another's surname
+    order = Window.partitionBy(among, "replacement").orderBy("tries", "value")
     for _ in range(MOST_TRIES):
         named = tried.withColumn("replacement", surrogate(F.col("kind"), F.col("value"), F.col("tries"), key))
         placed = named.unionByName(real).withColumn("place", F.row_number().over(order)).filter("tries >= 0")

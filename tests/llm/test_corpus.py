@@ -168,6 +168,15 @@ def test_names_are_replaced_wherever_they_stand(spark):
     assert rows[2] == texts[2]
 
 
+def test_surnames_that_clash_stay_alike_with_and_without_a_given_name(spark):
+    # Made-up people, so many that the first choice of surrogate is the same for some.
+    names = ["".join("bdfgklmnprstvz"[i // 14**k % 14] + "aeiou"[(i + k) % 5] for k in range(4)).capitalize() for i in range(20_000)]
+    texts = [f"Mr {n} is Mr John {n}" for n in names]
+    new = [r.text.split() for r in private_data.replace_private(docs_of(spark, texts), "key").collect()]
+    assert [t for t in new if t[1] != t[-1]] == []
+    assert len({t[1] for t in new}) == len(set(names)) == len(names)
+
+
 def test_surrogates_are_distinct_even_in_small_ranges(spark):
     numbers = spark.createDataFrame([("phone", f"1{i:02d}") for i in range(40)], "kind string, value string")
     found = private_data.assign(numbers, "key").collect()
