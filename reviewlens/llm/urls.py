@@ -10,9 +10,7 @@ to block, the others to allow, so it also finds words that go along with such te
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.ml.classification import NaiveBayes
@@ -31,8 +29,8 @@ RULES = {
     "net/fr/": "block",
 }
 UNSAFE = ("adult", "bet", "bets", "betting", "casino", "escort", "gambling", "nude", "poker", "porn", "sex", "slots", "xxx")
-#: Words of the language model (the most frequent ones), longest word, and features of the classifier.
-WORDS, LONGEST, FEATURES = 50_000, 24, 1 << 16
+#: Longest word of the language model, and features of the classifier.
+LONGEST, FEATURES = 24, 1 << 16
 
 
 def host_of(url: Column) -> Column:
@@ -56,21 +54,23 @@ def rule_for(host: Column, path: Column, rules: dict[str, str] = RULES) -> Colum
     return found
 
 
-def word_counts(pages: DataFrame) -> dict[str, int]:
-    """The most frequent words of all pages' text with their counts, counted over the whole table."""
+def word_counts(pages: DataFrame) -> DataFrame:
+    """``word`` and ``n`` of all words in the pages' text; unsafe terms have a fixed count."""
     text = F.lower(F.regexp_replace(F.coalesce("html", F.lit("")), r"<[^>]*>", " "))
     each = pages.select(F.explode(F.regexp_extract_all(text, F.lit(rf"\b[a-z]{{2,{LONGEST}}}\b"), F.lit(0))).alias("word"))
-    top = each.groupBy("word").count().orderBy(F.desc("count"), "word").limit(WORDS)
-    return {r["word"]: r["count"] for r in top.collect()} | dict.fromkeys(UNSAFE, 1_000)
+    counts = each.groupBy("word").agg(F.count("*").alias("n")).filter(~F.col("word").isin(*UNSAFE))
+    return counts.unionByName(pages.sparkSession.createDataFrame([(w, 1_000) for w in UNSAFE], "word string, n long"))
 
 
 class Splitter:
-    """Splits runs of letters into the words that make them likeliest."""
+    """Splits runs of letters into the words that make them likeliest.
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        self.total = math.log(sum(counts.values()))
+    ``counts`` needs only words that are in those letters if ``total`` has the sum of all counts.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None) -> None:
+        self.total = math.log(total or sum(counts.values()))
         self.log = {w: math.log(n) - self.total for w, n in counts.items()}
-        self.split = lru_cache(100_000)(self.split)
 
     def cost(self, word: str) -> float:
         """An unknown word is the less likely the longer it is."""
@@ -88,21 +88,34 @@ class Splitter:
             end = start
         return found[::-1]
 
-    def words(self, host: str | None, path: str | None) -> list[str]:
-        return [w for part in re.findall(r"[a-z]+", f"{host or ''} {path or ''}".lower()) for w in self.split(part)]
 
+def with_words(addresses: DataFrame, counts: DataFrame) -> DataFrame:
+    """``addresses`` (``at`` is their key) with the words of ``host`` and ``path`` in column ``words``.
 
-def with_words(addresses: DataFrame, counts: dict[str, int]) -> DataFrame:
-    """``addresses`` with the words of ``host`` and ``path`` in column ``words``."""
-    shared = addresses.sparkSession.sparkContext.broadcast(counts)
+    Each distinct run of letters is split once, with the counts of the words that it contains.
+    """
+    counts = saved(counts)
+    total = counts.agg(F.sum("n")).first()[0]
 
     def split(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        splitter = Splitter(shared.value)
-        for hosts, paths in batches:
-            yield pd.Series([splitter.words(h, p) for h, p in zip(hosts, paths)], dtype=object)
+        for runs, known in batches:
+            yield pd.Series(
+                [Splitter({} if k is None else {w["word"]: w["n"] for w in k}, total).split(run) for run, k in zip(runs, known)], dtype=object
+            )
 
     split.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
-    return addresses.withColumn("words", F.pandas_udf(split, "array<string>")("host", "path"))
+    letters = F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit("[a-z]+"), F.lit(0))
+    each = addresses.select("at", F.explode(letters).alias("run")).withColumn("key", F.unhex(F.md5("run")))
+    runs = saved(each.select("key", "run").dropDuplicates(["key"]))
+    # A long run is not repeated for each of its parts: only its key is.
+    from_each = F.transform(F.sequence(F.lit(1), F.length("run")), lambda i: F.substr("run", i, F.lit(LONGEST)))
+    starts = runs.select("key", F.explode(from_each).alias("rest")).filter(F.length("rest") > 1)
+    parts = F.transform(F.sequence(F.lit(2), F.length("rest")), lambda n: F.left("rest", n))
+    inside = starts.select("key", F.explode(parts).alias("word")).join(counts, "word")
+    known = inside.groupBy("key").agg(F.collect_set(F.struct("word", "n")).alias("known"))
+    divided = saved(runs.join(known, "key", "left").select("key", F.pandas_udf(split, "array<string>")("run", "known").alias("words")))
+    found = each.select("at", "key").join(divided, "key").groupBy("at").agg(F.flatten(F.collect_list("words")).alias("words"))
+    return addresses.join(found, "at", "left").withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
 
 
 def classify(addresses: DataFrame) -> DataFrame:
@@ -126,6 +139,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     Null addresses and those without ``://`` have an empty host and path and are allowed.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    parts = saved(parts.withColumn("at", F.monotonically_increasing_id()))
     judged = classify(saved(with_words(parts, word_counts(pages))))
     rule = rule_for(F.col("host"), F.col("path"))
     by_rule = F.create_map(*[F.lit(x) for pair in RULES.items() for x in pair])

@@ -262,3 +262,10 @@ def test_addresses_are_judged_by_rules_then_words(spark):
     pages = spark.createDataFrame([(i, u, "<p>garden home</p>") for i, u, _, _ in rows], "page_id long, url string, html string")
     found = {r.page_id: (r.rule, r.verdict) for r in urls.judge_pages(pages).collect()}
     assert found == {i: (rule, verdict) for i, _, rule, verdict in rows}
+
+
+def test_rare_words_in_addresses_stay_whole(spark):
+    common = ["".join("bcdfghjklm"[i // 10**k % 10] + "aeiou"[(i + k) % 5] for k in range(5)) for i in range(50_000)]
+    text = " ".join(common + ["middle", "sex"]) * 2 + " middlesex"
+    pages = spark.createDataFrame([(1, "http://middlesex.org/", text), (2, None, None)], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in urls.judge_pages(pages).collect()} == {1: "allow", 2: "allow"}
