@@ -13,8 +13,6 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +27,8 @@ RULES = {
     "net/fr/": "block",
 }
 UNSAFE = ("adult", "bet", "bets", "betting", "casino", "escort", "gambling", "nude", "poker", "porn", "sex", "slots", "xxx")
-#: Longest word of the language model, and features of the classifier.
-LONGEST, FEATURES = 24, 1 << 16
+#: Longest word of the language model, and what the classifier adds to each count.
+LONGEST, SMOOTHING = 24, 0.01
 
 
 def host_of(url: Column) -> Column:
@@ -119,18 +117,27 @@ def with_words(addresses: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def classify(addresses: DataFrame) -> DataFrame:
-    """``addresses`` with ``blocked``, the classifier's verdict on ``words``; without words an address is allowed.
+    """``addresses`` (``at`` is their key) with ``blocked``, the classifier's verdict on ``words``.
 
-    Each unsafe term is an example too, so that there always are some.
+    Every word has its own counts. Without words an address is allowed. Each unsafe term is an example too, so that there always are some.
     """
     spark = addresses.sparkSession
     unsafe = F.arrays_overlap("words", F.array(*[F.lit(w) for w in UNSAFE]))
     terms = spark.createDataFrame([([w], 1.0) for w in UNSAFE] + [(["home"], 0.0)], "words array<string>, label double")
     examples = addresses.select("words", F.coalesce(unsafe, F.lit(False)).cast("double").alias("label")).unionByName(terms)
-    features = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="features")
-    model = NaiveBayes(smoothing=0.01, predictionCol="blocked", rawPredictionCol="", probabilityCol="").fit(features.transform(examples))
-    scored = model.transform(features.transform(addresses))
-    return scored.withColumn("blocked", (F.col("blocked") == 1.0) & (F.array_size("words") > 0)).drop("features")
+    n = examples.agg(F.count("*").alias("all"), F.sum("label").alias("block")).first()
+    bad, good = F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")
+    counts = saved(examples.select("label", F.explode("words").alias("word")).groupBy("word").agg(bad, good))
+    total = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("words")).first()
+
+    def rate(of: str) -> Column:
+        return (F.col(of) + SMOOTHING) / (total[of] + SMOOTHING * total["words"])
+
+    odds = counts.select("word", F.log(rate("bad") / rate("good")).alias("odds"))
+    before = math.log((n["block"] + SMOOTHING) / (n["all"] - n["block"] + SMOOTHING))
+    each = addresses.select("at", F.explode("words").alias("word")).join(odds, "word")
+    scored = addresses.join(each.groupBy("at").agg(F.sum("odds").alias("odds")), "at", "left")
+    return scored.withColumn("blocked", F.coalesce(F.col("odds") + before > 0, F.lit(False))).drop("odds")
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:

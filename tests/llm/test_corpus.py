@@ -269,3 +269,12 @@ def test_rare_words_in_addresses_stay_whole(spark):
     text = " ".join(common + ["middle", "sex"]) * 2 + " middlesex"
     pages = spark.createDataFrame([(1, "http://middlesex.org/", text), (2, None, None)], "page_id long, url string, html string")
     assert {r.page_id: r.verdict for r in urls.judge_pages(pages).collect()} == {1: "allow", 2: "allow"}
+
+
+def test_words_of_addresses_are_told_apart(spark):
+    """Two harmless words whose 16-bit hashes are that of an unsafe term."""
+    urls_of = ["http://porn.org/"] * 30 + ["http://garden.org/"] * 30 + ["http://usa.org/", "http://hinting.org/"]
+    rows = [(i, u, "porn garden usa hinting org " * 9) for i, u in enumerate(urls_of)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in urls.judge_pages(pages).collect()}
+    assert [found[i] for i in range(62)] == ["block"] * 30 + ["allow"] * 32
