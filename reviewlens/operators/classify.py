@@ -18,8 +18,8 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +87,18 @@ def train_linear_svm(
     return _fit(svm, fold_training_rows(train, features), features)
 
 
+def train_word_classifier(train: DataFrame, n_features: int = 1 << 18, max_iter: int = 50, reg_param: float = 0.01) -> PipelineModel:
+    """Logistic regression for a binary ``label`` on the weighted frequencies of the ``words`` of each row."""
+    words = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
+    weighted = IDF(inputCol="counts", outputCol="features")
+    regression = LogisticRegression(maxIter=max_iter, regParam=reg_param, labelCol="label", featuresCol="features")
+    data = train.select("label", "words").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[words, weighted, regression]).fit(data)
+    finally:
+        data.unpersist()
+
+
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(*keep, label, prediction)`` for each row."""
     return model.transform(df).select(*keep, F.col("label").cast("double").alias("label"), F.col("prediction").cast("double"))

@@ -15,11 +15,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.functions.dates import month_index, month_range, shift_month
+from reviewlens.functions.dates import month_index, month_range, month_start, shift_month
 from reviewlens.operators.reviews import STAR_COLUMNS
 
 COUNTERS = ("total", *STAR_COLUMNS)
@@ -265,3 +265,32 @@ def category_volume_forecast(hist: DataFrame, categories: DataFrame, fit_target:
     return sums.mapInPandas(
         _solve_each, "category string, n long, intercept double, b1 double, b2 double, b3 double, b4 double, b5 double, predicted double"
     )
+
+
+def smoothed_volumes(histogram: DataFrame, until: str) -> DataFrame:
+    """``(business_id, alpha, smoothed)``: the exponentially smoothed monthly total of each business at month ``until``.
+
+    ``alpha``, the weight of the newest month, is the least of 0.1 to 0.9 that foretells each month
+    from those before it with the smallest squared error. Businesses without an earlier month have no row.
+    """
+    known = histogram.where(F.col("month") <= until).groupBy("business_id").agg(
+        F.min("month").alias("first"), F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("totals")
+    )
+    months = F.sequence(month_start("first"), month_start(F.lit(until)), F.expr("interval 1 month"))
+    total = F.transform(months, lambda m: F.coalesce(F.try_element_at("totals", F.date_format(m, "yyyy-MM")), F.lit(0)).cast("double"))
+    series = known.select("business_id", total.alias("series"))
+
+    def fit(alpha: float) -> Column:
+        start = F.struct(F.get("series", F.lit(0)).alias("level"), F.lit(0.0).alias("errors"))
+        later = F.slice("series", F.lit(2), F.array_size("series") - 1)
+        end = F.aggregate(later, start, lambda s, y: F.struct(
+            (alpha * y + (1 - alpha) * s["level"]).alias("level"), (s["errors"] + F.pow(y - s["level"], 2)).alias("errors")
+        ))
+        return F.struct(F.lit(alpha).alias("alpha"), end.alias("end"))
+
+    fits = series.select("business_id", F.array(*[fit(i / 10) for i in range(1, 10)]).alias("fits"))
+    least = F.array_min(F.transform("fits", lambda f: f["end"]["errors"]))
+    best = fits.select("business_id", "fits", least.alias("least")).select(
+        "business_id", F.get(F.filter("fits", lambda f: f["end"]["errors"] <= F.col("least") + 1e-6), F.lit(0)).alias("best")
+    )
+    return best.select("business_id", "best.alpha", F.col("best.end.level").alias("smoothed"))

@@ -130,3 +130,32 @@ def exclusive_ngram_counts(top: DataFrame) -> DataFrame:
     only_good = good.join(bad.select("gram"), "gram", "left_anti").select(F.lit("good").alias("polarity"), "gram", "n")
     only_bad = bad.join(good.select("gram"), "gram", "left_anti").select(F.lit("bad").alias("polarity"), "gram", "n")
     return only_good.unionByName(only_bad)
+
+
+def phrases_by_association(counts: DataFrame, k: int = 2000) -> DataFrame:
+    """``(gram, n, score, rank)``: the ``k`` bigrams whose words stand together more often than chance would have it.
+
+    ``counts`` has every bigram's ``n``; it is read several times, so save it first. ``score`` is the log-likelihood
+    ratio of the four cells that count a phrase's words together, each without the other, and neither.
+    """
+    words = F.split("gram", " ")
+    pairs = counts.select("gram", "n", F.get(words, F.lit(0)).alias("one"), F.get(words, F.lit(1)).alias("two"))
+    firsts, seconds = (pairs.groupBy(c).agg(F.sum("n").alias(total)) for c, total in (("one", "r"), ("two", "c")))
+    total = F.lit(counts.agg(F.sum("n")).first()[0] or 0)
+    whole = pairs.join(firsts, "one").join(seconds, "two").select("gram", "n", "r", "c")
+
+    def exact(c: Column) -> Column:
+        return c.cast("decimal(19,0)")
+
+    n, r, c = F.col("n"), F.col("r"), F.col("c")
+    size = total.cast("double")
+    cells = (
+        (n, r * (c / size)), (r - n, r * ((total - c) / size)), (c - n, (total - r) * (c / size)),
+        (total - r - c + n, (total - r) * ((total - c) / size)),
+    )
+    score = F.lit(0.0)
+    for seen, expected in cells:
+        score += F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    scored = whole.where(exact(n) * exact(total) > exact(r) * exact(c)).select("gram", "n", F.round(2 * score, 3).alias("score"))
+    order = (F.desc("score"), F.asc("gram"))
+    return scored.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -171,6 +171,12 @@ def monthly_star_histogram(reviews: DataFrame) -> DataFrame:
     )
 
 
+def merged_histograms(hist: DataFrame, more: DataFrame) -> DataFrame:
+    """The sums of two monthly star histograms, with a row for each business and month of either."""
+    columns = ("total", *STAR_COLUMNS)
+    return hist.unionByName(more).groupBy("business_id", "month").agg(*[F.sum(c).alias(c) for c in columns])
+
+
 def review_count_reconciliation(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Stored ``review_count`` against distinct reviews present, per business."""
     present = distinct_reviews(reviews, ["business_id"]).groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))

@@ -146,10 +146,11 @@ def regression_diagnostics_by_month_job(spark: SparkSession, data_dir: str, year
 
 
 def forecast_next_month_volume_job(spark: SparkSession, data_dir: str, fit_target: str = "2015-12") -> DataFrame:
-    """Predicted volume of the month after ``fit_target`` for every design business."""
-    hist = materialize(histogram(spark, data_dir))
+    """Predicted volume of the month after the last full one, by the regression fitted to ``fit_target``."""
+    reviews = Tables(spark, data_dir).reviews
+    hist = materialize(monthly_star_histogram(reviews))
     beta = FC.fit_volume_regression(FC.forecast_design(hist, fit_target))
-    scoring = FC.forecast_design(hist, shift_month(fit_target, 1))
+    scoring = FC.forecast_design(hist, shift_month(last_full_month(reviews) or fit_target, 1))
     return scoring.select("business_id", *FC.X_COLUMNS, FC.predict_volume(scoring, beta).alias("predicted"))
 
 
@@ -172,6 +173,22 @@ def last_full_month(reviews: DataFrame) -> str | None:
     return counted.agg(F.date_format(F.add_months(F.date_add(latest, 1), -1), "yyyy-MM")).first()[0]
 
 
+def smoothed_volume_forecast_job(spark: SparkSession, data_dir: str, target: str = "2015-12") -> DataFrame:
+    """Each business's volume in ``target`` beside two forecasts from earlier months; writes the mean squared errors."""
+    t, out = open_job(spark, data_dir, "smoothed_volume_forecast")
+    hist = materialize(monthly_star_histogram(t.reviews))
+    before = shift_month(target, -1)
+    design = FC.forecast_design(hist, target)
+    beta = FC.fit_volume_regression(FC.forecast_design(hist, before))
+    smooth = FC.smoothed_volumes(hist, before)
+    result = materialize(design.join(smooth, "business_id", "left").select(
+        "business_id", "y", "alpha", F.coalesce("smoothed", F.lit(0.0)).alias("smoothed"), FC.predict_volume(design, beta).alias("regression")
+    ))
+    errors = [F.avg(F.pow(F.col("y") - F.col(c), 2)).alias(f"mse_{c}") for c in ("smoothed", "regression")]
+    write_tsv_report(result.agg(*errors), f"{out}/errors")
+    return result
+
+
 def category_rating_trend_forecast_job(spark: SparkSession, data_dir: str, fit_target: str = "2015-12") -> DataFrame:
     """A volume regression per business category and the category's forecast for the month after the last full one."""
     t = Tables(spark, data_dir)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import tokens
 from reviewlens.operators import classify as C
 from reviewlens.operators import sampling as P
+from reviewlens.operators.ngrams import polarity_texts
 from reviewlens.plans.common import materialize, open_job
 from reviewlens.plans.text_reports import REVIEW_LEXICON_FEATURES_SQL, review_features
 from reviewlens.sources.libsvm import libsvm_as_columns, read_dense_points, read_libsvm, write_libsvm
@@ -154,6 +156,22 @@ def train_linear_svm_job(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return _summary(spark, train, predictions, with_share=False)
 
 
+def classify_reviews_by_words_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Tells good reviews from bad ones by their words alone: the held-out reviews with label and prediction.
+
+    Saves the model, scores with the reloaded one and writes the error beside the class shares.
+    """
+    t, out = open_job(spark, data_dir, "classify_reviews_by_words")
+    texts = polarity_texts(t.reviews).select(
+        "review_id", (F.col("polarity") == "good").cast("double").alias("label"), tokens("text", "words").alias("words")
+    )
+    train, test = _split(texts, seed)
+    C.save_model(C.train_word_classifier(train), f"{out}/model")
+    predictions = materialize(C.predict(C.load_model(f"{out}/model"), test, keep=("review_id",)))
+    write_tsv_report(_summary(spark, train, predictions, with_share=True), f"{out}/summary")
+    return predictions
+
+
 _SOURCE_MARKER = "source"
 
 

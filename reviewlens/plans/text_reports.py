@@ -373,3 +373,19 @@ def tsv_report_round_trip_job(spark: SparkSession, data_dir: str, k: int = 1000,
     top = N.top_k_per_polarity(materialize(N.polarity_ngram_counts(t.reviews, length, mode)), k)
     write_tsv_report(top, out, order_by=["rank"], partition_by=partition_label("polarity", "polarity"))
     return read_tsv_report(spark, out, TOP_NGRAMS_SCHEMA)
+
+
+PHRASES_BY_ASSOCIATION_SQL = f"""
+WITH g AS ({NGRAM_COUNTS_SQL}),
+p AS (SELECT gram, n, sum(n) OVER () AS t, sum(n) OVER (PARTITION BY split_part(gram, ' ', 1)) AS r,
+             sum(n) OVER (PARTITION BY split_part(gram, ' ', 2)) AS c FROM g),
+e AS (SELECT gram, n, list_zip([n, r - n, c - n, t - r - c + n], [r * c / t, r * (t - c) / t, (t - r) * c / t, (t - r) * (t - c) / t]) AS cells
+      FROM p WHERE n * t > r * c),
+s AS (SELECT gram, n, round(2 * list_sum([CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] / x[2]) ELSE 0 END FOR x IN cells]), 3) AS score FROM e)
+SELECT *, row_number() OVER (ORDER BY score DESC, gram) AS rank FROM s QUALIFY rank <= 2000
+"""
+
+
+def phrases_by_association_job(spark: SparkSession, data_dir: str, k: int = 2000) -> DataFrame:
+    """The two-word phrases of all reviews that are set ones rather than chance neighbours."""
+    return N.phrases_by_association(materialize(N.ngram_counts(Tables(spark, data_dir).reviews)), k)

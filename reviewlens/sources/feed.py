@@ -108,9 +108,10 @@ def parse_feed(raw: DataFrame) -> DataFrame:
 
     The JSON parser ignores what follows a complete value. So each line is parsed as the
     first of two array elements, the second being the line's own hash: only if both come
-    back and nothing else, the line is one value. A line that repeats a key within an
-    object counts as malformed, as its value would be ambiguous.
+    back and nothing else, the line is one value. Where a line repeats a key within an
+    object, the last value counts; this sets the session's option that allows it.
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line_hash = F.xxhash64("line")
     pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(","), line_hash.cast("string"), F.lit("]")))
     whole = (F.try_variant_get(pair, "$[1]", "bigint") == line_hash) & F.try_variant_get(pair, "$[2]", "variant").isNull()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from reviewlens.functions.dates import shift_month
 from reviewlens.operators import forecast as FC
 from reviewlens.operators import sampling as P
+from reviewlens.sources.tables import Tables
 
 DESIGN_SCHEMA = "business_id string, month string, x1 long, x2 long, x3 long, x4 long, x5 long, y long"
 
@@ -97,7 +99,10 @@ def test_forecast_next_month_uses_fitted_coefficients(spark, odd_dir):
 
     X, y = _xy(forecast_design_job(spark, odd_dir).collect())
     beta = np.linalg.lstsq(X, y, rcond=None)[0]
-    scoring = {r.business_id: r for r in FC.forecast_design(histogram(spark, odd_dir), "2016-01").collect()}
+    latest = max(r.date for r in Tables(spark, odd_dir).reviews.where("stars is not null and try_to_date(date) is not null").collect())
+    month = latest[:7] if latest[-2:] in ("30", "31") and latest[5:7] != "02" else shift_month(latest[:7], -1)
+    assert month not in ("2015-11", "2015-12")  # so the fit's own months would be seen
+    scoring = {r.business_id: r for r in FC.forecast_design(histogram(spark, odd_dir), shift_month(month, 1)).collect()}
     for r in forecast_next_month_volume_job(spark, odd_dir).collect():
         s = scoring[r.business_id]
         assert (r.x1, r.x2, r.x3, r.x4, r.x5) == (s.x1, s.x2, s.x3, s.x4, s.x5)

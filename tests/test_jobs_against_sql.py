@@ -9,6 +9,7 @@ from reviewlens.plans import business_reports as business
 from reviewlens.plans import feed_jobs as feed
 from reviewlens.plans import forecast_jobs as forecast
 from reviewlens.plans import model_jobs as models
+from reviewlens.plans import relation_reports as relations
 from reviewlens.plans import review_reports as reviews
 from reviewlens.plans import text_reports as text
 from reviewlens.plans import user_reports as users
@@ -76,6 +77,14 @@ CASES = {
     "learned_lexicon_features": (text.learned_lexicon_features_job, text.LEARNED_LEXICON_FEATURES_SQL),
     "stream_business_review_counts": (feed.stream_business_review_counts_job, feed.STREAM_BUSINESS_REVIEW_COUNTS_SQL),
     "stream_monthly_star_histogram": (feed.stream_monthly_star_histogram_job, feed.STREAM_MONTHLY_STAR_HISTOGRAM_SQL),
+    "refresh_star_histogram": (feed.refresh_star_histogram_job, feed.REFRESH_STAR_HISTOGRAM_SQL),
+    "phrases_by_association": (text.phrases_by_association_job, text.PHRASES_BY_ASSOCIATION_SQL),
+    "businesses_sharing_reviewers": (relations.businesses_sharing_reviewers_job, relations.BUSINESSES_SHARING_REVIEWERS_SQL),
+    "nearest_competitors": (relations.nearest_competitors_job, relations.NEAREST_COMPETITORS_SQL),
+    "review_bursts": (relations.review_bursts_job, relations.REVIEW_BURSTS_SQL),
+    "tips_with_last_review": (relations.tips_with_last_review_job, relations.TIPS_WITH_LAST_REVIEW_SQL),
+    "review_history_features": (relations.review_history_features_job, relations.REVIEW_HISTORY_FEATURES_SQL),
+    "reviewer_retention": (relations.reviewer_retention_job, relations.REVIEWER_RETENTION_SQL),
 }
 
 
