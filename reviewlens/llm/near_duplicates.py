@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.common import saved
@@ -27,17 +27,19 @@ WORDS = 5
 #: Two documents are linked when the intersection is at least this many hundredths of the union.
 PERCENT = 80
 #: Bits of a shingle's hash by which shingles are counted to find the common ones.
-BUCKET_BITS = 22
+BUCKET_BITS = 20
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 class WordHashes(dict):
-    """Hashes by word; forgets all when it holds a million."""
+    """Hashes by word; remembers short words only, and forgets all when it holds 300,000."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
+        h = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 32:
+            if len(self) >= 300_000:
+                self.clear()
+            self[word] = h
         return h
 
 
@@ -56,23 +58,25 @@ def shingle_set(text: str | None, known: WordHashes) -> np.ndarray:
 def commonness(texts: DataFrame) -> np.ndarray:
     """A level from 0 for each bucket of hashes, higher for shingles that many documents share.
 
-    The result has a fixed size. A task reports only the buckets that stand out among its
-    own texts. The levels only serve to put common shingles at the end of the common
-    order, and any order gives right results.
+    Buckets are counted over all texts before any is called common, so the levels don't
+    depend on how the texts are spread over tasks. Counts and levels have a fixed size. The levels
+    only serve to put common shingles at the end of the common order, and any order gives right results.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, total = WordHashes(), np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            buckets = [(shingle_set(text, known) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for text in batch["text"]]
-            if buckets:
-                total += np.bincount(np.concatenate(buckets), minlength=total.size)
-        high = np.flatnonzero(total > 2 * total.mean() + 8)
-        yield pd.DataFrame({"bucket": high, "n": total[high]})
-
-    found = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+            for text in batch["text"]:
+                np.add.at(total, (shingle_set(text, known) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), 1)
+        found = np.flatnonzero(total)
+        for some in np.array_split(found, 1 + found.size // 100_000):
+            yield pd.DataFrame({"bucket": some, "n": total[some]})
+
+    counts = saved(texts.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")))
+    mean = (counts.agg(F.sum("n")).first()[0] or 0) / (1 << BUCKET_BITS)
+    found = counts.filter(F.col("n") > 2 * mean + 8).toArrow()
     levels = np.zeros(1 << BUCKET_BITS, np.uint8)
-    levels[found["bucket"].to_numpy()] = np.log2(found["n"].to_numpy()).astype(np.uint8)
+    levels[found["bucket"].to_numpy()] = 4 * np.log2(found["n"].to_numpy())
     return levels
 
 
@@ -181,9 +185,23 @@ def enough_shared(pairs: DataFrame) -> DataFrame:
     )
 
 
-def unconnected(rows: DataFrame, by: str) -> DataFrame:
+def few_differences() -> Column:
+    """Whether two sets can still be similar by where a shared element stands in them, ``a_at`` and ``b_at``.
+
+    All sets have one order. So of the elements ahead of the shared one, those that no other
+    prefix has (``a_before`` and ``b_before``) are only in one of the two sets. The others can match at best one
+    to one, and so can those behind it.
+    """
+    ahead = F.col("a_before") + F.col("b_before") + F.abs(F.col("a_at") - F.col("a_before") - F.col("b_at") + F.col("b_before"))
+    behind = F.abs(F.col("a_n") - F.col("a_at") - F.col("b_n") + F.col("b_at"))
+    return (100 + PERCENT) * (ahead + behind) <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n"))
+
+
+def unconnected(rows: DataFrame, by: str, fit: Column | None = None) -> DataFrame:
     """Pairs of ``rows`` with equal ``by`` that lie in different components, each column as ``a_`` and ``b_``.
 
+    ``fit`` is a condition on these columns that doesn't depend on which of the two is ``a``.
+
     ``rows`` has ``rep`` and ``component``. Those of the most frequent component need no
     comparison among themselves, so they are only paired with the others. The smaller
     ``rep`` is always ``a``, so a pair is the same for everything that its two have in common.
@@ -193,7 +211,7 @@ def unconnected(rows: DataFrame, by: str) -> DataFrame:
     rows = saved(rows.join(most.filter("kinds > 1").drop("kinds"), by))
     a, b = (rows.select(by, "main", *[F.col(c).alias(f"{x}_{c}") for c in rows.columns if c not in (by, "main")]) for x in "ab")
     pairs = a.filter("a_component != main").join(b.drop("main"), by)
-    pairs = pairs.filter("a_component != b_component and (b_component = main or a_rep < b_rep)")
+    pairs = pairs.filter("a_component != b_component and (b_component = main or a_rep < b_rep)").filter(F.lit(True) if fit is None else fit)
     ordered, columns = F.col("a_rep") < F.col("b_rep"), [c for c in rows.columns if c not in (by, "main")]
     ends = [F.when(ordered, F.col(f"{x}_{c}")).otherwise(F.col(f"{y}_{c}")).alias(f"{x}_{c}") for x, y in ("ab", "ba") for c in columns]
     return pairs.select(by, *ends)
@@ -231,7 +249,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     labelled = member.join(joined.withColumnRenamed("id", "rep"), "rep", "left")
     labelled = saved(labelled.select("rep", "head", F.coalesce("component", "rep").alias("component")))
     ends = [F.col("a_rep").alias("a"), F.col("b_rep").alias("b")]
-    between = unconnected(met.select("head", "element", "n", "at").join(labelled, "head").drop("head"), "element")
+    shared_before = F.row_number().over(Window.partitionBy("head").orderBy("at")) - 1
+    placed = met.select("head", "element", "n", "at", (F.col("at") - shared_before).alias("before"))
+    between = unconnected(placed.join(labelled, "head").drop("head"), "element", few_differences())
     rest = enough_shared(between.select(*ends, "a_n", "b_n", "a_at", "b_at"))
     within = unconnected(labelled, "head").select(*ends)
     more = similar(rest.unionByName(within).distinct(), described, docs)
