@@ -23,8 +23,8 @@ MALE = "Mr|Herr|Señor|Monsieur|Г-н|господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Г-жа|госпожа"
 #: Letters that belong together, as in O'Neill; an 's, 'd, 'll or 've behind a name is none of it.
 LETTERS = r"[\p{L}\p{M}]++(?:['’](?!(?i:s|d|ll|ve)(?!\p{L}))[\p{L}\p{M}]++)*+"
-#: What may stand before a word of a name: initials and particles as in van der Berg.
-BEFORE = r"(?:\p{Lu}(?:\. ?| )|(?:v[ao]n(?: de[nmr]?)?|de(?: l[ao]s?)?|de[ls]|d[aiu]|dos|bin|ibn|al|el|te[nr]) |[dl]['’])*"
+#: What may stand before a word of a name: up to eight initials and particles as in van der Berg.
+BEFORE = r"(?:\p{Lu}(?:\. ?| )|(?:v[ao]n(?: de[nmr]?)?|de(?: l[ao]s?)?|de[ls]|d[aiu]|dos|bin|ibn|al|el|te[nr]) |[dl]['’]){0,8}"
 NAME = rf"{BEFORE}(?=\p{{Lu}}[\p{{L}}\p{{M}}'’-])(?![JS]r(?!\p{{L}})){LETTERS}(?:-{LETTERS})*+"
 #: The words of a name that are replaced: not its initials and particles.
 NAME_WORD = (
@@ -43,7 +43,8 @@ NUMBERS_AND_ADDRESSES = (
     r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
     r"|\d{3}-\d{2}-\d{4}(?![\d-])"
 )
-MENTION = rf"{EDGE}(?:{NUMBERS_AND_ADDRESSES}|(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME})*)"
+#: A titled name has six words at most, so that a heading or list in capitals isn't taken for one.
+MENTION = rf"{EDGE}(?:{NUMBERS_AND_ADDRESSES}|(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME}){{0,5}}+)"
 #: An initial: behind a title, with a full stop, or a letter that is no word.
 INITIAL = rf"(?:(?<=(?:{MALE}|{FEMALE})\.? )\p{{Lu}}|\p{{Lu}}(?=\.)|[B-HJ-Z])(?=[. ] ?{BEFORE}"
 #: Capital letters by alphabet; an initial is replaced by another one of its own.

@@ -278,3 +278,11 @@ def test_words_of_addresses_are_told_apart(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.verdict for r in urls.judge_pages(pages).collect()}
     assert [found[i] for i in range(62)] == ["block"] * 30 + ["allow"] * 32
+
+
+def test_long_runs_of_names_and_initials(spark):
+    """Headings and lists in title case behind a title; made up."""
+    names = " ".join("Ab" + "cdefghijklm"[i % 11] + "nopqrstuvw"[i // 11 % 10] for i in range(20_000))
+    texts = [f"Mr Smith {names}", "Mr " + "J. " * 5_000 + "Miller", "Mrs " + "van " * 5_000 + "Berg"]
+    rows = [r.text for r in private_data.replace_private(docs_of(spark, texts), "key").orderBy("doc_id").collect()]
+    assert len(rows) == 3 and rows[0].startswith("Mr ") and "Smith" not in rows[0]
