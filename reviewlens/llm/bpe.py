@@ -18,8 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Distinct fragments that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Fragments that a worker remembers before it starts afresh, and the longest of them in bytes.
+REMEMBERED, LONGEST = 150_000, 64
+#: Size of the results that are returned together, in bytes or characters.
+PORTION = 4_000_000
 
 
 def byte_of_letter() -> dict[str, int]:
@@ -88,10 +90,12 @@ class Fragments(dict):
         self.tokenizer.no_padding()
 
     def __missing__(self, fragment: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         ids = self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
-        self[fragment] = packed = np.array(ids, "<u4").tobytes()
+        packed = np.array(ids, "<u4").tobytes()
+        if len(fragment) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[fragment] = packed
         return packed
 
 
@@ -124,7 +128,15 @@ def _mapped(shared, make: Callable, kind: str) -> Callable:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         convert = make(shared.value)
         for batch in batches:
-            yield pd.Series([convert(value) for value in batch], dtype=object)
+            done, size = [], 0
+            for value in batch:  # results leave in portions, so that those of long texts don't pile up
+                done.append(convert(value))
+                size += len(done[-1])
+                if size >= PORTION:
+                    yield pd.Series(done, dtype=object)
+                    done, size = [], 0
+            if done:
+                yield pd.Series(done, dtype=object)
 
     return F.pandas_udf(run, kind)
 

@@ -286,3 +286,10 @@ def test_long_runs_of_names_and_initials(spark):
     texts = [f"Mr Smith {names}", "Mr " + "J. " * 5_000 + "Miller", "Mrs " + "van " * 5_000 + "Berg"]
     rows = [r.text for r in private_data.replace_private(docs_of(spark, texts), "key").orderBy("doc_id").collect()]
     assert len(rows) == 3 and rows[0].startswith("Mr ") and "Smith" not in rows[0]
+
+
+def test_results_leave_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "PORTION", 1)
+    texts, tokenizer = [*ODD, "a b", "c"], bpe.default_tokenizer()
+    rows = bpe.decode(bpe.encode(docs_of(spark, texts), tokenizer), tokenizer).collect()
+    assert [r.decoded for r in rows] == [t or "" for t in texts]
