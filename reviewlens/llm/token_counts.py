@@ -12,7 +12,9 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from string import ascii_letters, punctuation
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,31 +23,35 @@ from pyspark.sql import functions as F
 from reviewlens.llm.bpe import read_tokenizer
 
 #: Words that a worker remembers before it starts afresh, and the longest of them in bytes.
-REMEMBERED, LONGEST = 200_000, 64
+REMEMBERED, LONGEST = 400_000, 64
+STOPS = punctuation.replace("'", "")
 
 
 def tokens_after_merging(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """How many symbols are left when no two neighbours can be merged."""
-    left, right = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-    pairs = enumerate(zip(symbols, symbols[1:]))
-    waiting = [(ranks[pair], i, pair) for i, pair in pairs if pair in ranks]
+    n = end = len(symbols)
+    rank = ranks.get
+    waiting = [(r, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if (r := rank(pair)) is not None]
     heapify(waiting)
-    n = len(symbols)
+    left, right = [*range(-1, n - 1)], [*range(1, n + 1)]
     while waiting:
         _, i, pair = heappop(waiting)
         j = right[i]
-        if j < 0 or (symbols[i], symbols[j]) != pair:
+        if j == end or (symbols[i], symbols[j]) != pair:
             continue  # one of the two has been merged since
-        symbols[i], symbols[j] = symbols[i] + symbols[j], ""
-        right[i] = right[j]
-        if right[i] >= 0:
-            left[right[i]] = i
+        symbols[i], symbols[j] = merged, _ = symbols[i] + symbols[j], ""
         n -= 1
-        for a, b in ((left[i], i), (i, right[i])):
-            if a >= 0 and b >= 0:
-                pair = symbols[a], symbols[b]
-                if pair in ranks:
-                    heappush(waiting, (ranks[pair], a, pair))
+        before, after = left[i], right[j]
+        right[i] = after
+        if after < end:
+            left[after] = i
+            pair = merged, symbols[after]
+            if (r := rank(pair)) is not None:
+                heappush(waiting, (r, i, pair))
+        if before >= 0:
+            pair = symbols[before], merged
+            if (r := rank(pair)) is not None:
+                heappush(waiting, (r, before, pair))
     return n
 
 
@@ -64,17 +70,30 @@ class WordCounts(dict):
         model = spec["model"]
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(model["merges"])}
-        self.alphabet, self.ending = model["vocab"], model.get("end_of_word_suffix") or ""
-        special = [re.escape(t["content"]) for t in spec["added_tokens"]]
-        self.special = re.compile("|".join(sorted(special, key=len, reverse=True)) or r"(?!)")
+        self.ending = model.get("end_of_word_suffix") or ""
+        special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        # Most words are ASCII letters, maybe with stops behind. If the rules only lower their case and cut the stops off, there is a short way.
+        self.plain = self.pieces(ascii_letters + STOPS) == [ascii_letters.lower(), STOPS] and not any(map(str.isalpha, special))
+
+    def pieces(self, text: str) -> list[str]:
+        """The parts of ``text`` within which symbols are merged."""
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))] if text else []
+
+    def merged(self, piece: str) -> int:
+        return tokens_after_merging([*piece[:-1], piece[-1] + self.ending], self.ranks)
+
+    def count(self, word: bytes) -> int:
+        letters = word.rstrip(STOPS.encode())
+        if self.plain and letters.isalpha():  # of bytes: only ASCII letters
+            small = letters.lower()
+            return self.merged(small.decode()) if small == word else self[small] + (self[word[len(letters) :]] if letters != word else 0)
+        text = word.decode("utf-8", "replace")
+        parts = self.special.split(text)
+        return len(parts) - 1 + sum(self.merged(piece) for part in parts for piece in self.pieces(part))
 
     def __missing__(self, word: bytes) -> int:
-        text = word.decode("utf-8", "replace")
-        n = len(self.special.findall(text))
-        for part in self.special.split(text):
-            for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)) if part else ():
-                symbols = [*piece[:-1], piece[-1] + self.ending]
-                n += tokens_after_merging([s for s in symbols if s in self.alphabet], self.ranks)
+        n = self.count(word)
         if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -82,16 +101,22 @@ class WordCounts(dict):
         return n
 
 
+@lru_cache(maxsize=1)
+def word_counts(tokenizer_json: str) -> WordCounts:
+    """The counts for a tokenizer; a worker keeps those of the last one from task to task."""
+    return WordCounts(tokenizer_json)
+
+
 def with_token_counts(docs: DataFrame, tokenizer_json: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
     """``docs`` with the number of tokens of column ``text`` in column ``count``, which is replaced if there is one.
 
-    The tokenizer is one that joins pairs within words and drops white space. No tokens
+    The tokenizer joins pairs within words, starts from bytes and drops white space. No tokens
     are added at the ends. Null and empty text have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = WordCounts(shared.value)
+        known = word_counts(shared.value)
         for batch in batches:
             yield pd.Series([sum(map(known.__getitem__, data.split())) for data in batch], dtype="int64")
 
