@@ -77,10 +77,10 @@ def learned_vocabulary(texts: DataFrame, n_sample: int = 5000, n_words: int = 50
     ``n_words`` most frequent remaining ones are kept. Empty tokens are ignored.
     """
     tok = texts.select("polarity", F.explode(tokens("text", mode)).alias("word")).where(F.col("word") != "")
-    counts = tok.groupBy("polarity", "word").agg(F.count(F.lit(1)).alias("n"))
-    # The samples (at most 2 * n_sample rows) feed three steps below; saving them
-    # once keeps the text from being tokenized again for each.
+    # Both polarities' samples come from the counts, and three steps below from the samples (at
+    # most 2 * n_sample rows); saving each once keeps the text from being tokenized again.
     ensure_checkpoint_dir(texts.sparkSession)
+    counts = tok.groupBy("polarity", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     sample = top_k_per_polarity(counts, n_sample, key="word").checkpoint(eager=True)
     good = sample.where(F.col("polarity") == "good").select("word")
     bad = sample.where(F.col("polarity") == "bad").select("word")
