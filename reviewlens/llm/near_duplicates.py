@@ -28,6 +28,8 @@ WORDS = 5
 PERCENT = 80
 #: Bits of a shingle's hash by which shingles are counted to find the common ones.
 BUCKET_BITS = 20
+#: How many elements ahead of one are kept beside it, to tell whether two sets already share an earlier one.
+AHEAD = 4
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -185,16 +187,31 @@ def enough_shared(pairs: DataFrame) -> DataFrame:
     )
 
 
-def few_differences() -> Column:
-    """Whether two sets can still be similar by where a shared element stands in them, ``a_at`` and ``b_at``.
+def by_rarity(met: DataFrame) -> DataFrame:
+    """``met`` (``head``, ``element`` and in how many ``groups`` it is) with what ``may_begin_alike`` needs.
 
-    All sets have one order. So of the elements ahead of the shared one, those that no other
-    prefix has (``a_before`` and ``b_before``) are only in one of the two sets. The others can match at best one
-    to one, and so can those behind it.
+    A prefix's elements are put in order from rare to common: ``left`` says how many there are from each one on,
+    ``last`` has the ones just ahead of it.
     """
-    ahead = F.col("a_before") + F.col("b_before") + F.abs(F.col("a_at") - F.col("a_before") - F.col("b_at") + F.col("b_before"))
-    behind = F.abs(F.col("a_n") - F.col("a_at") - F.col("b_n") + F.col("b_at"))
-    return (100 + PERCENT) * (ahead + behind) <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n"))
+    whole = Window.partitionBy("head")
+    order = whole.orderBy("groups", "element")
+    left = F.count("*").over(whole) - F.row_number().over(order) + 1
+    return met.withColumns({"left": left.cast("int"), "last": F.collect_list("element").over(order.rowsBetween(-AHEAD, -1))})
+
+
+def may_begin_alike() -> Column:
+    """Whether an element can be the rarest that the prefixes of two similar sets share.
+
+    The set whose prefix ends first in the common order has all it shares with the other one either in
+    both prefixes or behind its own. That gives the least number of elements that the prefixes of similar sets share, and
+    the rarest of these has the others behind it. So one rare passage in two otherwise different texts
+    makes no pair. If the elements just ahead have one in common, this isn't the rarest. So two long texts are paired
+    once or a few times, not for each element that they share.
+    """
+    behind = F.greatest(*[F.ceil(PERCENT * F.col(n) / 100) - 1 for n in ("a_n", "b_n")])
+    enough = (100 + PERCENT) * (F.least("a_left", "b_left") + behind) >= PERCENT * (F.col("a_n") + F.col("b_n"))
+    near = 100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")
+    return near & enough & ~F.arrays_overlap("a_last", "b_last")
 
 
 def unconnected(rows: DataFrame, by: str, fit: Column | None = None) -> DataFrame:
@@ -233,7 +250,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     # row is kept side by side and constants apart, which makes the shuffled rows compress better.
     places = groups.select("head", "n", F.posexplode("prefix").alias("at", "element")).select("head", "n", "element", "at")
     meeting = places.groupBy("element").agg(F.min("head").alias("first"), F.count("*").alias("groups")).filter("groups > 1")
-    met = saved(places.join(meeting.drop("groups"), "element"))
+    met = saved(places.join(meeting, "element"))
 
     # One comparison for each element: with the first group that has it; and with the head of the own group.
     first = met.filter("head = first").select("element", F.col("n").alias("b_n"), F.col("at").alias("b_at"))
@@ -249,10 +266,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     labelled = member.join(joined.withColumnRenamed("id", "rep"), "rep", "left")
     labelled = saved(labelled.select("rep", "head", F.coalesce("component", "rep").alias("component")))
     ends = [F.col("a_rep").alias("a"), F.col("b_rep").alias("b")]
-    shared_before = F.row_number().over(Window.partitionBy("head").orderBy("at")) - 1
-    placed = met.select("head", "element", "n", "at", (F.col("at") - shared_before).alias("before"))
-    between = unconnected(placed.join(labelled, "head").drop("head"), "element", few_differences())
-    rest = enough_shared(between.select(*ends, "a_n", "b_n", "a_at", "b_at"))
+    placed = by_rarity(met.select("head", "element", "n", "groups")).drop("groups")
+    rest = unconnected(placed.join(labelled, "head").drop("head"), "element", may_begin_alike()).select(*ends)
     within = unconnected(labelled, "head").select(*ends)
     more = similar(rest.unionByName(within).distinct(), described, docs)
     final = components(links.unionByName(more))

@@ -111,6 +111,26 @@ def test_near_copies_are_linked_beside_a_text_with_the_same_passages(spark):
     assert [pair for pair in sorted(linked) if component[pair[0]] != component[pair[1]]] == []
 
 
+def test_links_at_the_limit_beside_shared_passages_equal_brute_force(spark):
+    """Edited, cut and extended copies at similarities around the limit; all texts of a kind share a passage."""
+    rng, texts = random.Random(5), []
+    for group in range(40):
+        w = sentences(6, group).split()
+        for _ in range(6):
+            own = [f"{x}{rng.random()}" if rng.random() < 0.025 else x for x in w[rng.randrange(6) :]]
+            extra = sentences(1, rng.randrange(10_000)).split()[: rng.randrange(9)]
+            texts.append(" ".join(own + extra + sentences(2, 7_000 + group % 3).split()))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.lower().split() for t in texts)]
+    least = list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    for _ in range(20):
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+    found = near_duplicates.near_duplicate_components(docs_of(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
+    assert 40 < len(set(least)) < len(texts)
+
+
 def test_a_pair_is_named_alike_for_all_shared_elements(spark):
     rows = []
     for element in range(8):  # beside texts 1 and 2, each element is in another text that is linked with one of them
