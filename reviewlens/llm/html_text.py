@@ -9,10 +9,12 @@ page without such a container is read by its own vote.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +62,12 @@ class Page(HTMLParser):
     def __init__(self, html: str | None) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, whether it is side matter
+        self.n_open: Counter[str] = Counter()
+        # A path is a hash of the parent's path and the own name, so it has one length at any depth.
         self.paths, self.parents, self.tags = [""], [0], [""]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters outside links
         self.text: list[str] = []
-        self.links, self.articles, self.at = 0, 0, 0
+        self.links, self.at = 0, 0
         self.feed(html or "")
         self.close()
         self.end_block()
@@ -83,22 +87,24 @@ class Page(HTMLParser):
             self.text += [" "] * (tag == "br")
             return
         _, container, side = self.open[-1]
-        side = side or is_side(tag, dict(attrs), self.articles > 0)
+        side = side or is_side(tag, dict(attrs), self.n_open["article"] > 0)
         if tag in CONTAINERS:
             name = re.sub(r"\d+", "0", " ".join((dict(attrs).get("class") or "").split()))
-            self.paths.append(f"{self.paths[container]}>{tag}.{name}")
+            self.paths.append(xxhash.xxh3_64_hexdigest(f"{self.paths[container]}>{tag}.{name}"))
             self.parents.append(container)
             self.tags.append(tag)
             container = len(self.paths) - 1
-        self.articles += tag == "article"
+        self.n_open[tag] += 1
         self.open.append((tag, container, side))
         self.at = container
 
     def leave(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` is open inside it."""
+        if not any(self.n_open[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
-                self.articles -= sum(t == "article" for t, _, _ in self.open[i:])
+                self.n_open.subtract(t for t, _, _ in self.open[i:])
                 del self.open[i:]
                 self.at = self.open[-1][1]
                 return

@@ -216,6 +216,18 @@ def test_mixing_keeps_all_and_evens_out(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_each_epoch_has_its_own_order_and_the_last_ends_at_the_budget(spark):
+    rows = [(i, "large", "w " * 10) for i in range(3000)] + [(10_000 + i, "small", "w " * 10) for i in range(1000)] + [(-1, "small", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mixed(docs, entropy=None, most_repeats=2.5, blocks=16).collect()
+    copies = Counter(r.doc_id for r in found)
+    small = {i: n for i, n in copies.items() if i >= 10_000}
+    assert [copies[i] for i in range(3000)] == [1] * 3000 and copies[-1] == 1
+    assert len(small) == 1000 and set(small.values()) == {2, 3} and abs(sum(small.values()) - 2500) <= 1
+    orders = [[r.doc_id for r in sorted(found, key=lambda r: (r.block, r.doc_id)) if r.epoch == e and r.doc_id >= 10_000] for e in (1, 2)]
+    assert orders[0] != orders[1] and sorted(orders[0]) == sorted(orders[1])
+
+
 @pytest.mark.parametrize("limit", [1, 2_000, 10**9])
 def test_shards_fit_and_only_full_ones_are_split(spark, limit):
     docs = docs_of(spark, [sentences(2, i) for i in range(200)] + [None, ""])
@@ -267,6 +279,23 @@ def test_page_text_leaves_side_matter_out(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_the_host_says_where_its_pages_have_their_text(spark):
+    """A page with more teasers than text is read where the other pages of its host have their text."""
+    page = '<body><div class="story-{0}"><p>{1}</p></div><div class="more"><p>{2}</p></div></body>'
+    rows = [(i, f"http://h.com/{i}", page.format(i, "long text " * 30, "short")) for i in range(5)]
+    rows += [(9, "http://h.com/9", page.format(9, "brief", "teaser " * 90)), (10, "http://other.com/", page.format(1, "brief", "teaser " * 90))]
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == ("long text " * 30).strip()
+    assert found[9] == "brief"
+    assert found[10] == ("teaser " * 90).strip()
+
+
+def test_deeply_nested_pages_need_memory_in_proportion():
+    page = html_text.Page("<div class=a>" * 20_000 + "text" + "</section>" * 20_000 + "</div>" * 20_000)
+    assert page.main_text(None) == "text"
+    assert max(map(len, page.paths)) <= 16
+
+
 def test_addresses_are_judged_by_rules_then_words(spark):
     splitter = urls.Splitter({"best": 50, "casino": 20, "bonus": 20, "garden": 40, "as": 90, "in": 90})
     assert splitter.split("bestcasinobonus") == ["best", "casino", "bonus"]
