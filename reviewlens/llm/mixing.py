@@ -3,8 +3,8 @@
 A source's weight is its share of all tokens raised to an exponent between 0 (all
 sources alike) and 1 (as they are), then normalised. The exponent is bisected until
 the weights are as even as asked for, while no source is repeated more than allowed.
-The weights are met exactly to within one document: each source is read in a keyed
-random order of blocks, as often as its budget of tokens lasts.
+The weights are met exactly to within one document: each source is read as often as its
+budget of tokens lasts, every time in another keyed random order of its blocks.
 """
 
 from __future__ import annotations
@@ -60,10 +60,11 @@ def mixed(
 
     Tokens are counted as words of ``text``. The budget is the smallest that holds every
     document once, so nothing is lost: the largest source appears once, the others up to
-    ``most_repeats`` times. The last, unfinished epoch of a source takes whole blocks in
-    their order and cuts only the block in which the budget ends. Null is a source of its
-    own. Documents without words come once. To train in mixed order, sort by ``epoch`` and
-    ``block``.
+    ``most_repeats`` times. ``block`` is a block's place in its epoch, which differs from epoch
+    to epoch. The last, unfinished epoch of a source takes whole blocks in their order and cuts only the
+    block in which the budget ends; exact repeats of the last document there come with it. Null is a
+    source of its own. Documents without words come once. To train in mixed order, sort by ``epoch``
+    and ``block``.
     """
     sized = docs.select(
         F.struct(*docs.columns).alias("doc"),
@@ -81,23 +82,29 @@ def mixed(
     least = sources.agg(F.min(_weight(F.lit(exponent)) / F.col("share"))).first()[0] or 1.0
     epochs = sources.select(*key, (_weight(F.lit(exponent)) / F.col("share") / least).alias("epochs"), F.col("tokens").alias("all"))
 
-    # Where the last epoch of each source ends: a block, and how many of its tokens still count.
-    order = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    plan = budget.withColumn("before", F.coalesce(F.sum("tokens").over(order), F.lit(0))).join(epochs, key)
-    full = F.floor(F.col("epochs") + 1e-9)
-    left = (F.col("epochs") - full) * F.col("all") - F.col("before")
-    plan = saved(plan.select(*key, "block", full.cast("int").alias("full"), left.alias("left"), F.col("tokens").alias("of_block")))
+    # The blocks of every epoch in its own order, and how many tokens of the budget are left at each.
+    each = F.explode(F.sequence(F.lit(1), F.greatest(F.ceil(F.col("epochs") - 1e-9), F.lit(1)).cast("int"))).alias("epoch")
+    plan = budget.join(epochs, key).select(*key, "block", F.col("tokens").alias("of_block"), "epochs", "all", each)
+    order = Window.partitionBy(*key, "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "block"), "block")
+    before = F.coalesce(F.sum("of_block").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    full = F.col("epoch") <= F.col("epochs") + 1e-9
+    left = F.when(~full, (F.col("epochs") - F.col("epoch") + 1) * F.col("all") - before)
+    plan = plan.select(*key, "block", "epoch", "of_block", F.row_number().over(order).alias("turn"), left.alias("left"))
+    plan = saved(plan.filter("left is null or left > 0"))
+
+    # Where the budget ends within a block: only places and sizes are sorted, no texts.
+    cut = plan.filter("left < of_block").select(*key, "block", "epoch", "left")
+    sizes = sized.filter("tokens > 0").select(*key, "block", "place", "tokens").join(cut, [*key, "block"])
+    sizes = sizes.groupBy(*key, "block", "epoch", "left", "place").agg(F.sum("tokens").alias("tokens"))
+    ahead = Window.partitionBy(*key, "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("tokens").over(ahead), F.lit(0))).filter("before < left")
+    ends = sizes.groupBy(*key, "block", "epoch").agg(F.max("place").alias("until"))
+    plan = saved(plan.join(ends, [*key, "block", "epoch"], "left").drop("of_block", "left"))
 
     placed = sized.join(plan, [*key, "block"], "left")
-    whole = F.coalesce("full", F.lit(1)) + F.when(F.col("left") >= F.col("of_block"), 1).otherwise(0)
-    repeated = placed.filter(F.col("tokens") > 0).select("doc", "block", F.explode(F.sequence(F.lit(1), whole)).alias("epoch"))
-    once = placed.filter(F.col("tokens") == 0).select("doc", "block", F.lit(1).alias("epoch"))
-    cut = sized.filter("tokens > 0").join(plan.filter("left > 0 and left < of_block"), [*key, "block"])
-    inside = Window.partitionBy(*key, "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    cut = cut.withColumn("before", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).filter("before < left")
-    cut = cut.select("doc", "block", (F.col("full") + 1).alias("epoch"))
+    taken = F.when(F.col("tokens") == 0, F.coalesce("epoch", F.lit(1)) == 1).otherwise(F.col("until").isNull() | (F.col("place") <= F.col("until")))
     own = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("epoch", "block")]
-    return repeated.unionByName(once).unionByName(cut).select(*own, "epoch", "block")
+    return placed.filter(taken).select(*own, F.coalesce("epoch", F.lit(1)).alias("epoch"), F.coalesce("turn", F.lit(1)).alias("block"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
