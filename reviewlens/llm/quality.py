@@ -30,15 +30,17 @@ RULES = {
     "repeated_words": ("n_repeat_words", "n_words", (0.0, 0.15), (0.0, 0.3)),
     "capitals": ("n_capitals", "word_chars", (0.0, 0.15), (0.0, 0.4)),
     "sentence_marks": ("n_marks", "n_words", (0.01, 0.4), (0.0, 0.8)),
+    "letters": ("n_letters", "word_chars", (0.9, 1.0), (0.8, 1.0)),
+    "plain_words": ("n_plain_words", "n_words", (0.85, 1.0), (0.7, 1.0)),
 }
+#: A plain word: letters, joined by hyphens or apostrophes, with punctuation around them.
+PLAIN_WORD = r"^[\p{Ps}\p{Pi}\"'¿¡]*+\p{L}[\p{L}\p{M}'’-]*+[\p{Pe}\p{Pf}\"'.,;:!?…]*+$"
 
-
-#: First guess of how often a rule with a verdict votes good, on good and on bad text: a rule hardly
-#: ever speaks against good text, and most kinds of bad text are noticed by few rules.
-GUESS = {"good": 0.999, "bad": 0.7}
-#: The guess for good text weighs as much as this many times the corpus. Without it, a common kind of
-#: bad text that only one rule notices would pass for good text that the rule misjudges.
-TRUST = 5
+#: First guess of how often a rule with a verdict votes good, on good and on bad text.
+GUESS = {"good": 0.95, "bad": 0.5}
+#: The guesses weigh as much as this many documents, however large the corpus is. So the votes set the rates.
+#: Each kind of bad text must show in two rules or more: one that speaks alone is taken to be mistaken.
+GUESS_WEIGHT = 10
 
 
 def let(value: Column, use) -> Column:
@@ -83,8 +85,8 @@ def signals(docs: DataFrame) -> DataFrame:
 
     ``n_words`` and ``word_chars`` (characters in words), ``n_symbols`` (of
     ``#*$%&|<>``), ``n_lines`` and ``n_dup_lines`` (lines with a word, and those equal
-    to an earlier one), ``n_repeat_words``, ``n_capitals`` and ``n_marks`` (of ``.!?``).
-    Columns of these names are replaced.
+    to an earlier one), ``n_repeat_words``, ``n_plain_words`` (see ``PLAIN_WORD``),
+    ``n_letters``, ``n_capitals`` and ``n_marks`` (of ``.!?``). Columns of these names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     full_lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.regexp_replace(line, NOT_WORD, "")) > 0)
@@ -94,6 +96,7 @@ def signals(docs: DataFrame) -> DataFrame:
             F.array_size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_window_words(w).alias("n_repeat_words"),
+            F.array_size(F.filter(w, lambda word: word.rlike(PLAIN_WORD))).cast("long").alias("n_plain_words"),
         )
 
     def lines(each: Column) -> Column:
@@ -106,9 +109,9 @@ def signals(docs: DataFrame) -> DataFrame:
     return (
         docs.withColumns({"_words": let(words(F.col("text")), counts), "_lines": let(full_lines, lines)})
         .withColumns(
-            {f"{c}": F.col(f"_words.{c}") for c in ("n_words", "word_chars", "n_repeat_words")}
+            {f"{c}": F.col(f"_words.{c}") for c in ("n_words", "word_chars", "n_repeat_words", "n_plain_words")}
             | {f"{c}": F.col(f"_lines.{c}") for c in ("n_lines", "n_dup_lines")}
-            | {"n_symbols": number(r"[#*$%&|<>]"), "n_capitals": number(r"\p{Lu}"), "n_marks": number(r"[.!?]")}
+            | {"n_symbols": number(r"[#*$%&|<>]"), "n_letters": number(r"[\p{L}\p{M}]+"), "n_capitals": number(r"\p{Lu}"), "n_marks": number(r"[.!?]")}
         )
         .drop("_words", "_lines")
     )
@@ -138,14 +141,19 @@ class Accuracies:
         return 1 / (1 + F.exp(-odds))
 
 
-def estimate(counted: DataFrame, most_steps: int = 30, enough: float = 1e-3) -> Accuracies:
-    """Fit the rules' accuracies to the votes on all rows of ``counted`` (see ``signals``).
+def estimate(counted: DataFrame) -> Accuracies:
+    """Fit the rules' accuracies to their votes on all rows of ``counted`` (see ``signals``)."""
+    return fit(counted.select(*[vote(r).alias(r) for r in RULES]))
+
+
+def fit(votes: DataFrame, most_steps: int = 50, enough: float = 1e-3) -> Accuracies:
+    """Expectation maximisation over ``votes``, with a column for each rule.
 
     Rows enter as counts of equal vote patterns, of which there are at most 3 to the
     number of rules, so each step is a small aggregation. The first guesses keep
     every rate within (0, 1), and stand if there are no rows.
     """
-    patterns = saved(counted.select(*[vote(r).alias(r) for r in RULES]).groupBy(*RULES).count().coalesce(1))
+    patterns = saved(votes.groupBy(*RULES).count().coalesce(1))
     belief = Accuracies()
     for _ in range(most_steps):
         good, n = F.col("good"), F.col("count")
@@ -157,11 +165,10 @@ def estimate(counted: DataFrame, most_steps: int = 30, enough: float = 1e-3) ->
         of = patterns.withColumn("good", belief.probability() * n).agg(*[c.alias(k) for k, c in sums.items()]).first()
         if not of["all"]:
             break
-        prior = {"good": (TRUST * of["all"], GUESS["good"]), "bad": (2, GUESS["bad"])}
         rate = {
-            (r, c): (of[f"{r}_{c}_up"] + weight * guess) / (of[f"{r}_{c}"] + weight)
+            (r, c): (of[f"{r}_{c}_up"] + GUESS_WEIGHT * guess) / (of[f"{r}_{c}"] + GUESS_WEIGHT)
             for r in RULES
-            for c, (weight, guess) in prior.items()
+            for c, guess in GUESS.items()
         }
         fitted = Accuracies(
             (of["good"] + 1) / (of["all"] + 2), {r: rate[r, "good"] for r in RULES}, {r: rate[r, "bad"] for r in RULES}

@@ -54,7 +54,9 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark):
 def test_quality_counts_and_verdicts(spark):
     good = [sentences(20, i) for i in range(60)]
     bad = [re.sub(r"(\S+)", r"\1###", t) for t in good[:8]] + ["Same words here. " * 60] * 3
-    texts = ODD + good + bad
+    shouted = [sentences(20, 90).upper()]  # one rule speaks against it, the others for it
+    texts = ODD + good + bad + shouted + ["#1 line\n\nsame | line\n \nsame | line\nsame | line " + sentences(9, 91)]
+    good.append(texts[-1])
     counted = quality.signals(docs_of(spark, texts))
     found = {r.doc_id: r for r in quality.judge(counted, quality.estimate(counted)).collect()}
     for i, text in enumerate(texts):
@@ -62,11 +64,26 @@ def test_quality_counts_and_verdicts(spark):
         windows = Counter(zip(w, w[1:], w[2:]))
         repeated = {j + k for j, g in enumerate(zip(w, w[1:], w[2:])) if windows[g] > 1 for k in range(3)}
         assert (found[i].n_words, found[i].word_chars, found[i].n_repeat_words) == (len(w), sum(map(len, w)), len(repeated))
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (found[i].n_symbols, found[i].n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
+        assert found[i].base_failed == (len(w) < 50 or 2 * len(repeated) > len(w))
         if i >= len(ODD):
-            assert found[i].kept == (text in good)
+            assert found[i].kept == (text in good or text in shouted)
     assert quality.keep_good(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_accuracies_are_recovered_from_votes(spark):
+    """Votes drawn with known rates: the fit sees neither these nor the classes."""
+    rng = random.Random(5)
+    rates = {r: (0.97 - 0.02 * i, 0.15 + 0.08 * i) for i, r in enumerate(quality.RULES)}
+    classes = [rng.random() < 0.7 for _ in range(20_000)]
+    votes = [[0 if rng.random() < 0.2 else 1 if rng.random() < rates[r][0 if good else 1] else -1 for r in rates] for good in classes]
+    found = quality.fit(spark.createDataFrame(votes, ", ".join(f"{r} int" for r in rates)))
+    assert abs(found.share_good - 0.7) < 0.02
+    for r, (if_good, if_bad) in rates.items():
+        assert abs(found.good_vote_if_good[r] - if_good) < 0.03 and abs(found.good_vote_if_bad[r] - if_bad) < 0.05
+
+
 def test_quality_rules_recover_labels(spark, sf001):
     """Held-out labels: the rules never see them."""
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
