@@ -14,16 +14,13 @@ CELL_SIDES = tuple(2 / 8**k for k in range(7, -1, -1))
 BLOCK = 500
 
 
-def sharing_reviewers(reviews: DataFrame, n: int = 10) -> DataFrame:
-    """``(business_id, other_id, shared, similarity, rank)``: the ``n`` most similar others of each business.
+def shared_users(seen: DataFrame) -> DataFrame:
+    """``(a, b, a_users, b_users, shared)`` for each two businesses with a user in common, ``a`` the smaller id.
 
-    ``shared`` counts the users who reviewed both, ``similarity`` divides it by those who
-    reviewed either. Businesses meet in the lists of their users, so the pairs grow with
+    ``seen`` has distinct ``(business_id, user_id)``, and is read several times. Businesses meet in the lists of their users, so the pairs grow with
     the squares of these lists, not with that of a busy business. A long list is cut into
     blocks that are paired block by block, so no user's pairs are made by one task.
     """
-    ensure_checkpoint_dir(reviews.sparkSession)
-    seen = reviews.select("business_id", "user_id").distinct().checkpoint(eager=True)
     sizes = seen.groupBy("business_id").agg(F.count("*").alias("n_users"))
     lists = seen.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     placed = seen.join(sizes, "business_id").join(lists.drop("n"), "user_id")
@@ -34,7 +31,16 @@ def sharing_reviewers(reviews: DataFrame, n: int = 10) -> DataFrame:
         return placed.select("user_id", *ids, row.alias("row"), column.alias("column"))
 
     met = side("a", own, every).join(side("b", every, own), ["user_id", "row", "column"]).where("a < b")
-    pairs = met.groupBy("a", "b", "a_users", "b_users").agg(F.count("*").alias("shared"))
+    return met.groupBy("a", "b", "a_users", "b_users").agg(F.count("*").alias("shared"))
+
+
+def sharing_reviewers(reviews: DataFrame, n: int = 10) -> DataFrame:
+    """``(business_id, other_id, shared, similarity, rank)``: the ``n`` most similar others of each business.
+
+    ``shared`` counts the users who reviewed both, ``similarity`` divides it by those who reviewed either.
+    """
+    ensure_checkpoint_dir(reviews.sparkSession)
+    pairs = shared_users(reviews.select("business_id", "user_id").distinct().checkpoint(eager=True))
     similarity = F.col("shared") / (F.col("a_users") + F.col("b_users") - F.col("shared"))
     both = F.explode(F.array(F.struct(F.col("a").alias("business_id"), F.col("b").alias("other_id")), F.struct(F.col("b").alias("business_id"), F.col("a").alias("other_id"))))
     listed = pairs.select(both.alias("p"), "shared", similarity.alias("similarity")).select("p.*", "shared", "similarity")

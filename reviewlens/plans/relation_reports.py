@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import history, related
+from reviewlens.operators import history, recommend, related
+from reviewlens.plans.common import open_job
+from reviewlens.sources.reports import write_tsv_report
 from reviewlens.sources.tables import Tables
 
 _REAL_DATE = "regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({0}, '%Y-%m-%d') IS NOT NULL"
@@ -76,6 +78,23 @@ def businesses_sharing_reviewers_job(spark: SparkSession, data_dir: str, n: int
     return related.sharing_reviewers(Tables(spark, data_dir).reviews, n)
 
 
+def suggest_businesses_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Businesses that each user may like, learned from who reviewed what.
+
+    Writes how often the lists hold the business that a user reviewed last, which was held out,
+    beside how often lists of the most reviewed businesses do.
+    """
+    t, out = open_job(spark, data_dir, "suggest_businesses")
+    listed, hits = recommend.suggest(*recommend.hold_out_last(t.reviews), n)
+    write_tsv_report(hits, f"{out}/hit_shares")
+    return listed
+
+
+def ratings_without_reviewer_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's rating as if its reviewers were neither harsh nor generous, beside the plain mean."""
+    return recommend.ratings_without_reviewer_bias(Tables(spark, data_dir).reviews)
+
+
 def nearest_competitors_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each business, the nearest others of its main category with distance and rating."""
     return related.nearest_competitors(Tables(spark, data_dir).businesses, n)
