@@ -51,6 +51,31 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark):
         assert r.decoded == (r.text or "")
 
 
+def test_vector_search_skips_far_clusters(spark, monkeypatch):
+    """Forty clusters that lie apart: small blocks, so that regions have several levels."""
+    monkeypatch.setattr(vector_search, "BLOCK", 50)
+    monkeypatch.setattr(vector_search, "GROUP", 5)
+    searched, pairs = vector_search.searched, []
+
+    def counted(some, *others):
+        some = vector_search.saved(some)
+        pairs.append((some.count(), others[0].count() * others[1].count()))
+        return searched(some, *others)
+
+    monkeypatch.setattr(vector_search, "searched", counted)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 16))
+    x = 5 * centres[np.arange(4000) % 40] / np.linalg.norm(centres, axis=1)[np.arange(4000) % 40, None] + rng.normal(size=(4000, 16)) / 50
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_products(vectors.where("vec_id % 20 = 3"), vectors, 5).collect()}
+    whole = np.floor(1024 * x).astype(np.int64)
+    for q in range(3, 4000, 20):
+        scores = whole @ whole[q]
+        best = [i for i in np.lexsort((np.arange(4000), -scores)) if i != q][:5]
+        assert [found[q, i + 1] for i in range(5)] == [(i, scores[i]) for i in best]
+    assert sum(n for n, _ in pairs) < pairs[0][1] / 4, pairs
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [sentences(20, i) for i in range(60)]
     bad = [re.sub(r"(\S+)", r"\1###", t) for t in good[:8]] + ["Same words here. " * 60] * 3
