@@ -189,7 +189,8 @@ def blocks(rows: DataFrame, top: tuple, levels: int, size: int, width: int) -> D
     placed = rows.withColumn("region", F.pandas_udf(region, "string")("v"))
     placed = saved(placed)
     parts = placed.groupBy("region").agg(F.ceil(F.count("*") / size).alias("parts"))
-    split = placed.join(parts, "region").withColumn("block", F.pmod(F.xxhash64("vec_id"), "parts"))
+    # There are FAN**LEVELS regions at most. Broadcast, as a join by region would gather a full one in one task.
+    split = placed.join(F.broadcast(parts), "region").withColumn("block", F.pmod(F.xxhash64("vec_id"), "parts"))
     schema = "region string, block long, ids binary, vectors binary, centre array<double>, radius double"
     return saved(split.drop("parts").groupBy("region", "block").applyInPandas(pack, schema))
 
