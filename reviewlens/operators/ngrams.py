@@ -85,14 +85,6 @@ def polarity_ngram_counts(reviews: DataFrame, length: int = 2, mode: str = "word
     return gram_counts(polarity_texts(reviews), length, mode, by=("polarity",))
 
 
-def polarity_phrase_counts(reviews: DataFrame, lengths: Sequence[int], mode: str = "words") -> DataFrame:
-    """``(length, polarity, gram, n)`` for several n-gram lengths from one pass over the text."""
-    tok = polarity_texts(reviews).select("polarity", tokens("text", mode).alias("_tokens"))
-    each = F.array(*[F.struct(F.lit(i).alias("length"), ngrams("_tokens", i).alias("grams")) for i in lengths])
-    rows = tok.select("polarity", F.explode(each).alias("_r")).select("_r.length", "polarity", F.explode("_r.grams").alias("gram"))
-    return rows.groupBy("length", "polarity", "gram").agg(F.count(F.lit(1)).alias("n"))
-
-
 def top_ngrams_by_polarity(reviews: DataFrame, k: int = 2000, length: int = 2, mode: str = "words") -> DataFrame:
     """``(polarity, gram, n, rank)``: the ``k`` most frequent grams of good and of bad reviews."""
     return top_k_per_polarity(polarity_ngram_counts(reviews, length, mode), k)

@@ -11,6 +11,7 @@ from reviewlens.operators import business as B
 from reviewlens.operators import ngrams as N
 from reviewlens.operators import sentiment as S
 from reviewlens.operators.cohort import cohort_subset
+from reviewlens.operators.frequent import frequent_phrases
 from reviewlens.plans.common import file_label, materialize, open_job
 from reviewlens.sources.lexicon import load_lexicon
 from reviewlens.sources.reports import partition_label, read_tsv_report, write_lines, write_tsv_report
@@ -281,7 +282,7 @@ def exclusive_phrases_by_length_report(
     lines for each length and side.
     """
     t, out = open_job(spark, data_dir, "exclusive_phrases_by_length")
-    counts = materialize(N.polarity_phrase_counts(t.reviews, lengths, mode))
+    counts = frequent_phrases(materialize(N.polarity_texts(t.reviews).select("polarity", "text")), lengths, k, mode)
     limit = F.when(F.col("polarity") == "good", F.lit(k if good_limit is None else good_limit)).otherwise(k if bad_limit is None else bad_limit)
     found = None
     for length in lengths:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import forecast as FC
 from reviewlens.operators.cohort import cohort_summary
+from reviewlens.operators.frequent import frequent_phrases
 from reviewlens.plans import business_reports, forecast_jobs, model_jobs, text_reports
 from reviewlens.plans.text_reports import review_features
 from reviewlens.sources import feed
@@ -153,3 +154,20 @@ def test_top_ngram_files_start_with_the_total(spark, sf001):
     root = spark.conf.get("spark.reviewlens.output.dir")
     lines = spark.read.text(f"{root}/top_ngrams_by_polarity/*/report=*").where(F.col("value").startswith("Total\t"))
     assert {r.value for r in lines.collect()} == {f"Total\t{n}" for n in before.values()}
+
+
+def test_rare_phrases_are_not_counted_one_by_one(spark):
+    rng, k = np.random.default_rng(3), 5
+    texts = []
+    for i in range(2000):  # made-up words; of their phrases only a few occur often
+        often = [f"set{i % 7} phrase{i % 7} here"] * (i % 7)
+        texts.append(("good" if i % 3 else "bad", " ".join([*often, *(f"w{x}" for x in rng.integers(0, 300, 20))])))
+    counts = Counter()
+    for side, text in texts:
+        words = text.split()
+        counts.update((n, side, " ".join(words[j : j + n])) for n in (2, 3) for j in range(len(words) - n + 1))
+    found = {(r.length, r.polarity, r.gram): r.n for r in frequent_phrases(spark.createDataFrame(texts, "polarity string, text string"), (2, 3), k).collect()}
+    assert len(found) < len(counts) / 10 and all(counts[x] == n for x, n in found.items())
+    for part in ((n, side) for n in (2, 3) for side in ("good", "bad")):
+        rows = [sorted(((-n, x) for x, n in c.items() if x[:2] == part))[:k] for c in (counts, found)]
+        assert rows[0] == rows[1]
