@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from reviewlens.sources.storage import ensure_checkpoint_dir
 EARTH_KM = 6371.0
 #: Sides of the cells in which neighbours are looked for, on a sphere of radius 1: from 6 m on the ground up to all of it.
 CELL_SIDES = tuple(2 / 8**k for k in range(7, -1, -1))
+#: Reviewed businesses of all users in one block, and the least number of blocks.
+BLOCK, LEAST_BLOCKS = 4_000_000, 12
 #: Businesses of one user that are paired in one place.
-BLOCK = 500
+LIST_BLOCK = 500
 
 
 def shared_users(seen: DataFrame) -> DataFrame:
@@ -22,7 +26,7 @@ def shared_users(seen: DataFrame) -> DataFrame:
     blocks that are paired block by block, so no user's pairs are made by one task.
     """
     sizes = seen.groupBy("business_id").agg(F.count("*").alias("n_users"))
-    lists = seen.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    lists = seen.groupBy("user_id").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     placed = seen.join(sizes, "business_id").join(lists.drop("n"), "user_id")
     own, every = F.pmod(F.xxhash64("business_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
 
@@ -34,18 +38,77 @@ def shared_users(seen: DataFrame) -> DataFrame:
     return met.groupBy("a", "b", "a_users", "b_users").agg(F.count("*").alias("shared"))
 
 
+def most_alike(rows: pd.DataFrame, others: pd.DataFrame, n: int, by_share: bool) -> pd.DataFrame:
+    """Of each business of ``rows`` the ``n`` of ``others`` that share most users with it, or the greatest part of the users of either."""
+    others = others.sort_values("user")
+    codes, place = np.unique(others["business"], return_inverse=True)
+    sizes = np.zeros(len(codes), np.int64)
+    sizes[place] = others["n_users"]
+    first, last = (np.searchsorted(others["user"], rows["user"], side) for side in ("left", "right"))
+    rows = rows.assign(first=first, last=last)[first < last].sort_values("business")
+    first, last, own_users = (rows[c].to_numpy() for c in ("first", "last", "n_users"))
+    own, begins = np.unique(rows["business"], return_index=True)
+    found = []
+    for business, begin, end in zip(own, begins, [*begins, len(rows)][1:], strict=True):
+        met = np.concatenate([place[i:j] for i, j in zip(first[begin:end], last[begin:end], strict=True)])
+        shared = np.bincount(met, minlength=len(codes)) if len(met) > len(codes) / 8 else None
+        at, shared = np.unique(met, return_counts=True) if shared is None else ((x := np.flatnonzero(shared)), shared[x])
+        if (codes[at] == business).any():
+            at, shared = at[codes[at] != business], shared[codes[at] != business]
+        score = shared / (own_users[begin] + sizes[at] - shared) if by_share else shared
+        if len(at) > n:
+            kept = np.flatnonzero(score >= np.partition(score, -n)[-n])
+            kept = kept[np.argsort(-score[kept], kind="stable")[:n]]
+            at, shared = at[kept], shared[kept]
+        found.append((np.full(len(at), business), codes[at], shared, np.full(len(at), own_users[begin]), sizes[at]))
+    columns = ("business", "other", "shared", "n_users", "other_users")
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found, strict=True)), strict=True)) if found else {c: np.zeros(0, np.int64) for c in columns})
+
+
+def sharing_users(seen: DataFrame, n: int, by_share: bool = True) -> DataFrame:
+    """``(business_id, other_id, shared, n_users, other_users, rank)``: for each business the ``n`` others most alike by their users.
+
+    The order is that of the users who know both, divided ``by_share`` by those who know either; ties go to the smaller id.
+    ``seen`` has distinct ``(business_id, user_id)``, and is read several times. The pairs of businesses grow with the squares of
+    the users' lists, so they are never rows: the businesses are cut into blocks, and each two blocks meet in
+    one place, where a business at a time is compared with the other block and only its best ones are kept.
+    """
+    ensure_checkpoint_dir(seen.sparkSession)
+    # Ids in this order get ascending numbers, so ties can be settled by number.
+    businesses = seen.groupBy("business_id").agg(F.count("*").alias("n_users")).dropna().orderBy("business_id")
+    businesses = businesses.withColumn("business", F.monotonically_increasing_id()).checkpoint(eager=True)
+    users = seen.groupBy("user_id").count().where("count > 1").select("user_id", F.monotonically_increasing_id().alias("user")).checkpoint(eager=True)
+    rows = seen.join(users, "user_id").join(businesses, "business_id").select("user", "business", "n_users").checkpoint(eager=True)
+    blocks = max(LEAST_BLOCKS, -(-rows.count() // BLOCK))
+    block = F.pmod(F.xxhash64("business"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("with")
+    placed = rows.withColumn("block", block).select("*", every).withColumn("pair", F.least("block", "with") * blocks + F.greatest("block", "with"))
+
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        a, b = divmod(int(pair["pair"].iloc[0]), blocks)
+        if a == b:
+            return most_alike(pair, pair, n, by_share)
+        one, two = pair[pair["block"] == a], pair[pair["block"] == b]
+        return pd.concat([most_alike(one, two, n, by_share), most_alike(two, one, n, by_share)])
+
+    best = placed.drop("with").groupBy("pair").applyInPandas(compare, "business long, other long, shared long, n_users long, other_users long")
+    score = F.col("shared") / (F.col("n_users") + F.col("other_users") - F.col("shared")) if by_share else F.col("shared")
+    order = Window.partitionBy("business").orderBy(F.desc("score"), "other")
+    best = best.withColumn("score", score).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    ids = businesses.select("business", "business_id")
+    named = best.join(ids, "business").join(ids.select(F.col("business").alias("other"), F.col("business_id").alias("other_id")), "other")
+    return named.select("business_id", "other_id", "shared", "n_users", "other_users", "rank")
+
+
 def sharing_reviewers(reviews: DataFrame, n: int = 10) -> DataFrame:
     """``(business_id, other_id, shared, similarity, rank)``: the ``n`` most similar others of each business.
 
     ``shared`` counts the users who reviewed both, ``similarity`` divides it by those who reviewed either.
     """
     ensure_checkpoint_dir(reviews.sparkSession)
-    pairs = shared_users(reviews.select("business_id", "user_id").distinct().checkpoint(eager=True))
-    similarity = F.col("shared") / (F.col("a_users") + F.col("b_users") - F.col("shared"))
-    both = F.explode(F.array(F.struct(F.col("a").alias("business_id"), F.col("b").alias("other_id")), F.struct(F.col("b").alias("business_id"), F.col("a").alias("other_id"))))
-    listed = pairs.select(both.alias("p"), "shared", similarity.alias("similarity")).select("p.*", "shared", "similarity")
-    order = Window.partitionBy("business_id").orderBy(F.desc("similarity"), "other_id")
-    return listed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    alike = sharing_users(reviews.select("business_id", "user_id").distinct().checkpoint(eager=True), n)
+    similarity = F.col("shared") / (F.col("n_users") + F.col("other_users") - F.col("shared"))
+    return alike.select("business_id", "other_id", "shared", similarity.alias("similarity"), "rank")
 
 
 def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:

@@ -7,6 +7,7 @@ import json
 import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +114,20 @@ def test_long_lists_are_paired_in_blocks(spark, monkeypatch):
     whole = {tuple(r) for r in related.sharing_reviewers(rows).collect()}
     monkeypatch.setattr(related, "BLOCK", 3)
     assert {tuple(r) for r in related.sharing_reviewers(rows).collect()} == whole != set()
+
+
+@pytest.mark.parametrize("by_share", [True, False])
+def test_only_the_most_alike_of_two_blocks_are_kept(by_share):
+    rng = random.Random(8)
+    lists = {u: rng.sample(range(60), 50 if u < 3 else 4) for u in range(30)}
+    users = {b: {u for u, known in lists.items() if b in known} for b in range(60)}
+    rows = pd.DataFrame([(u, b, len(users[b])) for u, known in lists.items() for b in known], columns=["user", "business", "n_users"])
+    one, two = rows[rows["business"] < 25], rows[rows["business"] >= 25]
+    found = related.most_alike(one, two, 3, by_share)
+    assert len(found) <= 3 * 25  # of some 800 pairs with a user in common
+    for b in range(25):
+        shared = {o: len(users[b] & users[o]) for o in range(25, 60) if users[b] & users[o]}
+        score = {o: n / len(users[b] | users[o]) if by_share else n for o, n in shared.items()}
+        want = sorted(shared, key=lambda o: (-score[o], o))[:3]
+        mine = found[found["business"] == b]
+        assert dict(zip(mine["other"], mine["shared"], strict=True)) == {o: shared[o] for o in want}
