@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.dates import valid_date
-from reviewlens.operators.related import shared_users
+from reviewlens.operators.related import sharing_users
 from reviewlens.operators.reviews import distinct_reviews
 from reviewlens.sources.storage import ensure_checkpoint_dir
 
@@ -61,27 +61,32 @@ def suggest(learned: DataFrame, users: DataFrame, n: int = 10) -> tuple[DataFram
     result has the share of held-out businesses that the lists hit, beside that of the most reviewed ones.
     """
     ensure_checkpoint_dir(learned.sparkSession)
-    learned, users = learned.checkpoint(eager=True), users.checkpoint(eager=True)
-    counts = learned.groupBy("business_id").agg(F.count("*").alias("n_users")).checkpoint(eager=True)
+    learned, users = learned.checkpoint(eager=True), users.withColumn("user", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # Numbers in the order of the ids stand for them in the many rows below.
+    counts = learned.groupBy("business_id").agg(F.count("*").alias("n_users")).orderBy("business_id")
+    counts = counts.withColumn("business", F.monotonically_increasing_id()).checkpoint(eager=True)
     popular = most_reviewed(learned, users, counts, n).checkpoint(eager=True)
 
-    pairs = shared_users(learned)
-    ways = [F.struct(F.col(a).alias("business_id"), F.col(b).alias("other_id"), F.col(f"{a}_users").alias("n_users")) for a, b in ("ab", "ba")]
-    near = pairs.select(F.explode(F.array(*ways)).alias("p"), "shared").select("p.*", "shared")
-    near = near.withColumn("place", F.row_number().over(Window.partitionBy("business_id").orderBy(F.desc("shared"), "other_id")))
-    near = near.where(F.col("place") <= NEIGHBOURS).select("business_id", "other_id", (F.col("shared") / (F.col("n_users") + AVERAGE_USERS)).alias("share"))
-
-    spoken = learned.join(near, "business_id").groupBy("user_id", F.col("other_id").alias("business_id")).agg(F.sum("share").alias("share"))
-    offered = spoken.unionByName(popular.select("user_id", "business_id", F.lit(0.0).alias("share")))
-    offered = offered.groupBy("user_id", "business_id").agg(F.max("share").alias("share")).join(learned, ["user_id", "business_id"], "left_anti")
-    average = learned.join(counts, "business_id").groupBy("user_id").agg(F.sum(AVERAGE_USERS / (F.col("n_users") + AVERAGE_USERS)).alias("average"))
-    score = F.col("share") + F.col("average") * F.col("n_users") / F.lit(max(users.count(), 1))
-    scored = offered.join(counts, "business_id").join(average, "user_id").withColumn("score", score)
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "business_id")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    def numbered(rows: DataFrame, own: bool) -> DataFrame:
+        named = rows.select("user_id", "business_id").join(users.select("user_id", "user"), "user_id").join(counts, "business_id")
+        return named.select("user", "business", "n_users", F.lit(0.0).alias("share"), F.lit(own).alias("own"))
+
+    known = numbered(learned, True).checkpoint(eager=True)
+    near = sharing_users(known.select(F.col("business").alias("business_id"), F.col("user").alias("user_id")), NEIGHBOURS, by_share=False)
+    near = near.select(F.col("business_id").alias("business"), "other_id", "other_users", (F.col("shared") / (F.col("n_users") + AVERAGE_USERS)).alias("share"))
+    spoken = known.select("user", "business").join(near.checkpoint(eager=True), "business")
+    spoken = spoken.select("user", F.col("other_id").alias("business"), F.col("other_users").alias("n_users"), "share", F.lit(False).alias("own"))
+    # All that concerns a user is brought together once, for the sums, the average and the order.
+    offered = spoken.unionByName(known).unionByName(numbered(popular, False)).repartition("user").groupBy("user", "business", "n_users")
+    offered = offered.agg(F.sum("share").alias("share"), F.max("own").alias("own"))
+    average = F.sum(F.when(F.col("own"), AVERAGE_USERS / (F.col("n_users") + AVERAGE_USERS))).over(Window.partitionBy("user"))
+    score = F.col("share") + average * F.col("n_users") / F.lit(max(users.count(), 1))
+    order = Window.partitionBy("user").orderBy(F.desc("score"), "business")
+    best = offered.withColumn("score", score).where("NOT own").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    best = best.join(counts.select("business", "business_id"), "business")
 
     hit = F.coalesce(F.col("business_id") == F.col("held_out"), F.lit(False)).alias("hit")
-    listed = best.join(users, "user_id").select("user_id", "rank", "business_id", hit).checkpoint(eager=True)
+    listed = best.join(users, "user").select("user_id", "rank", "business_id", hit).checkpoint(eager=True)
     asked = users.agg(F.count("held_out").alias("n_users"))
     hits = listed.agg(F.lit("suggested").alias("list"), F.count_if("hit").alias("hits")).unionByName(
         popular.join(users, "user_id").agg(F.lit("most_reviewed").alias("list"), F.count_if(hit).alias("hits"))

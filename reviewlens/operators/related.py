@@ -14,28 +14,6 @@ EARTH_KM = 6371.0
 CELL_SIDES = tuple(2 / 8**k for k in range(7, -1, -1))
 #: Reviewed businesses of all users in one block, and the least number of blocks.
 BLOCK, LEAST_BLOCKS = 4_000_000, 12
-#: Businesses of one user that are paired in one place.
-LIST_BLOCK = 500
-
-
-def shared_users(seen: DataFrame) -> DataFrame:
-    """``(a, b, a_users, b_users, shared)`` for each two businesses with a user in common, ``a`` the smaller id.
-
-    ``seen`` has distinct ``(business_id, user_id)``, and is read several times. Businesses meet in the lists of their users, so the pairs grow with
-    the squares of these lists, not with that of a busy business. A long list is cut into
-    blocks that are paired block by block, so no user's pairs are made by one task.
-    """
-    sizes = seen.groupBy("business_id").agg(F.count("*").alias("n_users"))
-    lists = seen.groupBy("user_id").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    placed = seen.join(sizes, "business_id").join(lists.drop("n"), "user_id")
-    own, every = F.pmod(F.xxhash64("business_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-
-    def side(name: str, row: Column, column: Column) -> DataFrame:
-        ids = [F.col("business_id").alias(name), F.col("n_users").alias(f"{name}_users")]
-        return placed.select("user_id", *ids, row.alias("row"), column.alias("column"))
-
-    met = side("a", own, every).join(side("b", every, own), ["user_id", "row", "column"]).where("a < b")
-    return met.groupBy("a", "b", "a_users", "b_users").agg(F.count("*").alias("shared"))
 
 
 def most_alike(rows: pd.DataFrame, others: pd.DataFrame, n: int, by_share: bool) -> pd.DataFrame:
