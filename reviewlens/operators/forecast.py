@@ -54,20 +54,23 @@ def fill_months(hist: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def trailing_star_counts(hist: DataFrame, months: int = 3) -> DataFrame:
-    """Per business and month from its first to its last, counters summed over the preceding ``months``."""
-    indexed = hist.select("business_id", month_index("month").alias("_m"), *COUNTERS)
-    spans = indexed.groupBy("business_id").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
-    grid = spans.select(
-        "business_id", F.explode(F.sequence("_lo", "_hi")).alias("_m"), *[F.lit(0).cast("long").alias(c) for c in COUNTERS]
-    )
-    full = grid.unionByName(indexed).groupBy("business_id", "_m").agg(*[F.sum(c).cast("long").alias(c) for c in COUNTERS])
-    window = Window.partitionBy("business_id").orderBy("_m").rangeBetween(-months, -1)
+    """Per business and month from its first to its last, counters summed over the preceding ``months``.
+
+    Sums are taken at months with reviews only: one for each of the ``months`` after it that the month still counts in.
+    The rows up to the next month with reviews follow from these, and are neither grouped nor sorted.
+    """
+    indexed = hist.select("business_id", month_index("month").alias("_m"), *COUNTERS).repartition("business_id")
+    seen = indexed.groupBy("business_id", "_m").agg(*[F.sum(c).alias(c) for c in COUNTERS])
+    order = Window.partitionBy("business_id").orderBy("_m")
+    after = F.array(*[F.struct(*[F.sum(c).over(order.rangeBetween(i - months, 0)).alias(c) for c in COUNTERS]) for i in range(1, months + 1)])
+    begin = F.when(F.lag("_m").over(order).isNull(), 0).otherwise(1)
+    end = F.coalesce(F.lead("_m").over(order) - F.col("_m"), F.lit(0))
+    spans = seen.select("business_id", "_m", after.alias("_after"), begin.alias("_begin"), end.alias("_end"))
+    steps = F.explode(F.when(F.col("_begin") <= F.col("_end"), F.sequence("_begin", "_end"))).alias("_step")
+    rows = spans.select("business_id", "_m", "_after", steps).select("business_id", (F.col("_m") + F.col("_step")).alias("_m"), F.get("_after", F.col("_step") - 1).alias("_sums"))
     month = F.format_string("%04d-%02d", F.floor(F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"))
     names = {"total": "total3", "star5": "star5_3", "star4": "star4_3", "star3": "star3_3", "star2": "star2_3", "star1": "star1_3"}
-    return full.select(
-        "business_id", month.alias("month"),
-        *[F.coalesce(F.sum(c).over(window), F.lit(0)).cast("long").alias(names[c]) for c in COUNTERS],
-    )
+    return rows.select("business_id", month.alias("month"), *[F.coalesce(f"_sums.{c}", F.lit(0)).cast("long").alias(names[c]) for c in COUNTERS])
 
 
 def _design_aggs(target: str, lookback: int, suffix: str = "") -> list:

@@ -107,3 +107,14 @@ def test_forecast_next_month_uses_fitted_coefficients(spark, odd_dir):
         s = scoring[r.business_id]
         assert (r.x1, r.x2, r.x3, r.x4, r.x5) == (s.x1, s.x2, s.x3, s.x4, s.x5)
         assert abs(r.predicted - float(np.array([1, s.x1, s.x2, s.x3, s.x4, s.x5]) @ beta)) < 1e-8
+
+
+def test_months_without_reviews_are_neither_grouped_nor_sorted(spark):
+    rows = [("b", "2014-11", 2, 1, 0, 0, 0, 1), ("b", "2015-04", 1, 0, 1, 0, 0, 0)]
+    hist = spark.createDataFrame(rows, "business_id string, month string, total long, star5 long, star4 long, star3 long, star2 long, star1 long")
+    found = FC.trailing_star_counts(hist)
+    assert [(r.month, r.total3) for r in found.orderBy("month").collect()] == [
+        ("2014-11", 0), ("2014-12", 2), ("2015-01", 2), ("2015-02", 2), ("2015-03", 0), ("2015-04", 0)
+    ]
+    after = found._jdf.queryExecution().optimizedPlan().toString().partition("Generate explode")
+    assert after[1] and not any(step in after[0] for step in ("Aggregate", "Window", "Sort", "Repartition"))
