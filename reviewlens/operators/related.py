@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reviewlens.sources.storage import ensure_checkpoint_dir
 
 EARTH_KM = 6371.0
-#: Sides of the cells in which neighbours are looked for, on a sphere of radius 1: from 6 m on the ground up to all of it.
-CELL_SIDES = tuple(2 / 8**k for k in range(7, -1, -1))
+#: Sides of the cells in which neighbours are looked for, on a sphere of radius 1: from 12 m on the ground up to all of it.
+CELL_SIDES = tuple(2 / 4**k for k in range(10, -1, -1))
 #: Reviewed businesses of all users in one block, and the least number of blocks.
 BLOCK, LEAST_BLOCKS = 4_000_000, 12
 
@@ -101,7 +101,7 @@ def nearest_competitors(businesses: DataFrame, n: int = 10) -> DataFrame:
     Points on the globe are sorted into cubic cells, which know neither poles nor a date line.
     A business is compared with those in its own and the adjoining cells, in small cells first. It is done when
     its ``n`` nearest are closer than the side of a cell, as everything that close is in these
-    cells. Only the others go on to larger cells, and of those few lie near each other,
+    cells; what is farther away is not sorted. Only the others go on to larger cells, and of those few lie near each other,
     or they would have been done. Of many businesses at one spot, only the first by id can be in a list.
     """
     ensure_checkpoint_dir(businesses.sparkSession)
@@ -122,14 +122,17 @@ def nearest_competitors(businesses: DataFrame, n: int = 10) -> DataFrame:
         asking = waiting.withColumns(cell)
         for c in cell:
             asking = asking.withColumn("step", F.explode(steps)).withColumn(c, F.col(c) + F.col("step")).drop("step")
-        met = asking.drop("x", "y", "z").join(others.withColumns(cell), ["category", *cell]).where("business_id != other_id")
+        # Each business asks in 27 cells, which is too much to send to every task.
+        met = asking.drop("x", "y", "z").join(others.withColumns(cell).hint("merge"), ["category", *cell]).where("business_id != other_id")
         met = met.withColumn("distance_km", distance_km(*[F.col(c) for c in ("lat", "lon", "other_lat", "other_lon")]))
+        if side != CELL_SIDES[-1]:
+            met = met.where(F.col("distance_km") < side * EARTH_KM - 1e-5)
         ranked = met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= n)
         ranked = ranked.select("business_id", "other_id", "rank", "distance_km", "other_stars").checkpoint(eager=True)
         if side == CELL_SIDES[-1]:
             found.append(ranked)
             break
-        done = ranked.where((F.col("rank") == n) & (F.col("distance_km") < side * EARTH_KM - 1e-5)).select("business_id")
+        done = ranked.where(F.col("rank") == n).select("business_id")
         found.append(ranked.join(done, "business_id", "left_semi"))
         waiting = waiting.join(done, "business_id", "left_anti").checkpoint(eager=True)
         if waiting.isEmpty():

@@ -131,3 +131,13 @@ def test_only_the_most_alike_of_two_blocks_are_kept(by_share):
         want = sorted(shared, key=lambda o: (-score[o], o))[:3]
         mine = found[found["business"] == b]
         assert dict(zip(mine["other"], mine["shared"], strict=True)) == {o: shared[o] for o in want}
+
+
+def test_asked_cells_are_not_sent_to_every_task(spark, monkeypatch):
+    rows = [dict.fromkeys(BUSINESSES.names) | {"business_id": f"b{i:02d}", "latitude": i / 9, "longitude": i / 7, "categories": ["Food"]} for i in range(30)]
+    businesses, saved = spark.createDataFrame([tuple(r.values()) for r in rows], BUSINESSES), []
+    checkpoint = type(businesses).checkpoint
+    monkeypatch.setattr(type(businesses), "checkpoint", lambda self, *a, **b: saved.append(self) or checkpoint(self, *a, **b))
+    assert related.nearest_competitors(businesses).count() == 300
+    plans = [x._jdf.queryExecution().executedPlan().toString() for x in saved if "distance_km" in x.columns]
+    assert plans and not any("Broadcast" in plan for plan in plans)
