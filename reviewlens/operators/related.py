nearest_competitors: look for neighbours only where enough can be near

Symptom: the search shuffled 146 MB for 14,010 businesses, and each business was sent to 27 cells in every pass.
Evidence: stage counters show five passes over short distances that moved 13 MB each and finished no business; the lists found were shuffled once more at the end.
Fix: one count per cell tells at which distances a search can succeed; a business starts there, asks in 8 cells in place of 27, and its list is kept as found. Distances now double in place of growing by 4, so fewer far pairs are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 293 s, shuffle 2.11 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 156 -> 107 MB; at 6 GB of input CPU 1244 -> 494 s, shuffle 11.75 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 472 -> 161 MB; with hot keys, at 1 GB of input CPU 438 -> 287 s, shuffle 2.11 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 156 -> 107 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from reviewlens.sources.storage import ensure_checkpoint_dir
 
 EARTH_KM = 6371.0
-#: Sides of the cells in which neighbours are looked for, on a sphere of radius 1: from 12 m on the ground up to all of it.
-CELL_SIDES = tuple(2 / 4**k for k in range(10, -1, -1))
+#: How far neighbours are looked for, on a sphere of radius 1: from 12 m on the ground up to all of it.
+REACHES = tuple(2 / 2**k for k in range(20, -1, -1))
 #: Reviewed businesses of all users in one block, and the least number of blocks.
 BLOCK, LEAST_BLOCKS = 4_000_000, 12
 
@@ -99,10 +101,9 @@ def nearest_competitors(businesses: DataFrame, n: int = 10) -> DataFrame:
     """``(business_id, other_id, rank, distance_km, other_stars)``: each business's ``n`` nearest of its main category.
 
     Points on the globe are sorted into cubic cells, which know neither poles nor a date line.
-    A business is compared with those in its own and the adjoining cells, in small cells first. It is done when
-    its ``n`` nearest are closer than the side of a cell, as everything that close is in these
-    cells; what is farther away is not sorted. Only the others go on to larger cells, and of those few lie near each other,
-    or they would have been done. Of many businesses at one spot, only the first by id can be in a list.
+    A business looks for others within a reach, short ones first, and is done when ``n`` are that near.
+    It doesn't start before its own cell holds more than ``n``, so most look once. Cells are twice as wide as the reach,
+    so all that is near lies in two cells along each axis. Of many businesses at one spot, only the first by id can be in a list.
     """
     ensure_checkpoint_dir(businesses.sparkSession)
     lat, lon = F.radians("latitude"), F.radians("longitude")
@@ -112,32 +113,38 @@ def nearest_competitors(businesses: DataFrame, n: int = 10) -> DataFrame:
     )
     sites = sites.where(F.col("category").isNotNull()).checkpoint(eager=True)
     by_id = Window.partitionBy("category", "x", "y", "z").orderBy("business_id")
-    others = sites.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= n + 1)
+    others = sites.withColumn("at_spot", F.row_number().over(by_id)).where(F.col("at_spot") <= n + 1)
     others = others.select("category", "x", "y", "z", *[F.col(c).alias(f"other_{c}") for c in ("lat", "lon", "stars")], F.col("business_id").alias("other_id"))
-    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    nearest = Window.partitionBy("business_id").orderBy("distance_km", "other_id")
+    others = others.checkpoint(eager=True)
+
+    place = ["category", "cell_x", "cell_y", "cell_z"]
+
+    def in_cells(rows: DataFrame, reach: float | Column) -> DataFrame:
+        # With the half, an edge of small cells is never one of larger cells too, so it parts neighbours at one size only.
+        return rows.withColumns({f"cell_{c}": F.floor(F.col(c) / (2 * reach) + 0.5) for c in "xyz"})
+
+    every = others.select("category", "x", "y", "z", F.explode(F.array(*map(F.lit, REACHES[:-1]))).alias("reach"))
+    crowded = in_cells(every, F.col("reach")).groupBy("reach", *place).count().where(F.col("count") > n).checkpoint(eager=True)
+    near = Window.partitionBy("business_id")
     waiting, found = sites.drop("stars"), []
-    for side in CELL_SIDES:
-        cell = {f"cell_{c}": F.floor(F.col(c) / side) for c in "xyz"}
-        asking = waiting.withColumns(cell)
-        for c in cell:
-            asking = asking.withColumn("step", F.explode(steps)).withColumn(c, F.col(c) + F.col("step")).drop("step")
-        # Each business asks in 27 cells, which is too much to send to every task.
-        met = asking.drop("x", "y", "z").join(others.withColumns(cell).hint("merge"), ["category", *cell]).where("business_id != other_id")
+    for reach in [*sorted(r.reach for r in crowded.select("reach").distinct().collect()), REACHES[-1]]:
+        last, asking = reach == REACHES[-1], waiting
+        if not last:
+            asking = in_cells(waiting, reach).join(crowded.where(F.col("reach") == reach), place, "left_semi").checkpoint(eager=True)
+        for c in "xyz":
+            first = F.floor(F.col(c) / (2 * reach))
+            asking = asking.withColumn(f"cell_{c}", F.explode(F.array(first, first + 1)))
+        # Each business asks in eight cells, which is too much to send to every task.
+        met = asking.drop("x", "y", "z").join(in_cells(others, reach).hint("merge"), place).where("business_id != other_id")
         met = met.withColumn("distance_km", distance_km(*[F.col(c) for c in ("lat", "lon", "other_lat", "other_lon")]))
-        if side != CELL_SIDES[-1]:
-            met = met.where(F.col("distance_km") < side * EARTH_KM - 1e-5)
-        ranked = met.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= n)
-        ranked = ranked.select("business_id", "other_id", "rank", "distance_km", "other_stars").checkpoint(eager=True)
-        if side == CELL_SIDES[-1]:
-            found.append(ranked)
-            break
-        done = ranked.where(F.col("rank") == n).select("business_id")
-        found.append(ranked.join(done, "business_id", "left_semi"))
-        waiting = waiting.join(done, "business_id", "left_anti").checkpoint(eager=True)
-        if waiting.isEmpty():
-            break
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result
+        if not last:
+            met = met.where(F.col("distance_km") < reach * EARTH_KM - 1e-5)
+        ranked = met.withColumn("rank", F.row_number().over(near.orderBy("distance_km", "other_id"))).where(F.col("rank") <= n)
+        if not last:
+            ranked = ranked.withColumn("found", F.max("rank").over(near)).where(F.col("found") == n)
+        found.append(ranked.select("business_id", "other_id", "rank", "distance_km", "other_stars").checkpoint(eager=True))
+        if not last:
+            waiting = waiting.join(found[-1].where("rank = 1"), "business_id", "left_anti").checkpoint(eager=True)
+            if waiting.isEmpty():
+                break
+    return reduce(DataFrame.unionByName, found)

@@ -141,3 +141,23 @@ def test_asked_cells_are_not_sent_to_every_task(spark, monkeypatch):
     assert related.nearest_competitors(businesses).count() == 300
     plans = [x._jdf.queryExecution().executedPlan().toString() for x in saved if "distance_km" in x.columns]
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def sites_of(spark, places):
+    """Businesses of one category as (id, latitude, longitude), all made up."""
+    rows = [dict.fromkeys(BUSINESSES.names) | {"business_id": i, "latitude": a, "longitude": o, "categories": ["Food"]} for i, a, o in places]
+    return spark.createDataFrame([tuple(r.values()) for r in rows], BUSINESSES)
+
+
+def test_competitors_are_not_looked_for_where_too_few_can_be(spark, monkeypatch):
+    looked, distance = [], related.distance_km
+    monkeypatch.setattr(related, "distance_km", lambda *a: looked.append(1) or distance(*a))
+    found = related.nearest_competitors(sites_of(spark, [(f"b{i:03d}", i // 15 / 100, i % 15 / 100) for i in range(225)]))
+    assert found.count() == 2250
+    assert len(looked) <= 3  # some 1.1 km lie between neighbours, and five of the reaches are shorter than needed
+
+
+def test_competitors_of_repeated_and_missing_ids(spark):
+    found = related.nearest_competitors(sites_of(spark, [("a", 1.0, 1.0), ("a", 1.0, 1.0), ("b", 1.0, 1.0), (None, 1.0, 1.0)]))
+    assert sorted((r.business_id, r.other_id, r.rank) for r in found.collect()) == [("a", "b", 1), ("a", "b", 2), ("b", "a", 1), ("b", "a", 2)]
+    assert related.nearest_competitors(sites_of(spark, [])).count() == 0
