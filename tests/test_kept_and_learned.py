@@ -6,16 +6,17 @@ import datetime as dt
 import json
 import math
 import random
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import forecast as FC
-from reviewlens.operators import related
+from reviewlens.operators import history, related
 from reviewlens.plans import feed_jobs, model_jobs
 from reviewlens.sources import feed, versions
-from reviewlens.sources.tables import BUSINESSES, RAW_LINES, REVIEWS
+from reviewlens.sources.tables import BUSINESSES, RAW_LINES, REVIEWERS, REVIEWS
 
 
 def write_tables(spark, folder, reviews, lines):
@@ -161,3 +162,28 @@ def test_competitors_of_repeated_and_missing_ids(spark):
     found = related.nearest_competitors(sites_of(spark, [("a", 1.0, 1.0), ("a", 1.0, 1.0), ("b", 1.0, 1.0), (None, 1.0, 1.0)]))
     assert sorted((r.business_id, r.other_id, r.rank) for r in found.collect()) == [("a", "b", 1), ("a", "b", 2), ("b", "a", 1), ("b", "a", 2)]
     assert related.nearest_competitors(sites_of(spark, [])).count() == 0
+
+
+def test_history_of_reviews_without_an_id_and_shuffles(spark):
+    rng = random.Random(6)
+    made = [
+        (f"r{i}", rng.choice(["b1", "b2", "b3", "", None]), rng.choice(["u1", "u2", "u3", "", None]), rng.choice([1, 3, 5, 9, None]), rng.choice(["2015-01-01", "2015-01-02", "2016-02-29", "2015-02-29", None]))
+        for i in range(200)
+    ]
+    rows = [(i, b, u, s, d, "t", None, "review") for i, b, u, s, d in [*made, *made[:50]]]
+    authors = [dict.fromkeys(REVIEWERS.names) | {"user_id": u, "elite": e} for u, e in (("u1", [2015]), ("u2", None), ("u3", [2015]), ("u3", [2016]), (None, [2015]))]
+    found = history.review_history_features(spark.createDataFrame(rows, REVIEWS), spark.createDataFrame([tuple(r.values()) for r in authors], REVIEWERS))
+
+    def before(at, key, day):
+        stars = [r[3] for r in made if r[at] == key and r[4] in ("2015-01-01", "2015-01-02", "2016-02-29") and r[4] < day]
+        rated = [s for s in stars if s in (1, 3, 5)]
+        return len(stars), sum(rated) / len(rated) if rated else None
+
+    want = []
+    for i, b, u, s, d in made:
+        if b is not None and u is not None and d not in ("2015-02-29", None):
+            years = {"u1": [[2015]], "u3": [[2015], [2016]]}.get(u, [[]])  # an author who comes twice gives two rows
+            want += [(i, s, *before(1, b, d), *before(2, u, d), int(d[:4]) in e) for e in years]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, want))
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- ReusedExchange.*hashpartitioning\(review_id", plan)) == 2  # the rows without copies serve three times
