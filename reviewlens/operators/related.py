@@ -40,8 +40,9 @@ def most_alike(rows: pd.DataFrame, others: pd.DataFrame, n: int, by_share: bool)
             kept = np.flatnonzero(score >= np.partition(score, -n)[-n])
             kept = kept[np.argsort(-score[kept], kind="stable")[:n]]
             at, shared = at[kept], shared[kept]
-        found.append((np.full(len(at), business), codes[at], shared, np.full(len(at), own_users[begin]), sizes[at]))
-    columns = ("business", "other", "shared", "n_users", "other_users")
+            score = score[kept]
+        found.append((np.full(len(at), business), codes[at], shared, score))
+    columns = ("business", "other", "shared", "score")
     return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found, strict=True)), strict=True)) if found else {c: np.zeros(0, np.int64) for c in columns})
 
 
@@ -49,16 +50,20 @@ def sharing_users(seen: DataFrame, n: int, by_share: bool = True) -> DataFrame:
     """``(business_id, other_id, shared, n_users, other_users, rank)``: for each business the ``n`` others most alike by their users.
 
     The order is that of the users who know both, divided ``by_share`` by those who know either; ties go to the smaller id.
-    ``seen`` has distinct ``(business_id, user_id)``, and is read several times. The pairs of businesses grow with the squares of
+    ``seen`` has distinct ``(business_id, user_id)``. The pairs of businesses grow with the squares of
     the users' lists, so they are never rows: the businesses are cut into blocks, and each two blocks meet in
     one place, where a business at a time is compared with the other block and only its best ones are kept.
     """
     ensure_checkpoint_dir(seen.sparkSession)
+    # One of the row numbers of a user stands for the user.
+    of_user = Window.partitionBy("user_id")
+    seen = seen.withColumn("row", F.monotonically_increasing_id()).select(
+        "business_id", "user_id", F.min("row").over(of_user).alias("user"), F.count("*").over(of_user).alias("known")
+    ).checkpoint(eager=True)
     # Ids in this order get ascending numbers, so ties can be settled by number.
     businesses = seen.groupBy("business_id").agg(F.count("*").alias("n_users")).dropna().orderBy("business_id")
     businesses = businesses.withColumn("business", F.monotonically_increasing_id()).checkpoint(eager=True)
-    users = seen.groupBy("user_id").count().where("count > 1").select("user_id", F.monotonically_increasing_id().alias("user")).checkpoint(eager=True)
-    rows = seen.join(users, "user_id").join(businesses, "business_id").select("user", "business", "n_users").checkpoint(eager=True)
+    rows = seen.where("known > 1 AND user_id IS NOT NULL").join(businesses, "business_id").select("user", "business", "n_users").checkpoint(eager=True)
     blocks = max(LEAST_BLOCKS, -(-rows.count() // BLOCK))
     block = F.pmod(F.xxhash64("business"), F.lit(blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("with")
@@ -71,12 +76,11 @@ def sharing_users(seen: DataFrame, n: int, by_share: bool = True) -> DataFrame:
         one, two = pair[pair["block"] == a], pair[pair["block"] == b]
         return pd.concat([most_alike(one, two, n, by_share), most_alike(two, one, n, by_share)])
 
-    best = placed.drop("with").groupBy("pair").applyInPandas(compare, "business long, other long, shared long, n_users long, other_users long")
-    score = F.col("shared") / (F.col("n_users") + F.col("other_users") - F.col("shared")) if by_share else F.col("shared")
+    best = placed.drop("with").groupBy("pair").applyInPandas(compare, "business long, other long, shared long, score double")
     order = Window.partitionBy("business").orderBy(F.desc("score"), "other")
-    best = best.withColumn("score", score).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    ids = businesses.select("business", "business_id")
-    named = best.join(ids, "business").join(ids.select(F.col("business").alias("other"), F.col("business_id").alias("other_id")), "other")
+    best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    others = businesses.select(F.col("business").alias("other"), F.col("business_id").alias("other_id"), F.col("n_users").alias("other_users"))
+    named = best.join(businesses, "business").join(others, "other")
     return named.select("business_id", "other_id", "shared", "n_users", "other_users", "rank")
 
 
@@ -86,7 +90,8 @@ def sharing_reviewers(reviews: DataFrame, n: int = 10) -> DataFrame:
     ``shared`` counts the users who reviewed both, ``similarity`` divides it by those who reviewed either.
     """
     ensure_checkpoint_dir(reviews.sparkSession)
-    alike = sharing_users(reviews.select("business_id", "user_id").distinct().checkpoint(eager=True), n)
+    # Dealt out by user, the rows are in place for all that follows about users.
+    alike = sharing_users(reviews.select("business_id", "user_id").repartition("user_id").distinct(), n)
     similarity = F.col("shared") / (F.col("n_users") + F.col("other_users") - F.col("shared"))
     return alike.select("business_id", "other_id", "shared", similarity.alias("similarity"), "rank")
 

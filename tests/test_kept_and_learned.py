@@ -187,3 +187,16 @@ def test_history_of_reviews_without_an_id_and_shuffles(spark):
     assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, want))
     plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert len(re.findall(r"- ReusedExchange.*hashpartitioning\(review_id", plan)) == 2  # the rows without copies serve three times
+
+
+def test_reviews_are_dealt_out_by_user_once(spark, monkeypatch):
+    rows = spark.createDataFrame(
+        [("b1", "u1"), ("b2", "u1"), ("b1", "u1"), (None, "u1"), ("b2", "u2"), ("b1", None), ("b3", None), ("b3", "u3")], "business_id string, user_id string"
+    )
+    saved, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda self, *a, **b: saved.append(self) or checkpoint(self, *a, **b))
+    found = {tuple(r) for r in related.sharing_reviewers(rows).collect()}
+    assert found == {("b1", "b2", 1, 1 / 3, 1), ("b2", "b1", 1, 1 / 3, 1)}  # a missing user counts, but isn't shared
+    assert related.sharing_reviewers(rows.limit(0)).count() == 0
+    plans = [x._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0] for x in saved[: len(saved) // 2]]
+    assert sum(len(re.findall(r"- Exchange hashpartitioning\([^)]*user_id", plan)) for plan in plans) == 1
